@@ -1,0 +1,22 @@
+"""SQL statements of query results, one ``.sql`` file per result beside the query code.
+
+Each statement reads the landing tables as views named after them and states
+what the query returns, so a second engine can check the Spark job.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+HERE = Path(__file__).parent
+
+# Query name -> SQL file (named for what it computes).
+QUERY_SQL = {}
+
+
+def statement(query: str) -> str:
+    return (HERE / QUERY_SQL[query]).read_text(encoding="utf-8")
+
+
+def statements() -> dict[str, str]:
+    return {q: statement(q) for q in QUERY_SQL}
