@@ -21,14 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from parcela.functions.casts import lenient_int
+from parcela.functions.casts import cast_all_except, lenient_int
 from parcela.operators.clean import dedup_rows, recode_values
 from parcela.operators.reshape import drop_missing_rows, filter_years, select_existing
 from parcela.operators.spatial import nearest_polygon_join
 from parcela.plans import features as FE
 from parcela.plans import formatting as FMT
 from parcela.plans import presets as P
-from parcela.functions.casts import cast_all_except
 from parcela.streaming.common import ROW_KEY, row_key
 
 PRE = "pre"
@@ -82,18 +81,20 @@ def refresh_features(
     pre_path, state_path, table_path = f"{root}/{PRE}", f"{root}/{FLOOR_STATE}", f"{root}/{TABLE}"
     candidates = _pre_rows(new_listings, boundaries)
     stored = _read(spark, pre_path)
+    state = _read(spark, state_path)
+    step = 0 if state is None else state.count()
     fresh = candidates if stored is None else candidates.join(stored.select(ROW_KEY), ROW_KEY, "left_anti")
-    fresh = fresh.dropDuplicates([ROW_KEY]).persist()
+    staging = f"{root}/incoming/{step}"
+    fresh.dropDuplicates([ROW_KEY]).write.mode("overwrite").parquet(staging)
+    fresh = spark.read.parquet(staging)
     added = fresh.agg(
         F.coalesce(F.sum("floor"), F.lit(0)).alias("floor_sum"),
         F.count("floor").alias("floor_count"),
         F.count(F.lit(1)).alias("rows"),
     ).first()
-    state = _read(spark, state_path)
-    before = _mean(state) if state is not None else None
     if added["rows"] == 0 and stored is not None:
-        fresh.unpersist()
         return spark.read.parquet(table_path)
+    before = _mean(state) if state is not None else None
     fresh.write.mode("append").parquet(pre_path)
     spark.createDataFrame(
         [(int(added["floor_sum"]), int(added["floor_count"]))], "floor_sum bigint, floor_count bigint"
@@ -103,8 +104,7 @@ def refresh_features(
         _finish(fresh, after, income, incidents).write.mode("append").parquet(table_path)
     else:
         full = _finish(spark.read.parquet(pre_path), after, income, incidents)
-        staged = f"{root}/{TABLE}_v{spark.read.parquet(state_path).count()}"
-        full.write.mode("overwrite").parquet(staged)
-        spark.read.parquet(staged).write.mode("overwrite").parquet(table_path)
-    fresh.unpersist()
+        rebuilt = f"{root}/rebuilt/{step}"
+        full.write.mode("overwrite").parquet(rebuilt)
+        spark.read.parquet(rebuilt).write.mode("overwrite").parquet(table_path)
     return spark.read.parquet(table_path)
