@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcela.functions.casts import lenient_int
+from parcela.functions.digest import row_digest
 from parcela.functions.missing import is_missing
 
+DIGEST = "__row_digest"
+
 
 def _orderable(dtype: T.DataType) -> bool:
     if isinstance(dtype, T.MapType):
@@ -53,14 +56,13 @@ def stringify_columns(df: DataFrame, enabled: bool = True) -> DataFrame:
 
 
 def dedup_rows(df: DataFrame) -> DataFrame:
-    """Removes exact duplicate rows; NULL equals NULL, NaN equals NaN, 0.0 equals -0.0."""
-    maps = [f.name for f in df.schema.fields if isinstance(f.dataType, T.MapType)]
-    if not maps:
-        return df.dropDuplicates()
-    hidden = {m: f"__cmp_{i}" for i, m in enumerate(maps)}
-    keyed = df.select(*df.columns, *[_comparable(df, m).alias(h) for m, h in hidden.items()])
-    subset = [c for c in df.columns if c not in hidden] + list(hidden.values())
-    return keyed.dropDuplicates(subset).select(*df.columns)
+    """Removes exact duplicate rows; NULL equals NULL, NaN equals NaN, 0.0 equals -0.0.
+
+    Rows are grouped by a SHA-256 digest of all columns, so the shuffle carries
+    the digest and only the columns that later steps read (Catalyst prunes the
+    rest), not whole rows.
+    """
+    return df.withColumn(DIGEST, row_digest(df)).dropDuplicates([DIGEST]).drop(DIGEST)
 
 
 def missing_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

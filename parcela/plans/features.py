@@ -70,9 +70,14 @@ def feature_frame(listings: DataFrame, income: DataFrame, incidents: DataFrame)
     return rows.select(*FEATURE_COLUMNS)
 
 
-def formatted_inputs(spark: SparkSession, landing: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The formatted listings, income and incidents as lazy plans over the landing tables."""
-    listings = FMT.format_listings_frame(P.read(spark, landing, P.LISTINGS), P.read(spark, landing, P.BOUNDARIES))
+def formatted_inputs(
+    spark: SparkSession, landing: str, city_years: bool = True
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Formatted listings (only the city and feature years by default), income and incidents."""
+    wanted = F.col("year").isin(*P.FEATURE_YEARS) & (F.col("municipality") == F.lit(P.CITY)) if city_years else None
+    listings = FMT.format_listings_frame(
+        P.read(spark, landing, P.LISTINGS), P.read(spark, landing, P.BOUNDARIES), where=wanted
+    )
     income = FMT.format_income_frame(P.read(spark, landing, P.INCOME))
     incidents = FMT.format_incidents_frame(P.read(spark, landing, P.INCIDENT_LINES))
     return listings, income, incidents
@@ -109,13 +114,13 @@ def feature_missing_profile(spark: SparkSession, landing: str) -> DataFrame:
 
 def enrich_with_aggregate_query(spark: SparkSession, landing: str) -> DataFrame:
     """Formatted listings with their neighbourhood-year incident total (all years)."""
-    listings, _, incidents = formatted_inputs(spark, landing)
+    listings, _, incidents = formatted_inputs(spark, landing, city_years=False)
     return enrich_with_aggregate(listings, incident_totals(incidents))
 
 
 def enrich_with_dimension_query(spark: SparkSession, landing: str) -> DataFrame:
     """Formatted listings with their neighbourhood-year population and income index."""
-    listings, income, _ = formatted_inputs(spark, landing)
+    listings, income, _ = formatted_inputs(spark, landing, city_years=False)
     return enrich_with_dimension(listings, income)
 
 

@@ -16,12 +16,12 @@ to a report collection next to the tables instead of being dropped silently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcela.functions.dates import snapshot_date
 from parcela.functions.geo import parse_geometry, reproject_polygons, utm_zone
-from parcela.operators.clean import clean_table, dedup_rows
+from parcela.operators.clean import clean_table, dedup_by_key, dedup_rows, sparse_columns
 from parcela.operators.reshape import (
     explode_records,
     filter_equals,
@@ -131,10 +131,28 @@ def listing_frame(listings: DataFrame) -> DataFrame:
     return flat.select(*cols, F.year("__date").alias("year"))
 
 
-def format_listings_frame(listings: DataFrame, boundaries: DataFrame, drop_sparse: bool = True) -> DataFrame:
-    """The formatted listings table as a lazy plan (one data-dependent profile job)."""
+def format_listings_frame(
+    listings: DataFrame,
+    boundaries: DataFrame,
+    drop_sparse: bool = True,
+    where: Column | None = None,
+) -> DataFrame:
+    """The formatted listings table as a lazy plan (one data-dependent profile job).
+
+    Cleaning follows ``clean_table``: exact duplicates collapse, then columns
+    whose missing share over the distinct rows is above 0.8 go. ``where`` keeps
+    only some rows; it is applied before deduplication (a row filter commutes
+    with it), so the shuffle carries only wanted rows, while the sparse-column
+    decision still sees every row. It must not use ``neighborhood``, which is
+    replaced afterwards.
+    """
     rows = listing_frame(listings)
-    cleaned = clean_table(rows, threshold=0.8) if drop_sparse else dedup_rows(rows)
+    drop = sparse_columns(dedup_rows(rows), 0.8) if drop_sparse else []
+    if where is not None:
+        rows = rows.where(where)
+    cleaned = dedup_rows(rows).drop(*drop)
+    if "_id" in cleaned.columns:
+        cleaned = dedup_by_key(cleaned, ["_id"])
     return nearest_polygon_join(
         cleaned, neighbourhood_layer(boundaries), x="longitude", y="latitude",
         id_out=None, name_out="neighborhood",

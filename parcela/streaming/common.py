@@ -12,25 +12,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from parcela.functions.digest import row_digest
+
 BATCH = "batch_id"
 ROW_KEY = "__row_key"
 
 
-def _normalised(df: DataFrame, name: str) -> Column:
-    dtype = df.schema[name].dataType
-    c = df[name]
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return F.when(c == 0, F.lit(0.0).cast(dtype)).otherwise(c)
-    return c
-
-
 def row_key(df: DataFrame) -> Column:
     """A SHA-256 digest of every column; equal rows (NULL = NULL, 0.0 = -0.0) get equal keys."""
-    typed = F.struct(*[_normalised(df, c).alias(c) for c in df.columns])
-    return F.sha2(F.to_json(F.array(typed)), 256)
+    return row_digest(df)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
