@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcela.operators.reshape import rename_columns
 from parcela.operators.spatial import nearest_polygon_join as assign_polygons
 from parcela.plans import formatting as FMT
 from parcela.plans import presets as P
@@ -101,8 +102,8 @@ def normal_form(c: Column) -> Column:
 
 def source_names(spark: SparkSession, landing: str) -> DataFrame:
     """Distinct ``(source, source_name)`` of income, incidents and listings."""
-    income = FMT.income_rows(P.read(spark, landing, P.INCOME)).select(
-        F.lit("income").alias("source"), F.col("neigh_name").alias("source_name"))
+    docs = rename_columns(P.read(spark, landing, P.INCOME), P.INCOME_NAME_ALIASES)
+    income = docs.select(F.lit("income").alias("source"), F.col("neigh_name").alias("source_name"))
     rows, _ = FMT.incident_rows(P.read(spark, landing, P.INCIDENT_LINES))
     incidents = rows.select(F.lit("incidents").alias("source"), F.col("Nom_barri").alias("source_name"))
     listings = _listing_points(spark, landing).select(
