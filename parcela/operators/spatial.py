@@ -67,7 +67,7 @@ def _layer_stats(layer: DataFrame) -> dict:
     return row.asDict()
 
 
-def _candidate(layer_row_cols=("id", "name", "edges")) -> Column:
+def _candidate(layer_row_cols=("id", "name", "edges", "bbox")) -> Column:
     return F.struct(*[F.col(c) for c in layer_row_cols])
 
 
@@ -112,6 +112,36 @@ def _grid(layer: DataFrame, base: float, top: int) -> tuple[DataFrame, DataFrame
     return level0, levels
 
 
+def _box_distance(px: Column, py: Column, box: Column) -> Column:
+    """Distance from a point to a bounding box (0 inside): a lower bound of the polygon distance."""
+    dx = F.greatest(box["minx"] - px, F.lit(0.0), px - box["maxx"])
+    dy = F.greatest(box["miny"] - py, F.lit(0.0), py - box["maxy"])
+    return F.hypot(dx, dy)
+
+
+def _nearest(px: Column, py: Column, cands: Column, id_type) -> Column:
+    """Struct ``(d, id, name)`` of the nearest candidate by branch and bound, NULL without candidates.
+
+    Candidates are visited by increasing bounding-box distance (a lower bound of
+    the polygon distance); once a box is farther than the best distance so far,
+    the exact test is skipped. Ties go to the lowest id. Only the point's own
+    coordinates are referenced inside the lambdas, so no per-row value is
+    re-evaluated per candidate.
+    """
+    keyed = F.array_sort(F.transform(cands, lambda c: F.struct(
+        _box_distance(px, py, c["bbox"]).alias("b"), c["id"].alias("id"), c["name"].alias("name"), c["edges"].alias("edges"),
+    )))
+    start = F.struct(F.lit(float("inf")).alias("d"), F.lit(None).cast(id_type).alias("id"), F.lit(None).cast("string").alias("name"))
+
+    def visit(acc, c):
+        d = point_polygon_distance(px, py, c["edges"])
+        d = F.when(d < BOUNDARY_TOLERANCE, F.lit(0.0)).otherwise(d)
+        here = F.struct(d.alias("d"), c["id"].alias("id"), c["name"].alias("name"))
+        return F.when(c["b"] > acc["d"], acc).otherwise(F.array_min(F.array(acc, here)))
+
+    return F.when(F.size(cands) > 0, F.aggregate(keyed, start, visit))
+
+
 def _best(px: Column, py: Column, cands: Column) -> Column:
     """Struct ``(d, id, name)`` of the candidate at least distance, lowest id on ties."""
     measured = F.transform(
@@ -166,6 +196,11 @@ def nearest_polygon_join(
     if estimate <= BROADCAST_LIMIT_BYTES:
         level0, levels = F.broadcast(level0), F.broadcast(levels)
 
+    # The per-point work is CPU-bound; spread a scan that yields fewer partitions than
+    # the session has cores (a file with a single row group). Large inputs are left as read.
+    parallelism = points.sparkSession.sparkContext.defaultParallelism
+    if points.rdd.getNumPartitions() < parallelism:
+        points = points.repartition(parallelism)
     px = F.col("__px")
     py = F.col("__py")
     rx = F.col(x).cast("double")
@@ -185,10 +220,17 @@ def nearest_polygon_join(
         (F.col("__k0x") == level0["cx"]) & (F.col("__k0y") == level0["cy"]),
         "left",
     ).drop("cx", "cy")
-    joined = joined.withColumn("__m0", _best(px, py, F.col("cands0"))).drop("cands0")
+    boxed = F.filter(
+        F.col("cands0"),
+        lambda c: (px >= c["bbox"]["minx"]) & (px <= c["bbox"]["maxx"]) & (py >= c["bbox"]["miny"]) & (py <= c["bbox"]["maxy"]),
+    )
+    first_vertex = F.array_min(F.transform(
+        F.col("cands0"), lambda c: F.hypot(px - c["edges"][0]["x1"], py - c["edges"][0]["y1"])
+    ))
+    joined = joined.withColumn("__m0", _best(px, py, boxed)).withColumn("__v0", first_vertex).drop("cands0")
     resolved = F.col("__m0.d") == 0.0
     upper = F.coalesce(
-        F.col("__m0.d"),
+        F.least(F.col("__m0.d"), F.col("__v0")),
         F.hypot(px - F.lit(centre_x), py - F.lit(centre_y)) + F.lit(half_diag),
     )
     level = F.when(px.isNotNull() & ~F.coalesce(resolved, F.lit(False)), level_for(upper, base, top))
@@ -202,7 +244,9 @@ def nearest_polygon_join(
         (F.col("__lv") == levels["level"]) & (F.col("__kx") == levels["cx"]) & (F.col("__ky") == levels["cy"]),
         "left",
     ).drop("level", "cx", "cy")
-    best = F.when(F.coalesce(resolved, F.lit(False)), F.col("__m0")).otherwise(_best(px, py, F.col("cands1")))
+    best = F.when(F.coalesce(resolved, F.lit(False)), F.col("__m0")).otherwise(
+        _nearest(px, py, F.col("cands1"), layer.schema["id"].dataType)
+    )
     joined = joined.withColumn("__best", best)
     produced = {id_out: F.col("__best.id"), name_out: F.col("__best.name"), distance_out: F.col("__best.d")}
     produced = {k: v for k, v in produced.items() if k}
