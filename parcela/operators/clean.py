@@ -89,12 +89,39 @@ def missing_profile(df: DataFrame, columns: list[str] | None = None) -> DataFram
     )
 
 
-def sparse_columns(df: DataFrame, threshold: float = 0.8) -> list[str]:
-    """Names of the columns whose missing share is strictly above ``threshold``."""
+def distinct_missing_profile(df: DataFrame) -> DataFrame:
+    """``missing_profile`` over the distinct rows, without shuffling the rows themselves.
+
+    Each row is reduced to its digest and one missing flag per column; only
+    those are deduplicated and counted, so the shuffle carries a few bytes per
+    row whatever the width of the table.
+    """
+    flags = df.select(
+        row_digest(df).alias(DIGEST),
+        *[is_missing(df, c).alias(f"__f{i}") for i, c in enumerate(df.columns)],
+    ).dropDuplicates([DIGEST])
+    counts = flags.agg(
+        F.count(F.lit(1)).alias("__rows"),
+        *[F.count_if(F.col(f"__f{i}")).alias(f"__m{i}") for i in range(len(df.columns))],
+    )
+    per_column = F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(f"__m{i}").alias("missing")) for i, c in enumerate(df.columns)
+    ])
+    return counts.select(F.inline(per_column), F.col("__rows").alias("rows")).select(
+        "column", "missing", "rows",
+        F.when(F.col("rows") > 0, F.col("missing") / F.col("rows")).alias("share"),
+    )
+
+
+def sparse_columns(df: DataFrame, threshold: float = 0.8, distinct: bool = False) -> list[str]:
+    """Names of the columns whose missing share is strictly above ``threshold``.
+
+    With ``distinct`` the shares are taken over the distinct rows.
+    """
     if not df.columns:
         return []
-    profile = missing_profile(df).where(F.col("share") > F.lit(threshold))
-    return [r["column"] for r in profile.select("column").collect()]
+    profile = distinct_missing_profile(df) if distinct else missing_profile(df)
+    return [r["column"] for r in profile.where(F.col("share") > F.lit(threshold)).select("column").collect()]
 
 
 def drop_sparse_columns(df: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -180,8 +207,9 @@ def clean_table(
     then one row per ``key`` if that column exists. Rows are not deduplicated a
     second time after columns go.
     """
-    out = dedup_rows(stringify_columns(df, stringify))
-    out = drop_sparse_columns(out, threshold)
+    text = stringify_columns(df, stringify)
+    drop = sparse_columns(text, threshold, distinct=True)
+    out = dedup_rows(text).drop(*drop)
     if key in out.columns:
         out = dedup_by_key(out, [key])
     return out

@@ -147,7 +147,7 @@ def format_listings_frame(
     replaced afterwards.
     """
     rows = listing_frame(listings)
-    drop = sparse_columns(dedup_rows(rows), 0.8) if drop_sparse else []
+    drop = sparse_columns(rows, 0.8, distinct=True) if drop_sparse else []
     if where is not None:
         rows = rows.where(where)
     cleaned = dedup_rows(rows).drop(*drop)
