@@ -15,13 +15,14 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, field
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -38,7 +39,7 @@ REGISTRY = "_registry"
 RUNS_COLLECTION = "runs"
 CV_COLLECTION = "cv_metrics"
 SEED = 42
-CV_PARALLELISM = 4
+CV_PARALLELISM = 8
 
 
 # ------------------------------------------------------------------ split
@@ -153,24 +154,48 @@ class Search:
     models: dict[str, PipelineModel] = field(default_factory=dict)
 
 
-def cross_validate_models(data: ModelData) -> Search:
-    """Five-fold grid search on RMSE per model kind, folds fixed by the listing hash, then refit."""
-    search = Search()
-    evaluator = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="rmse")
+def cross_validate_models(data: ModelData, parallelism: int = CV_PARALLELISM) -> Search:
+    """Five-fold grid search on RMSE per model kind, folds fixed by the listing hash, then refit.
+
+    As in a cross-validated pipeline, each fold fits the indexers and the
+    assembler on its own training part; they are fitted once per fold and
+    shared by every grid point of both kinds. Fits run ``parallelism`` at a time.
+    """
+    folds = []
+    for k in range(P.FOLDS):
+        part = data.train.where(F.col("fold") != k)
+        held = data.train.where(F.col("fold") == k)
+        prep = Pipeline(stages=[indexer(), assembler()]).fit(part)
+        folds.append((prep.transform(part).select("features", "label").persist(),
+                      prep.transform(held).select("features", "label").persist()))
+    tasks = []
     for kind, regressor, grid in grids(data.bins):
-        cv = CrossValidator(
-            estimator=pipeline(regressor), estimatorParamMaps=grid, evaluator=evaluator,
-            numFolds=P.FOLDS, foldCol="fold", seed=SEED, parallelism=CV_PARALLELISM,
-        )
-        fitted = cv.fit(data.train)
-        best_i = min(range(len(grid)), key=lambda i: (fitted.avgMetrics[i], i))
         for i, params in enumerate(grid):
+            for k in range(P.FOLDS):
+                tasks.append((kind, regressor, i, params, k))
+
+    def run(task):
+        kind, regressor, i, params, k = task
+        train, held = folds[k]
+        model = regressor.copy(params).fit(train)
+        return kind, i, rmse(model.transform(held))
+
+    with ThreadPool(parallelism) as pool:
+        scores = pool.map(run, tasks)
+    for train, held in folds:
+        train.unpersist()
+        held.unpersist()
+    search = Search()
+    for kind, regressor, grid in grids(data.bins):
+        avg = [sum(r for kd, i, r in scores if kd == kind and i == j) / P.FOLDS for j in range(len(grid))]
+        best_i = min(range(len(grid)), key=lambda j: (avg[j], j))
+        for j, params in enumerate(grid):
             values = {p.name: v for p, v in params.items()}
             trees = values.get("numTrees") if kind == FOREST else None
-            search.metrics.append((kind, trees, values["maxDepth"], float(fitted.avgMetrics[i])))
-            if i == best_i:
-                search.best[kind] = (trees, values["maxDepth"], float(fitted.avgMetrics[i]))
-        search.models[kind] = fitted.bestModel
+            search.metrics.append((kind, trees, values["maxDepth"], float(avg[j])))
+            if j == best_i:
+                search.best[kind] = (trees, values["maxDepth"], float(avg[j]))
+        search.models[kind] = pipeline(regressor.copy(grid[best_i])).fit(data.train)
     return search
 
 
