@@ -154,6 +154,7 @@ def test_csv_lines_align_by_each_files_header(spark):
 
 
 def test_json_records_merge_keys(spark):
+    # made-up lookup records with keys that differ between two files
     df = spark.createDataFrame(
         [("f1", '{"_id": "a", "name": "x"}'), ("f1", '{"_id": "b", "name": null}'),
          ("f2", '{"_id": "a", "ids": ["p", "q"], "Name": "y"}')],
