@@ -174,3 +174,36 @@ def neighborhood_year_context(spark: SparkSession, landing: str) -> DataFrame:
         F.coalesce("in_incidents", F.lit(False)).alias("in_incidents"),
         F.coalesce("in_income", F.lit(False)).alias("in_income"),
     )
+
+
+# Prices this many times above or below their neighbourhood's median count as outliers.
+OUTLIER_FACTOR = 20.0
+
+
+def price_outliers_frame(listings: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
+    """Listings whose price is not positive or ``factor`` times off their neighbourhood median.
+
+    Medians come from ``percentile_approx``, a mergeable sketch combined
+    map-side, so a neighbourhood holding a large share of the rows is never
+    gathered in one task; the per-neighbourhood table is small and joined back.
+    """
+    medians = listings.where(F.col("price") > 0).groupBy("neighborhood").agg(
+        F.percentile_approx("price", 0.5, 10000).alias("median_price")
+    )
+    joined = listings.join(medians, listings["neighborhood"].eqNullSafe(medians["neighborhood"]), "left").select(
+        listings["*"], medians["median_price"]
+    )
+    reason = (
+        F.when(F.coalesce(F.col("price") <= 0, F.lit(True)), F.lit("not_positive"))
+        .when(F.col("price") >= F.col("median_price") * factor, F.lit("too_high"))
+        .when(F.col("price") * factor <= F.col("median_price"), F.lit("too_low"))
+    )
+    return joined.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+        "propertyCode", "name", "neighborhood", "price", "median_price", "reason"
+    )
+
+
+def price_outliers(spark: SparkSession, landing: str) -> DataFrame:
+    """Formatted listings with suspicious prices, with their neighbourhood median and the reason."""
+    listings, _, _ = formatted_inputs(spark, landing, city_years=False)
+    return price_outliers_frame(listings)

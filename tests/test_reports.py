@@ -69,3 +69,14 @@ def test_polygon_audit_accounts_for_every_row(spark, small):
     assert sum(1 for r in audit if r["feature_id"] is None) == 1
     barri = P.read(spark, small, P.BOUNDARIES).where("TIPUS_UA = 'BARRI'").select("feature_id").distinct().count()
     assert sum(1 for r in audit if r["feature_id"] is not None) == barri
+
+
+def test_price_outliers_flag_zero_and_extreme_prices(spark):
+    from parcela.plans.features import price_outliers_frame
+
+    # made-up listings: one neighbourhood with a zero price and a hundredfold price
+    rows = [(f"c{i}", "s", "A", 100.0 + i) for i in range(20)] + [("z", "s", "A", 0.0), ("h", "s", "A", 11000.0),
+                                                                     ("n", "s", None, 5.0)]
+    df = spark.createDataFrame(rows, "propertyCode string, name string, neighborhood string, price double")
+    got = {r["propertyCode"]: r["reason"] for r in price_outliers_frame(df).collect()}
+    assert got == {"z": "not_positive", "h": "too_high"}
