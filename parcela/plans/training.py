@@ -14,6 +14,7 @@ table next to them; run records are appended to a ``runs`` table.
 from __future__ import annotations
 
 import uuid
+from decimal import Decimal
 from dataclasses import dataclass, field
 from multiprocessing.pool import ThreadPool
 
@@ -256,11 +257,19 @@ def load_model_version(spark: SparkSession, root: str, name: str, version: int)
     return PipelineModel.load(hit["path"])
 
 
+def decimal_text(value: float) -> str:
+    """A number as plain decimal text (no exponent), exact to the float's shortest form."""
+    text = repr(value)
+    if "e" in text or "E" in text:
+        text = format(Decimal(text), "f")
+    return text
+
+
 def log_run_rows(spark: SparkSession, root: str, params: dict, metrics: dict) -> str:
     """Appends one run's parameters and metrics as rows of the runs table; returns the run id."""
     run_id = uuid.uuid4().hex
     rows = [(run_id, "param", k, str(v)) for k, v in params.items()]
-    rows += [(run_id, "metric", k, repr(float(v))) for k, v in metrics.items()]
+    rows += [(run_id, "metric", k, decimal_text(float(v))) for k, v in metrics.items()]
     df = spark.createDataFrame(rows, "run_id string, kind string, key string, value string")
     zone_write(df, root, MODEL_ZONE, RUNS_COLLECTION, mode="append")
     return run_id
