@@ -207,3 +207,31 @@ def price_outliers(spark: SparkSession, landing: str) -> DataFrame:
     """Formatted listings with suspicious prices, with their neighbourhood median and the reason."""
     listings, _, _ = formatted_inputs(spark, landing, city_years=False)
     return price_outliers_frame(listings)
+
+
+def neighbourhood_districts(boundaries: DataFrame) -> DataFrame:
+    """``neighborhood, district`` from the boundary layer: each neighbourhood's district name."""
+    kind, value = P.NEIGHBOURHOOD_TYPE
+    barri = boundaries.where(F.col(kind) == value).select(
+        F.col("NOM").alias("__nb"), F.col("DISTRICTE").alias("__code")).dropDuplicates()
+    names = boundaries.where(F.col(kind) == "DISTRICTE").select(
+        F.col("DISTRICTE").alias("__dcode"), F.col("NOM").alias("district")).dropDuplicates(["__dcode"])
+    return barri.join(names, barri["__code"] == names["__dcode"], "left").select(
+        F.col("__nb").alias("neighborhood"), F.coalesce("district", "__code").alias("district"))
+
+
+def district_year_summary_frame(features: DataFrame, districts: DataFrame) -> DataFrame:
+    """Per district and year: listings, median price, mean incident total and income index."""
+    joined = features.join(districts, "neighborhood", "left")
+    return joined.groupBy("district", "year").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.percentile_approx("price", 0.5, 10000).cast("double").alias("median_price"),
+        F.avg("nof_incidents").alias("mean_incidents"),
+        F.avg("RFD").alias("mean_income_index"),
+    )
+
+
+def district_year_summary(spark: SparkSession, landing: str) -> DataFrame:
+    """The feature table rolled up per district and year, for monitoring the exploitation zone."""
+    districts = neighbourhood_districts(P.read(spark, landing, P.BOUNDARIES))
+    return district_year_summary_frame(build_feature_table(spark, landing), districts)

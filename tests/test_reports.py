@@ -80,3 +80,11 @@ def test_price_outliers_flag_zero_and_extreme_prices(spark):
     df = spark.createDataFrame(rows, "propertyCode string, name string, neighborhood string, price double")
     got = {r["propertyCode"]: r["reason"] for r in price_outliers_frame(df).collect()}
     assert got == {"z": "not_positive", "h": "too_high"}
+
+
+def test_district_summary_counts_every_feature_row(spark, small):
+    from parcela.plans import features as FE
+
+    summary = FE.district_year_summary(spark, small).collect()
+    assert sum(r["listings"] for r in summary) == FE.build_feature_table(spark, small).count()
+    assert all(r["district"] is not None for r in summary)
