@@ -34,6 +34,14 @@ QUERY_SQL = {
     "flatten_structs": "listing_flattened.sql",
     "scan_json_records": "lookup_records_by_key.sql",
     "drop_sparse_columns": "lookup_records_dense_keys.sql",
+    "scan_csv_drift": "incident_rows_by_header.sql",
+    "clean_table": "incident_rows_distinct.sql",
+    "sum_by_keys": "incident_sums_by_key.sql",
+    "format_incidents": "incident_sums_of_distinct_rows.sql",
+    "reaggregate_totals": "incident_totals_by_neighbourhood_year.sql",
+    "neighborhood_year_context": "neighbourhood_year_sources.sql",
+    "rename_columns": "incident_header_fields.sql",
+    "scan_skip_corrupt": "load_rejects.sql",
 }
 
 

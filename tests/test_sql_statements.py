@@ -12,6 +12,7 @@ from collections import Counter
 import duckdb
 import pytest
 
+from parcela.plans import features as FE
 from parcela.plans import landing as L
 from parcela.plans import formatting as FMT
 from parcela.plans import presets as P
@@ -40,6 +41,14 @@ QUERIES = {
     "flatten_structs": L.flatten_structs,
     "scan_json_records": L.scan_json_records,
     "drop_sparse_columns": L.drop_sparse_columns,
+    "scan_csv_drift": L.scan_csv_drift,
+    "clean_table": L.clean_table,
+    "sum_by_keys": L.sum_by_keys,
+    "format_incidents": lambda spark, d: FMT.format_incidents_frame(P.read(spark, d, P.INCIDENT_LINES)),
+    "reaggregate_totals": FE.reaggregate_totals,
+    "neighborhood_year_context": FE.neighborhood_year_context,
+    "rename_columns": L.rename_columns,
+    "scan_skip_corrupt": L.scan_skip_corrupt,
 }
 
 
