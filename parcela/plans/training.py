@@ -30,7 +30,7 @@ from pyspark.sql.utils import AnalysisException
 
 from parcela.plans import features as FE
 from parcela.plans import presets as P
-from parcela.session import workspace
+from parcela.session import fresh_workspace, workspace
 from parcela.sources.zones import zone_read, zone_write
 
 FOREST = "random_forest"
@@ -128,7 +128,9 @@ class ModelData:
 
 
 def model_data(spark: SparkSession, landing: str) -> ModelData:
-    features = FE.feature_table(spark, landing)
+    # The feature table is written once to a folder of this run and read back, so the many
+    # fits never rerun the format plan and never see another job rewrite the shared table.
+    features = FE.store_features(spark, FE.build_feature_table(spark, landing), fresh_workspace(spark, "training"))
     rows, skipped = complete_rows(features)
     rows = with_label(split_columns(rows)).persist()
     train = rows.where("train")
@@ -278,7 +280,7 @@ def log_run_rows(spark: SparkSession, root: str, params: dict, metrics: dict) ->
 # ------------------------------------------------------- registered queries
 
 def train_test_split(spark: SparkSession, landing: str) -> DataFrame:
-    ids = FE.feature_table(spark, landing).select(P.ID).dropDuplicates()
+    ids = FE.build_feature_table(spark, landing).select(P.ID).dropDuplicates()
     return split_columns(ids)
 
 
@@ -331,9 +333,9 @@ def _metrics_frame(spark: SparkSession, search: Search) -> DataFrame:
 def cross_validate(spark: SparkSession, landing: str) -> DataFrame:
     data = model_data(spark, landing)
     search = cross_validate_models(data)
-    root = workspace(spark, "zones")
-    zone_write(_metrics_frame(spark, search), root, MODEL_ZONE, CV_COLLECTION, mode="overwrite")
-    return zone_read(spark, root, MODEL_ZONE, CV_COLLECTION)
+    metrics = _metrics_frame(spark, search)
+    zone_write(metrics, workspace(spark, "zones"), MODEL_ZONE, CV_COLLECTION, mode="overwrite")
+    return metrics
 
 
 def best_params(spark: SparkSession, landing: str) -> DataFrame:
@@ -420,4 +422,5 @@ def load_and_score(spark: SparkSession, landing: str) -> DataFrame:
     _, search, _, winner, root = _train_all(spark, landing)
     version = save_model_version(spark, search.models[winner], root, P.MODEL_NAME)
     model = load_model_version(spark, root, P.MODEL_NAME, version)
-    return score_with(model, FE.feature_table(spark, landing))
+    return score_with(model, FE.store_features(spark, FE.build_feature_table(spark, landing),
+                                               fresh_workspace(spark, "training")))
