@@ -16,6 +16,8 @@ to a report collection next to the tables instead of being dropped silently.
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -278,14 +280,19 @@ def format_lookups(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def format_zone(spark: SparkSession, landing: str) -> DataFrame:
-    """Runs the whole format stage and returns ``table, rows`` per table written."""
+    """Runs the whole format stage and returns ``table, rows`` per table written.
+
+    The four jobs read only landing tables, so they are submitted together from
+    separate threads and Spark schedules their tasks side by side. A failure in
+    any of them propagates.
+    """
     root = workspace(spark, "zones")
-    counts = []
-    for table, run in (
+    stages = [
         ("listings", run_format_listings),
         ("income", run_format_income),
         ("incidents", run_format_incidents),
         ("lookups", run_format_lookups),
-    ):
-        counts.append((table, run(spark, landing, root).count()))
+    ]
+    with ThreadPool(len(stages)) as pool:
+        counts = pool.map(lambda item: (item[0], item[1](spark, landing, root).count()), stages)
     return spark.createDataFrame(counts, "table string, rows bigint")
