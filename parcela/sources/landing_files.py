@@ -26,17 +26,65 @@ def _base_name(path_col) -> F.Column:
     return F.url_decode(F.regexp_extract(path_col, r"/([^/]+)$", 1))
 
 
+def _snapshot_files(spark: SparkSession, root: str) -> DataFrame:
+    """Paths of the Parquet files one level below ``root`` (listed by Spark, contents not read)."""
+    return (
+        spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+        .load(f"{root.rstrip('/')}/*").select("path")
+    )
+
+
+def _read_folders(spark: SparkSession, root: str, schema: T.StructType | None) -> DataFrame:
+    """All snapshot files as one table; drifting schemas are merged, clashing types widened."""
+    reader = spark.read.option("pathGlobFilter", "*.parquet").option("ignoreCorruptFiles", True)
+    if schema is not None:
+        return reader.schema(schema).parquet(f"{root.rstrip('/')}/*")
+    try:
+        df = reader.option("mergeSchema", True).parquet(f"{root.rstrip('/')}/*")
+        df.schema
+        return df
+    except Exception:
+        folders = sorted({_folder_of(r["path"]) for r in _snapshot_files(spark, root).collect()})
+        frames = []
+        for folder in folders:
+            try:
+                frames.append(reader.parquet(folder).withColumn("__path", F.col("_metadata.file_path")))
+            except AnalysisException:
+                continue  # nothing readable in this folder; its files are reported below
+        return union_by_name(frames)
+
+
+def _unreadable(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The files among ``paths`` (files that gave no rows) whose Parquet footer cannot be read.
+
+    Valid empty files, which writers leave for empty partitions, are not reported.
+    """
+    bad = []
+    for path in paths:
+        try:
+            spark.read.parquet(path).schema
+        except Exception:
+            bad.append(path)
+    return bad
+
+
+def _folder_of(path: str) -> str:
+    return path.rsplit("/", 1)[0]
+
+
 def read_snapshot_folders(spark: SparkSession, root: str, schema: T.StructType | None = None) -> tuple[DataFrame, DataFrame]:
     """Parquet files one level below ``root``, with folder ``name``, ``date``, ``month``, ``year``.
 
-    Files not ending in ``.parquet`` are ignored. Returns ``(rows, undated)``:
-    rows of dated folders, and one report row per folder without a valid date.
+    Files not ending in ``.parquet`` are ignored; unreadable files are skipped.
+    Snapshots whose schemas drift are merged by column name (numbers widened,
+    other clashes read as text). Returns ``(rows, report)``: rows of dated
+    folders, and one report row per folder without a valid date and per file
+    whose contents could not be read (truncated or damaged).
     """
-    reader = spark.read.option("pathGlobFilter", "*.parquet")
-    if schema is not None:
-        reader = reader.schema(schema)
-    raw = reader.parquet(f"{root.rstrip('/')}/*")
-    named = raw.withColumn("name", _parent_folder(F.col("_metadata.file_path")))
+    raw = _read_folders(spark, root, schema)
+    path = F.col("__path") if "__path" in raw.columns else F.col("_metadata.file_path")
+    named = raw.withColumn("__file", path)
+    named = named.withColumn("name", _parent_folder(F.col("__file")))
     named = named.withColumn("date", snapshot_date("name"))
     undated = (
         named.where(F.col("date").isNull())
@@ -45,9 +93,15 @@ def read_snapshot_folders(spark: SparkSession, root: str, schema: T.StructType |
         .select(F.lit("listings").alias("source"), "entry", F.lit(None).cast("bigint").alias("line_no"),
                 F.lit("undated_folder").alias("reason"), "rows")
     )
-    rows = named.where(F.col("date").isNotNull())
+    loaded = named.select(F.col("__file").alias("path")).distinct()
+    empty = [r["path"] for r in _snapshot_files(spark, root).join(loaded, "path", "left_anti").collect()]
+    unreadable = spark.createDataFrame(
+        [("listings", path, None, "unreadable_file", 0) for path in _unreadable(spark, empty)],
+        "source string, entry string, line_no bigint, reason string, rows bigint",
+    )
+    rows = named.where(F.col("date").isNotNull()).drop("__file", *(["__path"] if "__path" in raw.columns else []))
     rows = rows.withColumn("month", F.month("date")).withColumn("year", F.year("date"))
-    return rows, undated
+    return rows, undated.unionByName(unreadable)
 
 
 def read_json_documents(spark: SparkSession, root: str, schema: T.StructType | str, file_col: str = "file_name") -> DataFrame:
