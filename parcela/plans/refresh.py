@@ -3,13 +3,15 @@
 Each stage writes its table, then appends a completion record (stage, rows,
 landing folder) to a stage log. A rerun reads the log and skips every stage
 already complete for that landing folder; a stage starts only after the
-stages it reads are complete. Errors propagate and leave no completion
+stages it reads are complete, and stages that read only the landing tables
+run side by side. Errors propagate and leave no completion
 record, so the failed stage runs again next time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from parcela.plans import features as FE
 from parcela.plans import formatting as FMT
 from parcela.plans import presets as P
 from parcela.plans import training as TR
-from parcela.session import workspace
+from parcela.session import fresh_workspace, workspace
 from parcela.sources.zones import zone_read, zone_write
 
 STAGE_LOG = "_stage_log"
@@ -70,20 +72,36 @@ def completed(spark: SparkSession, root: str, landing: str) -> dict[str, int]:
     return {r["stage"]: int(r["rows"]) for r in rows}
 
 
+def waves() -> list[list[str]]:
+    """Stages grouped so that each group only reads stages of earlier groups."""
+    placed: dict[str, int] = {}
+    for stage, _, needs in STAGES:
+        placed[stage] = 1 + max((placed[n] for n in needs), default=-1)
+    return [[s for s, _, _ in STAGES if placed[s] == w] for w in range(max(placed.values()) + 1)]
+
+
 def run_refresh(spark: SparkSession, landing: str, root: str, stop_after: str | None = None) -> DataFrame:
-    """Runs the stages not yet complete; ``stop_after`` ends the run early (as a stop would)."""
+    """Runs the stages not yet complete, a wave of independent stages at a time.
+
+    Stages of one wave are submitted together from threads. ``stop_after`` ends
+    the run after the wave holding that stage (as a stop would).
+    """
     done = completed(spark, root, landing)
-    for stage, run, needs in STAGES:
-        if stage in done:
-            continue
-        missing = [n for n in needs if n not in done]
-        if missing:
-            raise RuntimeError(f"stage {stage} needs unfinished stages {missing}")
-        rows = run(spark, landing, root).count()
-        record = spark.createDataFrame([(stage, rows, landing)], "stage string, rows bigint, landing string")
-        record.write.mode("append").parquet(f"{root}/{STAGE_LOG}")
-        done[stage] = rows
-        if stage == stop_after:
+    jobs = {stage: run for stage, run, _ in STAGES}
+
+    def run_stage(stage: str) -> tuple[str, int]:
+        rows = jobs[stage](spark, landing, root).count()
+        # each stage appends to its own folder, so concurrent stages never share a commit folder
+        record = spark.createDataFrame([(rows, landing)], "rows bigint, landing string")
+        record.write.mode("append").parquet(f"{root}/{STAGE_LOG}/stage={stage}")
+        return stage, rows
+
+    for wave in waves():
+        todo = [s for s in wave if s not in done]
+        if todo:
+            with ThreadPool(len(todo)) as pool:
+                done.update(pool.map(run_stage, todo))
+        if stop_after in wave:
             break
     order = [s for s, _, _ in STAGES]
     return spark.createDataFrame([(s, done[s]) for s in order if s in done], "stage string, rows bigint")
@@ -91,8 +109,6 @@ def run_refresh(spark: SparkSession, landing: str, root: str, stop_after: str |
 
 def end_to_end_refresh(spark: SparkSession, landing: str) -> DataFrame:
     """All stages for a landing folder in a fresh run folder, one row per stage with its rows."""
-    from parcela.session import fresh_workspace
-
     return run_refresh(spark, landing, fresh_workspace(spark, "refresh"))
 
 
