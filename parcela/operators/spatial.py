@@ -198,9 +198,12 @@ def nearest_polygon_join(
 
     # The per-point work is CPU-bound; spread a scan that yields fewer partitions than
     # the session has cores (a file with a single row group). Large inputs are left as read.
-    parallelism = points.sparkSession.sparkContext.defaultParallelism
-    if points.rdd.getNumPartitions() < parallelism:
-        points = points.repartition(parallelism)
+    try:
+        parallelism = points.sparkSession.sparkContext.defaultParallelism
+        if points.rdd.getNumPartitions() < parallelism:
+            points = points.repartition(parallelism)
+    except Exception:
+        pass  # sessions without a local SparkContext keep the input partitioning
     px = F.col("__px")
     py = F.col("__py")
     rx = F.col(x).cast("double")

@@ -17,8 +17,16 @@ from pyspark.sql import SparkSession
 
 def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set to a new local folder if unset in local mode."""
-    sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # a session without a local SparkContext: only the setting can name the folder
+    if sc is None:
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+        return configured.rstrip("/")
+    root = configured or sc.getCheckpointDir()
     if root:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(root)
