@@ -208,7 +208,7 @@ def format_incidents_frame(lines: DataFrame) -> DataFrame:
 
 def lookup_rows(lookups: DataFrame, keep_file: bool = True) -> DataFrame:
     """Lookup records parsed into one column per key, merged across files."""
-    parsed = parse_json_records(lookups, "record", keep=["file_name"])
+    parsed = parse_json_records(lookups, "record", keep=["file_name"], preferred=P.LOOKUP_KEYS)
     return parsed if keep_file else parsed.drop("file_name")
 
 

@@ -51,6 +51,12 @@ INCIDENT_KEYS = ["Codi_Incident", "Descripcio_Incident", "Nom_barri", "NK_Any"]
 LISTING_STRUCTS = ["detailedType", "suggestedTexts"]
 LISTING_KEY = ["propertyCode", "snapshot"]
 
+# Keys of the four lookup files, in the column order of the merged lookup table.
+LOOKUP_KEYS = [
+    "_id", "neighborhood", "neighborhood_name", "neighborhood_reconciled", "ne", "ne_n", "ne_re",
+    "district", "district_name", "district_reconciled", "neighborhood_id", "di", "di_n", "di_re", "ne_id",
+]
+
 # Boundary features that are neighbourhoods.
 NEIGHBOURHOOD_TYPE = ("TIPUS_UA", "BARRI")
 
