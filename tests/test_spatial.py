@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from parcela.functions.geo import GRS80, UTM_FALSE_EASTING, UTM_SCALE, kruger_coefficients
 from parcela.operators.spatial import nearest_polygon_join, polygon_layer
 from parcela.plans import formatting as FMT
-from parcela.plans import geography as GEO
 from parcela.plans import presets as P
 
 
