@@ -133,7 +133,7 @@ def train_licence_model(documents: DataFrame, text: str = "text", sample_rows: i
     other = sample.where(F.array_max(overlaps(F.col("pairs"))) < 0.5).select(
         F.lit(float(len(TEMPLATES))).alias("label"), "units", (F.col("draw") % 2).alias("half")
     )
-    hashing = HashingTF(inputCol="units", outputCol="features", numFeatures=1 << 14)
+    hashing = HashingTF(inputCol="units", outputCol="features", numFeatures=1 << 12)
     notices = with_units(notice_variants(spark)).select("label", "units", F.lit(0).alias("half"))
     taught = hashing.transform(notices.union(other.where("half = 0"))).select("label", "features").coalesce(4).checkpoint()
     model = LogisticRegression(maxIter=60, regParam=1e-3, family="multinomial").fit(taught)
