@@ -22,8 +22,10 @@ from parcela.session import fresh_workspace
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents without a letter of text, whose language cannot be told."""
-    known = identify_languages(docs, train_language_model(docs), docs.columns)
-    return known.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    places = [f"column_{i}" for i in range(len(docs.columns))]  # names of the input may clash with new ones
+    text = places[docs.columns.index("text")]
+    known = identify_languages(docs.toDF(*places), train_language_model(docs), places, text)
+    return known.where(F.col("lang_pred") != UNDETERMINED).select(places).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -152,7 +152,7 @@ def vote_reliability(patterns: list[str], counts: list[int], rounds: int = 50) -
     not, personal data; labelers are independent given that. The first guess is
     the majority of votes.
     """
-    seen = np.array([["-0+".index(vote) for vote in pattern] for pattern in patterns]).reshape(-1, len(LABELERS))
+    seen = np.array([["-0+".index(vote) for vote in pattern] for pattern in patterns], int).reshape(-1, len(LABELERS))
     weight = np.array(counts, float)
     positive = np.clip((seen - 1).sum(axis=1) / 4 + 0.5, 0.1, 0.9)
     for _ in range(rounds):

@@ -113,11 +113,9 @@ def scan_secrets(documents: DataFrame, keep: list[str], text: str = "text") -> D
 
 def mask_secrets(documents: DataFrame) -> DataFrame:
     """The documents with every secret in ``text`` masked and ``n_chars`` set anew where one was."""
-    columns = [c for c in documents.columns if c != "text"]
-    scanned = scan_secrets(documents, columns)
-    changed = F.col("spans") != ""
-    values = {
-        "text": F.col("masked_text"),
-        "n_chars": F.when(changed, F.length("masked_text").cast("long")).otherwise(F.col("n_chars")),
-    }
-    return scanned.select(*[values.get(c, F.col(f"`{c}`")).alias(c) for c in documents.columns])
+    places = [f"column_{i}" for i in range(len(documents.columns))]  # names of the input may clash with new ones
+    text, size = (places[documents.columns.index(name)] for name in ("text", "n_chars"))
+    scanned = scan_secrets(documents.toDF(*places), places, text)
+    length = F.when(F.col("spans") != "", F.length("masked_text").cast("long")).otherwise(F.col(size))
+    values = {text: F.col("masked_text"), size: length}
+    return scanned.select(*[values.get(c, F.col(c)).alias(name) for c, name in zip(places, documents.columns)])

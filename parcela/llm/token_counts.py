@@ -23,7 +23,8 @@ from parcela.llm.batches import Memo, add_columns, texts
 
 CACHE_SCHEMA = "digest string, n_tokens long"
 # A word of Latin letters before a space or a simple mark, or else all up to the next space.
-CHUNKS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ɏ]++(?=[ \n.,;:!?]|$)|[^ \n]+").findall
+# The dotted capital I is left out, as it ends in a mark once it is in lower case.
+CHUNKS = re.compile(r"[A-Za-zÀ-ÖØ-öø-įı-ɏ]++(?=[ \n.,;:!?]|$)|[^ \n]+").findall
 
 
 class TokenCounter:
