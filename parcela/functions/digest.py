@@ -2,8 +2,8 @@
 
 Equality follows grouping semantics: NULL equals NULL, NaN equals NaN and 0.0
 equals -0.0. The row is serialised to JSON with every column named, so the
-text is unambiguous; timestamps are first written with all six fractional
-digits (JSON's default pattern would drop microseconds).
+text is unambiguous; timestamps are first written out in full (JSON's default
+pattern would drop microseconds).
 
 Deduplicating on the digest instead of on every column lets Spark shuffle only
 the digest plus the columns a later step needs, instead of whole rows.
@@ -15,14 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MICROS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-
 
 def _canonical(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return F.when(c == 0, F.lit(0.0).cast(dtype)).otherwise(c)
     if isinstance(dtype, T.TimestampNTZType):
-        return F.date_format(c, MICROS)
+        return c.cast("string")  # date_format would shift it into the session's time zone
     if isinstance(dtype, T.TimestampType):
         return F.unix_micros(c)
     if isinstance(dtype, T.MapType):

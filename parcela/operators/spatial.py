@@ -172,11 +172,14 @@ def nearest_polygon_join(
     name_out: str | None = "neighborhood",
     distance_out: str | None = None,
     where: Column | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Adds the containing-or-nearest polygon's id and name (and distance) to every row.
 
     ``layer`` comes from :func:`polygon_layer`. Rows with a NULL or non-finite
-    coordinate, or failing ``where``, get NULLs. One row out per row in.
+    coordinate, or failing ``where``, get NULLs. One row out per row in. The
+    work per point is CPU-bound; ``partitions`` spreads points that arrive in
+    fewer partitions than there are cores.
     """
     stats = _layer_stats(layer)
     if not stats["polygons"]:
@@ -196,14 +199,8 @@ def nearest_polygon_join(
     if estimate <= BROADCAST_LIMIT_BYTES:
         level0, levels = F.broadcast(level0), F.broadcast(levels)
 
-    # The per-point work is CPU-bound; spread a scan that yields fewer partitions than
-    # the session has cores (a file with a single row group). Large inputs are left as read.
-    try:
-        parallelism = points.sparkSession.sparkContext.defaultParallelism
-        if points.rdd.getNumPartitions() < parallelism:
-            points = points.repartition(parallelism)
-    except Exception:
-        pass  # sessions without a local SparkContext keep the input partitioning
+    if partitions:
+        points = points.repartition(partitions)
     px = F.col("__px")
     py = F.col("__py")
     rx = F.col(x).cast("double")

@@ -35,7 +35,13 @@ def widen(a: T.DataType, b: T.DataType) -> T.DataType:
         return b
     if isinstance(b, T.NullType):
         return a
+    if isinstance(a, T.DecimalType) and isinstance(b, T.DecimalType):
+        scale = max(a.scale, b.scale)
+        whole = max(a.precision - a.scale, b.precision - b.scale)
+        return T.DecimalType(whole + scale, scale) if whole + scale <= 38 else T.DoubleType()
     ra, rb = _rank(a), _rank(b)
+    if {T.FloatType, type(a), type(b)} in ({T.FloatType, T.IntegerType}, {T.FloatType, T.LongType}):
+        return T.DoubleType()  # a float has too few digits for them
     if ra is not None and rb is not None:
         return _NUMERIC_ORDER[max(ra, rb)]()
     return T.StringType()

@@ -227,7 +227,7 @@ def load_report(listings: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _store(spark: SparkSession, df: DataFrame, root: str, collection: str) -> DataFrame:
     zone_write(df, root, FORMATTED_ZONE, collection, mode="overwrite")
-    return zone_read(spark, root, FORMATTED_ZONE, collection)
+    return zone_read(spark, root, FORMATTED_ZONE, collection, drop_id=False)
 
 
 def _write_report(spark: SparkSession, report: DataFrame, root: str, name: str) -> None:

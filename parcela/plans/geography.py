@@ -136,3 +136,27 @@ def reconcile_names(spark: SparkSession, landing: str) -> DataFrame:
     """Each source's neighbourhood spellings translated to canonical names through the lookup ids."""
     lookups = FMT.lookup_rows(P.read(spark, landing, P.LOOKUPS))
     return reconcile_frame(source_names(spark, landing), lookups)
+
+
+def neighborhood_mismatch_report(spark: SparkSession, landing: str) -> DataFrame:
+    """Per listing row the site's neighbourhood beside the one its coordinates give, and whether they differ.
+
+    The site's name is first reconciled to its canonical form; a name that matches
+    no lookup record, or a row without coordinates, is undecided (NULL), not wrong.
+    The share of wrong names is the mean of ``site_wrong`` over the decided rows.
+    """
+    points = _listing_points(spark, landing).select(
+        "propertyCode", "snapshot", F.col("neighborhood").alias("site_neighborhood"), "longitude", "latitude")
+    placed = assign_polygons(points, _layer(spark, landing), x="longitude", y="latitude",
+                             id_out=None, name_out="polygon_neighborhood")
+    return mismatches(placed, FMT.lookup_rows(P.read(spark, landing, P.LOOKUPS)))
+
+
+def mismatches(placed: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Reconciles ``site_neighborhood`` and compares it with ``polygon_neighborhood``, both in normal form."""
+    names = placed.select(F.lit("listings").alias("source"), F.col("site_neighborhood").alias("source_name"))
+    known = reconcile_frame(names.where(F.col("source_name").isNotNull()).dropDuplicates(), lookups)
+    joined = placed.join(known, placed["site_neighborhood"] == known["source_name"], "left")
+    wrong = normal_form(F.col("canonical")) != normal_form(F.col("polygon_neighborhood"))
+    return joined.select(
+        "propertyCode", "snapshot", "site_neighborhood", "polygon_neighborhood", "canonical", wrong.alias("site_wrong"))

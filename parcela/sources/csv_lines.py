@@ -16,10 +16,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# A double-quoted CSV field, with "" standing for a quote inside it.
-_QUOTED_FIELD = r'"([^"]|"")*"'
+# A double-quoted CSV field; one with "" inside it counts as two fields that touch.
+_QUOTED_FIELD = r'"[^"]*"'
 
 CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
 
@@ -54,7 +53,7 @@ def parse_csv_lines(
     or ``int``); ``header_names`` maps alternative header spellings to canonical
     names. Returns ``(rows, rejected)``: the parsed rows, and the data lines
     whose field count differs from their header's (``file_name, line_no,
-    fields, expected``). Text is kept as written; integer fields are trimmed and
+    fields, expected``); lines of a file without a header have NULL expected. Text is kept as written; integer fields are trimmed and
     read leniently; an empty field is NULL.
     """
     width = _header_width(lines, file_col, no_col, line_col)
@@ -64,9 +63,9 @@ def parse_csv_lines(
         F.transform(_fields(F.col(line_col), width), lambda h: F.coalesce(alias[h], h)).alias("__header"),
         field_count(F.col(line_col)).alias("__expected"),
     )
-    data = lines.where(F.col(no_col) > 0).join(headers, F.col(file_col) == F.col("__file"))
+    data = lines.where(F.col(no_col) > 0).join(headers, F.col(file_col) == F.col("__file"), "left")
     data = data.withColumn("__n", field_count(F.col(line_col)))
-    rejected = data.where(F.col("__n") != F.col("__expected")).select(
+    rejected = data.where(~F.col("__n").eqNullSafe(F.col("__expected"))).select(
         F.col(file_col).alias("file_name"),
         F.col(no_col).alias("line_no"),
         F.col("__n").alias("fields"),
@@ -105,7 +104,3 @@ def header_fields(
         "source_header",
         F.coalesce(alias[F.col("source_header")], F.col("source_header")).alias("canonical_header"),
     )
-
-
-def spark_type(kind: str) -> T.DataType:
-    return T.IntegerType() if kind == "int" else T.StringType()

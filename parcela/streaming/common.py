@@ -51,7 +51,9 @@ def new_rows(spark: SparkSession, rows: DataFrame, path: str, batch_id: int, mat
     prior = earlier(spark, path, batch_id)
     if prior is None:
         return keyed
-    return keyed.join(prior.select(*match, ROW_KEY), [*match, ROW_KEY], "left_anti")
+    stored = prior.select(*[F.col(name).alias(f"stored_{name}") for name in [*match, ROW_KEY]])
+    same = [keyed[name].eqNullSafe(stored[f"stored_{name}"]) for name in [*match, ROW_KEY]]
+    return keyed.join(stored, same, "left_anti")
 
 
 def run_available(writer, checkpoint: str):
