@@ -85,7 +85,7 @@ class PieceModel:
         self.longest = Memo(self._longest, limit=100_000)
         self.fitting = Memo(self._fits, limit=200_000)
         self.codes = Memo(self._bytes_of, limit=50_000)
-        self.encoded = Memo(self._encode_word, limit=300_000)
+        self.encoded = Memo(self._encode_word, limit=200_000)
         surfaces = {i: piece.replace(SPACE, " ") for i, piece, _ in normal}
         # A byte over 127 stands as a lone surrogate until all bytes of its character are there.
         surfaces |= {i: chr(b if b < 128 else 0xDC00 + b) for b, i in self.bytes.items()}
