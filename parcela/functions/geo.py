@@ -194,7 +194,3 @@ def level_for(distance: Column, base: float, top: int) -> Column:
     """Smallest grid level whose cell size ``base * 2**level`` is at least ``distance``."""
     raw = F.ceil(F.log2(F.greatest(distance, F.lit(base)) / F.lit(base))).cast("int")
     return F.least(F.greatest(raw, F.lit(0)), F.lit(top + 1))
-
-
-def cell_size(base: float, level: int) -> float:
-    return base * math.pow(2.0, level)

@@ -18,8 +18,8 @@ shuffled and never paired with every polygon:
 Both lookup tables have one row per grid cell holding the candidate
 polygons as an array, so each point matches at most one row per join and the
 result keeps exactly one row per input row. The tables grow with the layer,
-not with the points; their size is estimated from layer statistics and they
-are broadcast only under a fixed bound, otherwise joined by shuffle on the
+not with the points; their size is summed over the polygons and they are
+broadcast only under a fixed bound, otherwise joined by shuffle on the
 cell key (where adaptive execution splits hot cells).
 """
 
@@ -38,7 +38,7 @@ from parcela.functions.geo import (
     polygon_edges,
 )
 
-# Broadcast the grid tables only below this estimated size (bytes).
+# Broadcast the grid tables only below this size (bytes).
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 # Distances below this (in layer units) count as on the boundary, i.e. inside.
 BOUNDARY_TOLERANCE = 1e-12
@@ -57,7 +57,6 @@ def polygon_layer(features: DataFrame, id_col: str, name_col: str, polygons_col:
 def _layer_stats(layer: DataFrame) -> dict:
     row = layer.agg(
         F.count(F.lit(1)).alias("polygons"),
-        F.sum(F.size("edges")).alias("edges"),
         F.avg(F.greatest(F.col("bbox.maxx") - F.col("bbox.minx"), F.col("bbox.maxy") - F.col("bbox.miny"))).alias("extent"),
         F.min("bbox.minx").alias("minx"),
         F.min("bbox.miny").alias("miny"),
@@ -67,6 +66,19 @@ def _layer_stats(layer: DataFrame) -> dict:
     return row.asDict()
 
 
+def grid_bytes(layer: DataFrame, base: float, top: int) -> float:
+    """The size of the grid tables: every polygon's own size times the cells that will hold it."""
+
+    def cells(size: float, margin: float) -> Column:
+        spans = [F.floor((F.col(f"bbox.max{a}") - F.col(f"bbox.min{a}") + 2 * margin) / size) + 2 for a in "xy"]
+        return spans[0] * spans[1]
+
+    copies = cells(base, 0.0) + 1
+    for level in range(top + 1):
+        copies += cells(base * 2**level, base * 2**level)
+    return float(layer.agg(F.sum(copies * (F.size("edges") * 40 + 64)).alias("bytes")).first()[0] or 0.0)
+
+
 def _candidate(layer_row_cols=("id", "name", "edges", "bbox")) -> Column:
     return F.struct(*[F.col(c) for c in layer_row_cols])
 
@@ -194,9 +206,7 @@ def nearest_polygon_join(
     centre_y = (stats["miny"] + stats["maxy"]) / 2.0
 
     level0, levels = _grid(layer, base, top)
-    avg_edges = float(stats["edges"]) / float(stats["polygons"])
-    estimate = stats["polygons"] * (top + 3) * 25 * (avg_edges * 40 + 64)
-    if estimate <= BROADCAST_LIMIT_BYTES:
+    if grid_bytes(layer, base, top) <= BROADCAST_LIMIT_BYTES:
         level0, levels = F.broadcast(level0), F.broadcast(levels)
 
     if partitions:

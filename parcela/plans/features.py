@@ -19,7 +19,6 @@ from parcela.operators.clean import impute_mean, missing_profile, recode_values
 from parcela.operators.reshape import drop_missing_rows, filter_equals, filter_years, select_existing
 from parcela.plans import formatting as FMT
 from parcela.plans import presets as P
-from parcela.session import workspace
 from parcela.sources.zones import zone_read, zone_write
 
 EXPLOITATION_ZONE = "exploitation"
@@ -40,9 +39,9 @@ def incident_totals(incidents: DataFrame, years=None) -> DataFrame:
     )
 
 
-def listing_features(listings: DataFrame) -> DataFrame:
+def listing_features(listings: DataFrame, years=P.FEATURE_YEARS) -> DataFrame:
     """City listings of the years with model columns, imputed floor and no missing lift or status."""
-    rows = city_listings(listings)
+    rows = city_listings(listings, years)
     rows = rows.select(P.ID, *[c for c in select_existing(rows, P.MODEL_COLUMNS).columns])
     rows = impute_mean(rows, "floor")
     return drop_missing_rows(rows, ["hasLift", "status"])
@@ -60,21 +59,21 @@ def enrich_with_dimension(left: DataFrame, income: DataFrame) -> DataFrame:
     return left.join(income, cond, "inner").select(left["*"], income["pop"], income["RFD"])
 
 
-def feature_frame(listings: DataFrame, income: DataFrame, incidents: DataFrame) -> DataFrame:
-    """The feature table from the three formatted tables, as one lazy plan."""
-    rows = listing_features(listings)
-    rows = enrich_with_aggregate(rows, incident_totals(incidents, P.FEATURE_YEARS))
-    rows = enrich_with_dimension(rows, filter_years(income, "year", P.FEATURE_YEARS))
+def feature_frame(listings: DataFrame, income: DataFrame, incidents: DataFrame, years=P.FEATURE_YEARS) -> DataFrame:
+    """The feature table of the years from the three formatted tables, as one lazy plan."""
+    rows = listing_features(listings, years)
+    rows = enrich_with_aggregate(rows, incident_totals(incidents, years))
+    rows = enrich_with_dimension(rows, filter_years(income, "year", years))
     rows = recode_values(rows, {"status": P.STATUS_CODES, "hasLift": P.LIFT_CODES})
     rows = cast_all_except(rows, [P.ID, *P.TEXT_FEATURES])
     return rows.select(*FEATURE_COLUMNS)
 
 
 def formatted_inputs(
-    spark: SparkSession, landing: str, city_years: bool = True
+    spark: SparkSession, landing: str, city_years: bool = True, years=P.FEATURE_YEARS
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Formatted listings (only the city and feature years by default), income and incidents."""
-    wanted = F.col("year").isin(*P.FEATURE_YEARS) & (F.col("municipality") == F.lit(P.CITY)) if city_years else None
+    wanted = F.col("year").isin(*years) & (F.col("municipality") == F.lit(P.CITY)) if city_years else None
     listings = FMT.format_listings_frame(
         P.read(spark, landing, P.LISTINGS), P.read(spark, landing, P.BOUNDARIES), where=wanted
     )
@@ -83,8 +82,8 @@ def formatted_inputs(
     return listings, income, incidents
 
 
-def build_feature_table(spark: SparkSession, landing: str) -> DataFrame:
-    return feature_frame(*formatted_inputs(spark, landing))
+def build_feature_table(spark: SparkSession, landing: str, years=P.FEATURE_YEARS) -> DataFrame:
+    return feature_frame(*formatted_inputs(spark, landing, years=years), years)
 
 
 def store_features(spark: SparkSession, features: DataFrame, root: str) -> DataFrame:
@@ -92,11 +91,21 @@ def store_features(spark: SparkSession, features: DataFrame, root: str) -> DataF
     return zone_read(spark, root, EXPLOITATION_ZONE, FEATURE_COLLECTION)
 
 
-# -------------------------------------------------------- registered queries
+def features_from_zone(spark: SparkSession, root: str) -> DataFrame:
+    """The feature table of the formatted tables stored under ``root``, written to its exploitation zone.
+
+    Landing tables are not read, so rows that landed since the last format run
+    change nothing. A stored table that is missing is an error.
+    """
+    listings, income, incidents = (zone_read(spark, root, FMT.FORMATTED_ZONE, name) for name in ("listings", "income", "incidents"))
+    return store_features(spark, feature_frame(listings, income, incidents), root)
+
+
+# ---------------------------------------------------------------------- jobs
 
 def feature_table(spark: SparkSession, landing: str) -> DataFrame:
     """The feature table, written to the exploitation zone and read back."""
-    return store_features(spark, build_feature_table(spark, landing), workspace(spark, "zones"))
+    return store_features(spark, build_feature_table(spark, landing), P.zones(spark, landing))
 
 
 def preview_rows(spark: SparkSession, landing: str, n: int = 20) -> DataFrame:

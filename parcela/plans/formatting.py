@@ -33,9 +33,9 @@ from parcela.operators.reshape import (
 )
 from parcela.operators.spatial import nearest_polygon_join, polygon_layer
 from parcela.plans import presets as P
-from parcela.session import workspace
 from parcela.sources.csv_lines import parse_csv_lines
 from parcela.sources.json_records import parse_json_records
+from parcela.sources.landing_files import read_csv_lines, read_json_arrays, read_snapshot_rows
 from parcela.sources.zones import zone_read, zone_write
 
 FORMATTED_ZONE = "formatted"
@@ -234,12 +234,20 @@ def _write_report(spark: SparkSession, report: DataFrame, root: str, name: str)
     zone_write(report, root, FORMATTED_ZONE, f"{REPORT_COLLECTION}/{name}", mode="overwrite")
 
 
+def store_listings(spark: SparkSession, listings: DataFrame, boundaries: DataFrame, root: str) -> DataFrame:
+    """Formats listing rows, writes them and the report of undated folders, and reads the table back."""
+    _write_report(spark, dated_listings(listings)[1], root, "listings")
+    return _store(spark, format_listings_frame(listings, boundaries), root, "listings")
+
+
+def store_incidents(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+    """Formats incident lines, writes the totals and the report of malformed lines, and reads the totals back."""
+    _write_report(spark, incident_rows(lines)[1], root, "incidents")
+    return _store(spark, format_incidents_frame(lines), root, "incidents")
+
+
 def run_format_listings(spark: SparkSession, landing: str, root: str) -> DataFrame:
-    listings = P.read(spark, landing, P.LISTINGS)
-    _, undated = dated_listings(listings)
-    _write_report(spark, undated, root, "listings")
-    frame = format_listings_frame(listings, P.read(spark, landing, P.BOUNDARIES))
-    return _store(spark, frame, root, "listings")
+    return store_listings(spark, P.read(spark, landing, P.LISTINGS), P.read(spark, landing, P.BOUNDARIES), root)
 
 
 def run_format_income(spark: SparkSession, landing: str, root: str) -> DataFrame:
@@ -247,36 +255,73 @@ def run_format_income(spark: SparkSession, landing: str, root: str) -> DataFrame
 
 
 def run_format_incidents(spark: SparkSession, landing: str, root: str) -> DataFrame:
-    lines = P.read(spark, landing, P.INCIDENT_LINES)
-    _, malformed = incident_rows(lines)
-    _write_report(spark, malformed, root, "incidents")
-    return _store(spark, format_incidents_frame(lines), root, "incidents")
+    return store_incidents(spark, P.read(spark, landing, P.INCIDENT_LINES), root)
 
 
 def run_format_lookups(spark: SparkSession, landing: str, root: str) -> DataFrame:
     return _store(spark, format_lookups_frame(P.read(spark, landing, P.LOOKUPS)), root, "lookups")
 
 
-# -------------------------------------------------------- registered queries
+def format_landing_files(spark: SparkSession, folder: str, boundaries: DataFrame, root: str) -> DataFrame:
+    """Formats a landing folder of files and accounts for every record found there.
+
+    ``folder`` holds ``listings`` (Parquet files in dated folders), ``income``
+    and ``lookups`` (files of one JSON array each) and ``incidents`` (CSV
+    files). Returns ``table, records_read, rejected, rows_written``. Rejected
+    are listings of undated folders, JSON records that are no objects, and
+    lines that do not fit their file's header or have none. Unreadable Parquet
+    files are reported next to the tables and the rest is loaded.
+    """
+    listings, unreadable = read_snapshot_rows(spark, f"{folder}/listings")
+    _write_report(spark, unreadable, root, "unreadable_files")
+    income = read_json_arrays(spark, f"{folder}/income").withColumn("doc", F.from_json("record", P.INCOME_SCHEMA))
+    lookups = read_json_arrays(spark, f"{folder}/lookups")
+    lines = read_csv_lines(spark, f"{folder}/incidents", {name for name, _ in P.INCIDENT_COLUMNS} | set(P.INCIDENT_HEADER_ALIASES))
+    is_object = F.ltrim("record").startswith("{")
+
+    written = {
+        "listings": store_listings(spark, listings, boundaries, root),
+        "income": _store(spark, format_income_frame(income.where(is_object).select("doc.*")), root, "income"),
+        "incidents": store_incidents(spark, lines, root),
+        "lookups": _store(spark, format_lookups_frame(lookups.where(is_object)), root, "lookups"),
+    }
+    undated, malformed = (
+        zone_read(spark, root, FORMATTED_ZONE, f"{REPORT_COLLECTION}/{name}").agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+        for name in ("listings", "incidents")
+    )
+    bad_income, bad_lookups = (table.where(~F.coalesce(is_object, F.lit(False))).count() for table in (income, lookups))
+    counts = [
+        ("listings", listings.count(), undated),
+        ("income", income.count(), bad_income),
+        ("incidents", lines.where("line_no > 0").count(), malformed),
+        ("lookups", lookups.count(), bad_lookups),
+    ]
+    return spark.createDataFrame(
+        [(name, read, rejected, written[name].count()) for name, read, rejected in counts],
+        "table string, records_read bigint, rejected bigint, rows_written bigint",
+    )
+
+
+# ---------------------------------------------------------------------- jobs
 
 def format_listings(spark: SparkSession, landing: str) -> DataFrame:
     """Formatted listings: written to the formatted zone and read back."""
-    return run_format_listings(spark, landing, workspace(spark, "zones"))
+    return run_format_listings(spark, landing, P.zones(spark, landing))
 
 
 def format_income(spark: SparkSession, landing: str) -> DataFrame:
     """Formatted income: written to the formatted zone and read back."""
-    return run_format_income(spark, landing, workspace(spark, "zones"))
+    return run_format_income(spark, landing, P.zones(spark, landing))
 
 
 def format_incidents(spark: SparkSession, landing: str) -> DataFrame:
     """Formatted incidents: written to the formatted zone and read back."""
-    return run_format_incidents(spark, landing, workspace(spark, "zones"))
+    return run_format_incidents(spark, landing, P.zones(spark, landing))
 
 
 def format_lookups(spark: SparkSession, landing: str) -> DataFrame:
     """Formatted lookups: written to the formatted zone and read back."""
-    return run_format_lookups(spark, landing, workspace(spark, "zones"))
+    return run_format_lookups(spark, landing, P.zones(spark, landing))
 
 
 def format_zone(spark: SparkSession, landing: str) -> DataFrame:
@@ -286,7 +331,7 @@ def format_zone(spark: SparkSession, landing: str) -> DataFrame:
     separate threads and Spark schedules their tasks side by side. A failure in
     any of them propagates.
     """
-    root = workspace(spark, "zones")
+    root = P.zones(spark, landing)
     stages = [
         ("listings", run_format_listings),
         ("income", run_format_income),

@@ -6,20 +6,23 @@ The refresh keeps two small states next to the feature table:
   (``pre``), keyed by a row digest, so new rows are compared with stored rows
   instead of formatting everything again; only new rows go through the
   format plan and the polygon join;
-* the running sum and count of parsed floors, from which the global mean is
-  derived.
+* one entry per refresh with the running sum and count of parsed floors, from
+  which the global mean is derived.
 
 If the truncated mean floor is unchanged, only the new rows are joined and
-appended. If it moved, every imputed row changes, so the table is rewritten
-from the stored ``pre`` rows (narrow, already formatted). Either way the
-result equals a full rebuild, and a rerun with the same rows changes nothing.
+appended. If it moved, every imputed row changes, so a new edition of the table
+is written from the stored ``pre`` rows (narrow, already formatted). Either way
+the result equals a full rebuild, and a rerun with the same rows changes nothing.
+
+Every refresh is a numbered step that writes only folders of its own number. Its
+entry in the step table comes last, and readers ignore what has no entry. A
+refresh that stops between any two writes is therefore done again as a whole.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from parcela.functions.casts import cast_all_except, lenient_int
 from parcela.operators.clean import dedup_rows, recode_values
@@ -28,20 +31,14 @@ from parcela.operators.spatial import nearest_polygon_join
 from parcela.plans import features as FE
 from parcela.plans import formatting as FMT
 from parcela.plans import presets as P
+from parcela.sources.zones import stored_table
 from parcela.streaming.common import ROW_KEY, row_key
 
 PRE = "pre"
-FLOOR_STATE = "floor_state"
+STEPS = "steps"
 TABLE = "features"
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _pre_rows(listings: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Formatted (not sparse-pruned) listing rows reduced to the model columns, with a row digest."""
     rows = dedup_rows(FMT.listing_frame(listings))
@@ -62,11 +59,14 @@ def _finish(pre: DataFrame, mean_floor: int | None, income: DataFrame, incidents
     return cast_all_except(rows, [P.ID, *P.TEXT_FEATURES]).select(*FE.FEATURE_COLUMNS)
 
 
-def _mean(state: DataFrame) -> int | None:
-    row = state.agg(F.sum("floor_sum").alias("s"), F.sum("floor_count").alias("n")).first()
-    if not row["n"]:
-        return None
-    return int(row["s"] / row["n"])
+def _mean(floor_sum: int, floor_count: int) -> int | None:
+    return int(floor_sum / floor_count) if floor_count else None
+
+
+def stored_features(spark: SparkSession, root: str) -> DataFrame:
+    """The feature table as the last finished refresh left it."""
+    last = spark.read.parquet(f"{root}/{STEPS}").orderBy(F.desc("step")).first()
+    return spark.read.parquet(f"{root}/{TABLE}/{last['edition']}").where(F.col("step") <= last["step"]).drop("step")
 
 
 def refresh_features(
@@ -78,33 +78,24 @@ def refresh_features(
     root: str,
 ) -> DataFrame:
     """Merges newly arrived listing rows into the stored feature table under ``root`` and returns it."""
-    pre_path, state_path, table_path = f"{root}/{PRE}", f"{root}/{FLOOR_STATE}", f"{root}/{TABLE}"
-    candidates = _pre_rows(new_listings, boundaries)
-    stored = _read(spark, pre_path)
-    state = _read(spark, state_path)
-    step = 0 if state is None else state.count()
-    fresh = candidates if stored is None else candidates.join(stored.select(ROW_KEY), ROW_KEY, "left_anti")
-    staging = f"{root}/incoming/{step}"
-    fresh.dropDuplicates([ROW_KEY]).write.mode("overwrite").parquet(staging)
-    fresh = spark.read.parquet(staging)
-    added = fresh.agg(
-        F.coalesce(F.sum("floor"), F.lit(0)).alias("floor_sum"),
-        F.count("floor").alias("floor_count"),
-        F.count(F.lit(1)).alias("rows"),
-    ).first()
-    if added["rows"] == 0 and stored is not None:
-        return spark.read.parquet(table_path)
-    before = _mean(state) if state is not None else None
-    fresh.write.mode("append").parquet(pre_path)
-    spark.createDataFrame(
-        [(int(added["floor_sum"]), int(added["floor_count"]))], "floor_sum bigint, floor_count bigint"
-    ).write.mode("append").parquet(state_path)
-    after = _mean(spark.read.parquet(state_path))
-    if stored is not None and before == after:
-        _finish(fresh, after, income, incidents).write.mode("append").parquet(table_path)
-    else:
-        full = _finish(spark.read.parquet(pre_path), after, income, incidents)
-        rebuilt = f"{root}/rebuilt/{step}"
-        full.write.mode("overwrite").parquet(rebuilt)
-        spark.read.parquet(rebuilt).write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    steps = stored_table(spark, f"{root}/{STEPS}")
+    last = steps.orderBy(F.desc("step")).first() if steps is not None else None
+    step = last["step"] + 1 if last else 0
+    fresh = _pre_rows(new_listings, boundaries).dropDuplicates([ROW_KEY])
+    if last:
+        known = spark.read.parquet(f"{root}/{PRE}").where(F.col("step") < step)
+        fresh = fresh.join(known.select(ROW_KEY), ROW_KEY, "left_anti")
+    fresh.write.mode("overwrite").parquet(f"{root}/{PRE}/step={step}")
+    fresh = spark.read.parquet(f"{root}/{PRE}/step={step}")
+    added = fresh.agg(F.coalesce(F.sum("floor"), F.lit(0)), F.count("floor"), F.count("*")).first()
+    if last and not added[2]:
+        return stored_features(spark, root)
+    before = (last["floor_sum"], last["floor_count"]) if last else (0, 0)
+    after = (before[0] + added[0], before[1] + added[1])
+    same = last is not None and _mean(*before) == _mean(*after)
+    edition = last["edition"] if same else step
+    rows = fresh if same else spark.read.parquet(f"{root}/{PRE}").where(F.col("step") <= step).drop("step")
+    _finish(rows, _mean(*after), income, incidents).write.mode("overwrite").parquet(f"{root}/{TABLE}/{edition}/step={step}")
+    entry = spark.createDataFrame([(step, edition, *after)], "step int, edition int, floor_sum bigint, floor_count bigint")
+    entry.write.mode("append").parquet(f"{root}/{STEPS}")
+    return stored_features(spark, root)

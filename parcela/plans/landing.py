@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,6 +17,7 @@ from parcela.functions.casts import lenient_int as lenient
 from parcela.functions.dates import date_parts as add_date_parts
 from parcela.functions.dates import shift_period as shift
 from parcela.functions.dates import snapshot_columns as add_snapshot_columns
+from parcela.functions.dates import snapshot_date
 from parcela.functions.missing import missing_flags
 from parcela.operators import clean as C
 from parcela.operators import reshape as R
@@ -283,3 +284,44 @@ def rows_to_json(spark: SparkSession, landing: str) -> DataFrame:
 def sum_by_keys(spark: SparkSession, landing: str) -> DataFrame:
     rows, _ = FMT.incident_rows(P.read(spark, landing, P.INCIDENT_LINES))
     return FMT.sum_incidents(rows)
+
+
+def listing_lifecycle_frame(listings: DataFrame) -> DataFrame:
+    """When each listing was on the market over the crawls, and how its price moved.
+
+    A crawl's price is that of the row loaded last, on a tie the highest. Rows
+    are first reduced to one per listing and crawl, so what is gathered for a
+    listing is bounded by the number of crawls, however often its rows repeat.
+    """
+    dated = listings.select("propertyCode", snapshot_date("snapshot").alias("crawl"), "loaded_at", "price")
+    prices = (
+        dated.where(F.col("crawl").isNotNull())
+        .groupBy("propertyCode", "crawl")
+        .agg(F.max(F.struct("loaded_at", "price"))["price"].alias("price"))
+    )
+    latest = prices.agg(F.max("crawl")).scalar()
+    history = prices.groupBy("propertyCode").agg(F.array_sort(F.collect_list(F.struct("crawl", "price"))).alias("seen"))
+
+    def moves(lower: bool) -> Column:
+        def moved(now: Column, i: Column) -> Column:
+            before = F.get(F.col("seen"), i - 1)["price"]
+            return F.coalesce(now["price"] < before if lower else now["price"] > before, F.lit(False))
+
+        return F.size(F.filter("seen", moved)).cast("bigint")
+
+    first, last = F.get("seen", F.lit(0)), F.element_at("seen", -1)
+    return history.select(
+        "propertyCode",
+        first["crawl"].alias("first_seen"),
+        last["crawl"].alias("last_seen"),
+        F.size("seen").cast("bigint").alias("crawls"),
+        first["price"].alias("first_price"),
+        last["price"].alias("last_price"),
+        moves(lower=True).alias("price_cuts"),
+        moves(lower=False).alias("price_rises"),
+        (last["crawl"] == latest).alias("on_market"),
+    )
+
+
+def listing_lifecycle(spark: SparkSession, landing: str) -> DataFrame:
+    return listing_lifecycle_frame(_listings(spark, landing))

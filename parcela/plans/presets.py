@@ -6,8 +6,13 @@ names, column lists and recodings that tie them to the landing tables.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
+from parcela.session import workspace
+from parcela.sources.zones import files_state
+
 # Landing tables, one Parquet file each under the landing folder.
 LISTINGS = "listing_snapshots"
 INCOME = "income_records"
@@ -32,6 +37,10 @@ INCIDENT_HEADER_ALIASES = {
 # The income documents' name key carries a trailing space in some files.
 INCOME_NAME_ALIASES = {"neigh_name ": "neigh_name"}
 
+INCOME_SCHEMA = (
+    "neigh_name string, district_id bigint, district_name string, info array<struct<year: bigint, pop: bigint, RFD: double>>"
+)
+
 # Canonical incident columns and their types.
 INCIDENT_COLUMNS = [
     ("Codi_Incident", "string"),
@@ -66,6 +75,8 @@ INCOME_YEAR_SHIFT = 5
 # The feature table: city, years and the model columns kept from the listings.
 CITY = "Barcelona"
 FEATURE_YEARS = [2020, 2021]
+# Listings of these years are scored, never trained on.
+NEW_YEARS = [2022]
 MODEL_COLUMNS = [
     "bathrooms", "distance", "exterior", "floor", "hasLift", "hasPlan", "hasVideo",
     "neighborhood", "numPhotos", "price", "propertyType", "rooms", "size", "status", "year",
@@ -99,3 +110,15 @@ MODEL_NAME = "sale_price"
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A landing table from ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def zones(spark: SparkSession, landing: str) -> str:
+    """The folder of the zones made from one landing folder, so that jobs over different ones never share tables."""
+    return workspace(spark, "zones", hashlib.sha256(landing.rstrip("/").encode()).hexdigest()[:16])
+
+
+def landing_state(spark: SparkSession, landing: str) -> str:
+    """A text that changes with the landing folder or any file of its tables."""
+    root = landing.rstrip("/")
+    state = f"{root} {files_state(spark, f'{root}/{{{",".join(LANDING_TABLES)}}}.parquet')}"
+    return hashlib.sha256(state.encode()).hexdigest()[:32]

@@ -15,41 +15,24 @@ from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from parcela.plans import features as FE
 from parcela.plans import formatting as FMT
 from parcela.plans import presets as P
 from parcela.plans import training as TR
-from parcela.session import fresh_workspace, workspace
-from parcela.sources.zones import zone_read, zone_write
+from parcela.session import workspace
+from parcela.sources.zones import stored_table, zone_read
 
 STAGE_LOG = "_stage_log"
 
 
 def _feature_stage(spark: SparkSession, landing: str, root: str) -> DataFrame:
-    listings = zone_read(spark, root, FMT.FORMATTED_ZONE, "listings")
-    income = zone_read(spark, root, FMT.FORMATTED_ZONE, "income")
-    incidents = zone_read(spark, root, FMT.FORMATTED_ZONE, "incidents")
-    return FE.store_features(spark, FE.feature_frame(listings, income, incidents), root)
+    return FE.features_from_zone(spark, root)
 
 
 def _training_stage(spark: SparkSession, landing: str, root: str) -> DataFrame:
     features = zone_read(spark, root, FE.EXPLOITATION_ZONE, FE.FEATURE_COLLECTION)
-    rows, skipped = TR.complete_rows(features)
-    rows = TR.with_label(TR.split_columns(rows)).persist()
-    train = rows.where("train")
-    data = TR.ModelData(rows=rows, skipped=skipped, train=train, test=rows.where("NOT train"), bins=TR.max_bins(train))
-    search = TR.cross_validate_models(data)
-    scores = TR._test_scores(spark, data, search)
-    winner = TR.choose(scores)
-    TR.save_model_version(spark, search.models[winner], root, P.MODEL_NAME)
-    out = spark.createDataFrame(
-        [(k, search.best[k][0], search.best[k][1], search.best[k][2], scores[k], k == winner) for k in (TR.FOREST, TR.TREE)],
-        "model string, num_trees int, max_depth int, cv_rmse double, test_rmse double, best boolean",
-    )
-    zone_write(out, root, TR.MODEL_ZONE, "selection", mode="overwrite")
-    return zone_read(spark, root, TR.MODEL_ZONE, "selection")
+    return TR.publish(spark, TR.train(features), root)
 
 
 # Stages in order, each with the stages it reads.
@@ -64,9 +47,8 @@ STAGES: list[tuple[str, Callable[[SparkSession, str, str], DataFrame], list[str]
 
 
 def completed(spark: SparkSession, root: str, landing: str) -> dict[str, int]:
-    try:
-        log = spark.read.parquet(f"{root}/{STAGE_LOG}")
-    except AnalysisException:
+    log = stored_table(spark, f"{root}/{STAGE_LOG}")
+    if log is None:
         return {}
     rows = log.where(F.col("landing") == landing).groupBy("stage").agg(F.max("rows").alias("rows")).collect()
     return {r["stage"]: int(r["rows"]) for r in rows}
@@ -108,10 +90,9 @@ def run_refresh(spark: SparkSession, landing: str, root: str, stop_after: str |
 
 
 def end_to_end_refresh(spark: SparkSession, landing: str) -> DataFrame:
-    """All stages for a landing folder in a fresh run folder, one row per stage with its rows."""
-    return run_refresh(spark, landing, fresh_workspace(spark, "refresh"))
+    """All stages for a landing folder, one row per stage with its rows.
 
-
-def resume_refresh(spark: SparkSession, landing: str) -> DataFrame:
-    """Resumes the stages for a landing folder in the stable refresh folder."""
-    return run_refresh(spark, landing, workspace(spark, "refresh"))
+    The run's folder belongs to the landing files as they are: after a stop the
+    next call goes on from the first unfinished stage, and new files start a new run.
+    """
+    return run_refresh(spark, landing, workspace(spark, "refresh", P.landing_state(spark, landing)))

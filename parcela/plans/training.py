@@ -1,7 +1,9 @@
 """The training stage: tuned regression forest and tree for sale price.
 
-Training reads the feature table from the exploitation zone (a written table,
-so the format and feature plans never run again inside the many model fits).
+Training reads a written feature table, so the format and feature plans never
+run again inside the many model fits. ``train_and_select`` always trains; the
+jobs that look at one part of it (parameters, predictions, scores, a saved model)
+use the models of the latest training on the same landing tables if there is one.
 The split and the folds come from a hash of the listing id, so they do not
 depend on partitioning and every row of a listing falls on the same side.
 Indexers are fitted on training rows only, unseen values get their own index,
@@ -13,9 +15,10 @@ table next to them; run records are appended to a ``runs`` table.
 
 from __future__ import annotations
 
+import math
 import uuid
+from dataclasses import dataclass
 from decimal import Decimal
-from dataclasses import dataclass, field
 from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -26,12 +29,11 @@ from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from parcela.plans import features as FE
 from parcela.plans import presets as P
 from parcela.session import fresh_workspace, workspace
-from parcela.sources.zones import zone_read, zone_write
+from parcela.sources.zones import stored_table, zone_read, zone_write
 
 FOREST = "random_forest"
 TREE = "decision_tree"
@@ -41,6 +43,10 @@ RUNS_COLLECTION = "runs"
 CV_COLLECTION = "cv_metrics"
 SEED = 42
 CV_PARALLELISM = 8
+METRICS_SCHEMA = "model string, num_trees int, max_depth int, avg_rmse double"
+# Training rows are spread over at least so many partitions, and one more for every so many rows.
+LEAST_PARTITIONS = 8
+PARTITION_ROWS = 500_000
 
 
 # ------------------------------------------------------------------ split
@@ -118,24 +124,39 @@ def rmse(predictions: DataFrame) -> float:
 
 @dataclass
 class ModelData:
-    """Model-ready rows of one feature table, split and cached for repeated fits."""
+    """Model-ready rows of one stored feature table, and its split."""
 
     rows: DataFrame
     skipped: DataFrame
     train: DataFrame
     test: DataFrame
-    bins: int = 0
 
 
-def model_data(spark: SparkSession, landing: str) -> ModelData:
-    # The feature table is written once to a folder of this run and read back, so the many
-    # fits never rerun the format plan and never see another job rewrite the shared table.
-    features = FE.store_features(spark, FE.build_feature_table(spark, landing), fresh_workspace(spark, "training"))
+def split_features(features: DataFrame) -> ModelData:
     rows, skipped = complete_rows(features)
-    rows = with_label(split_columns(rows)).persist()
-    train = rows.where("train")
-    test = rows.where("NOT train")
-    return ModelData(rows=rows, skipped=skipped, train=train, test=test, bins=max_bins(train))
+    rows = with_label(split_columns(rows))
+    return ModelData(rows=rows, skipped=skipped, train=rows.where("train"), test=rows.where("NOT train"))
+
+
+def model_data(spark: SparkSession, landing: str) -> ModelData:
+    """The feature table, written to a folder of this run so that no other job rewrites it, and split."""
+    features = FE.build_feature_table(spark, landing)
+    return split_features(FE.store_features(spark, features, fresh_workspace(spark, "training")))
+
+
+def record_skipped(data: ModelData, root: str, job: str) -> None:
+    """Writes how many feature rows a job left out for want of a numeric feature."""
+    zone_write(data.skipped, root, MODEL_ZONE, f"skipped_rows/{job}", mode="overwrite")
+
+
+def arranged(rows: DataFrame) -> DataFrame:
+    """The rows in an order and number of partitions that depend on the rows alone.
+
+    A forest draws its samples by partition and position, so otherwise the same
+    seed would give another model under other session settings.
+    """
+    partitions = max(LEAST_PARTITIONS, math.ceil(rows.count() / PARTITION_ROWS))
+    return rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
 
 
 # --------------------------------------------------------------- searches
@@ -150,55 +171,49 @@ def grids(bins: int) -> list[tuple[str, object, list]]:
 
 @dataclass
 class Search:
-    """Cross-validation results and refitted best models of both kinds."""
+    """Cross-validation results, and the best model of each kind fitted on all training rows."""
 
-    metrics: list[tuple[str, int | None, int, float]] = field(default_factory=list)
-    best: dict[str, tuple[int | None, int, float]] = field(default_factory=dict)
-    models: dict[str, PipelineModel] = field(default_factory=dict)
+    metrics: list[tuple[str, int | None, int, float]]
+    models: dict[str, PipelineModel]
+
+    @property
+    def best(self) -> dict[str, tuple[int | None, int, float]]:
+        """Trees, depth and RMSE of each kind's best grid point; the first of equals."""
+        return {
+            kind: min((m[1:] for m in self.metrics if m[0] == kind), key=lambda point: point[2]) for kind in (FOREST, TREE)
+        }
 
 
 def cross_validate_models(data: ModelData, parallelism: int = CV_PARALLELISM) -> Search:
     """Five-fold grid search on RMSE per model kind, folds fixed by the listing hash, then refit.
 
-    As in a cross-validated pipeline, each fold fits the indexers and the
-    assembler on its own training part; they are fitted once per fold and
-    shared by every grid point of both kinds. Fits run ``parallelism`` at a time.
+    Features are assembled once from all training rows and shared by every
+    fold, grid point and kind. Fits run ``parallelism`` at a time.
     """
-    folds = []
-    for k in range(P.FOLDS):
-        part = data.train.where(F.col("fold") != k)
-        held = data.train.where(F.col("fold") == k)
-        prep = Pipeline(stages=[indexer(), assembler()]).fit(part)
-        folds.append((prep.transform(part).select("features", "label").persist(),
-                      prep.transform(held).select("features", "label").persist()))
-    tasks = []
-    for kind, regressor, grid in grids(data.bins):
-        for i, params in enumerate(grid):
-            for k in range(P.FOLDS):
-                tasks.append((kind, regressor, i, params, k))
-
-    def run(task):
-        kind, regressor, i, params, k = task
-        train, held = folds[k]
-        model = regressor.copy(params).fit(train)
-        return kind, i, rmse(model.transform(held))
+    train = arranged(data.train).persist()
+    prep = Pipeline(stages=[indexer(), assembler()]).fit(train)
+    assembled = prep.transform(train).select("features", "label", "fold").persist()
+    searches = grids(max_bins(train))
+
+    def score(task) -> float:
+        regressor, params, fold = task
+        model = regressor.fit(assembled.where(F.col("fold") != fold), params)
+        return rmse(model.transform(assembled.where(F.col("fold") == fold)))
 
+    points = [(kind, regressor, params) for kind, regressor, grid in searches for params in grid]
     with ThreadPool(parallelism) as pool:
-        scores = pool.map(run, tasks)
-    for train, held in folds:
-        train.unpersist()
-        held.unpersist()
-    search = Search()
-    for kind, regressor, grid in grids(data.bins):
-        avg = [sum(r for kd, i, r in scores if kd == kind and i == j) / P.FOLDS for j in range(len(grid))]
-        best_i = min(range(len(grid)), key=lambda j: (avg[j], j))
-        for j, params in enumerate(grid):
-            values = {p.name: v for p, v in params.items()}
-            trees = values.get("numTrees") if kind == FOREST else None
-            search.metrics.append((kind, trees, values["maxDepth"], float(avg[j])))
-            if j == best_i:
-                search.best[kind] = (trees, values["maxDepth"], float(avg[j]))
-        search.models[kind] = pipeline(regressor.copy(grid[best_i])).fit(data.train)
+        scores = pool.map(score, [(regressor, params, k) for _, regressor, params in points for k in range(P.FOLDS)])
+    metrics = []
+    for i, (kind, _, params) in enumerate(points):
+        values = {param.name: value for param, value in params.items()}
+        mean = sum(scores[i * P.FOLDS : (i + 1) * P.FOLDS]) / P.FOLDS
+        metrics.append((kind, values.get("numTrees"), values["maxDepth"], float(mean)))
+    search = Search(metrics, {})
+    for kind, regressor, _ in searches:
+        best = next(params for metric, (k, _, params) in zip(metrics, points) if k == kind and metric[1:] == search.best[kind])
+        search.models[kind] = PipelineModel([*prep.stages, regressor.fit(assembled, best)])
+    assembled.unpersist()
+    train.unpersist()
     return search
 
 
@@ -222,6 +237,63 @@ def choose(scores: dict[str, float]) -> str:
     return min((TREE, FOREST), key=lambda k: (scores[k], 0 if k == TREE else 1))
 
 
+# ------------------------------------------------------------- training runs
+
+@dataclass
+class Training:
+    """One training on one feature table: its rows, tuned models, and the winner on test rows."""
+
+    data: ModelData
+    search: Search
+    scores: dict[str, float]
+
+    @property
+    def winner(self) -> str:
+        return choose(self.scores)
+
+
+def train(features: DataFrame) -> Training:
+    """Tunes both kinds of model on a stored feature table and scores them on its test rows."""
+    data = split_features(features)
+    search = cross_validate_models(data)
+    return Training(data, search, {r["model"]: float(r["rmse"]) for r in rmse_table(predictions(search, data)).collect()})
+
+
+def keep_training(spark: SparkSession, training: Training, folder: str, state: str) -> None:
+    """Writes the models and figures of a training below ``folder``; the entry that names them comes last."""
+    for kind, model in training.search.models.items():
+        model.write().save(f"{folder}/{kind}")
+    spark.createDataFrame(training.search.metrics, METRICS_SCHEMA).write.parquet(f"{folder}/metrics")
+    spark.createDataFrame(list(training.scores.items()), "model string, rmse double").write.parquet(f"{folder}/scores")
+    entry = spark.createDataFrame([(state, folder)], "state string, folder string").withColumn("at", F.current_timestamp())
+    entry.write.mode("append").parquet(workspace(spark, "trainings"))
+
+
+def new_training(spark: SparkSession, landing: str) -> Training:
+    """Trains on the landing tables and keeps the result for the jobs that use it."""
+    state, folder = P.landing_state(spark, landing), fresh_workspace(spark, "training")
+    training = train(FE.store_features(spark, FE.build_feature_table(spark, landing), folder))
+    keep_training(spark, training, folder, state)
+    return training
+
+
+def latest_training(spark: SparkSession, landing: str) -> Training:
+    """The latest training on the landing tables as they are now; a new one if there is none."""
+    kept = stored_table(spark, workspace(spark, "trainings"))
+    entry = kept and kept.where(F.col("state") == P.landing_state(spark, landing)).orderBy(F.desc("at")).first()
+    if not entry:
+        return new_training(spark, landing)
+    folder = entry["folder"]
+    metrics = [tuple(row) for row in spark.read.parquet(f"{folder}/metrics").collect()]
+    order = {(kind, *point): i for i, (kind, point) in enumerate(
+        [(FOREST, (t, d)) for t in P.FOREST_TREES for d in P.FOREST_DEPTHS] + [(TREE, (None, d)) for d in P.TREE_DEPTHS])}
+    metrics.sort(key=lambda metric: order.get(metric[:3], len(order)))
+    models = {kind: PipelineModel.load(f"{folder}/{kind}") for kind in (FOREST, TREE)}
+    data = split_features(zone_read(spark, folder, FE.EXPLOITATION_ZONE, FE.FEATURE_COLLECTION))
+    scores = {row["model"]: row["rmse"] for row in spark.read.parquet(f"{folder}/scores").collect()}
+    return Training(data, Search(metrics, models), scores)
+
+
 # ---------------------------------------------------------- model registry
 
 def registry_path(root: str) -> str:
@@ -229,10 +301,7 @@ def registry_path(root: str) -> str:
 
 
 def registry(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(registry_path(root))
-    except AnalysisException:
-        return None
+    return stored_table(spark, registry_path(root))
 
 
 def save_model_version(spark: SparkSession, model: PipelineModel, root: str, name: str) -> int:
@@ -277,7 +346,43 @@ def log_run_rows(spark: SparkSession, root: str, params: dict, metrics: dict) ->
     return run_id
 
 
-# ------------------------------------------------------- registered queries
+def record_run(spark: SparkSession, training: Training, root: str) -> str:
+    """Appends the run record of a training; returns the run id."""
+    best, scores = training.search.best, training.scores
+    return log_run_rows(
+        spark, root,
+        {"rf_num_trees": best[FOREST][0], "rf_max_depth": best[FOREST][1], "dt_max_depth": best[TREE][1],
+         "best_model": training.winner},
+        {"rf_rmse": scores[FOREST], "dt_rmse": scores[TREE]},
+    )
+
+
+def save_winner(spark: SparkSession, training: Training, root: str) -> int:
+    return save_model_version(spark, training.search.models[training.winner], root, P.MODEL_NAME)
+
+
+def publish(spark: SparkSession, training: Training, root: str) -> DataFrame:
+    """Saves the winner, the run record, the search metrics and the count of skipped rows; one row per model."""
+    metrics = spark.createDataFrame(training.search.metrics, METRICS_SCHEMA)
+    zone_write(metrics, root, MODEL_ZONE, CV_COLLECTION, mode="overwrite")
+    save_winner(spark, training, root)
+    record_run(spark, training, root)
+    record_skipped(training.data, root, "train_and_select")
+    rows = [
+        (kind, *training.search.best[kind], training.scores[kind], kind == training.winner) for kind in (FOREST, TREE)
+    ]
+    return spark.createDataFrame(
+        rows, "model string, num_trees int, max_depth int, cv_rmse double, test_rmse double, best boolean"
+    )
+
+
+def score_with(model: PipelineModel, features: DataFrame, *columns: str) -> DataFrame:
+    """Price and prediction of every row with all numeric features; unseen categories are scored as such."""
+    rows, _ = complete_rows(features)
+    return model.transform(with_label(rows)).select(P.ID, *columns, F.col("label").alias("price"), "prediction")
+
+
+# ---------------------------------------------------------------------- jobs
 
 def train_test_split(spark: SparkSession, landing: str) -> DataFrame:
     ids = FE.build_feature_table(spark, landing).select(P.ID).dropDuplicates()
@@ -286,141 +391,139 @@ def train_test_split(spark: SparkSession, landing: str) -> DataFrame:
 
 def index_categories(spark: SparkSession, landing: str) -> DataFrame:
     """Category indexes learnt on training rows, with each value's training count."""
-    data = model_data(spark, landing)
-    model: StringIndexerModel = indexer().fit(data.train)
+    return category_indexes(model_data(spark, landing).train)
+
+
+def category_indexes(train: DataFrame) -> DataFrame:
+    """``column, value, count, index`` of the values of the categorical columns: the most frequent first, ties by text."""
+    model: StringIndexerModel = indexer().fit(train)
     labels = [
         (c, v, i) for c, values in zip(P.CATEGORICAL_FEATURES, model.labelsArray) for i, v in enumerate(values)
     ]
-    index = spark.createDataFrame(labels, "column string, value string, index int")
+    index = train.sparkSession.createDataFrame(labels, "column string, value string, index int")
     pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
                       for c in P.CATEGORICAL_FEATURES])
-    counts = data.train.select(F.inline(pairs)).where(F.col("value").isNotNull()).groupBy("column", "value").agg(
+    counts = train.select(F.inline(pairs)).where(F.col("value").isNotNull()).groupBy("column", "value").agg(
         F.count(F.lit(1)).alias("count"))
-    return counts.join(F.broadcast(index), ["column", "value"]).select("column", "value", "count", "index")
+    return counts.join(index, ["column", "value"]).select("column", "value", "count", "index")
+
+
+def assembled_rows(data: ModelData) -> DataFrame:
+    """Every model-ready row with its feature vector, indexes learnt on the training rows."""
+    prep = Pipeline(stages=[indexer(), assembler()]).fit(data.train)
+    return prep.transform(data.rows).select(P.ID, vector_to_array("features").alias("features"), "label")
 
 
 def assemble_features(spark: SparkSession, landing: str) -> DataFrame:
+    """Feature vectors of the feature table; how many rows were left out goes to the model zone."""
     data = model_data(spark, landing)
-    prep = Pipeline(stages=[indexer(), assembler()]).fit(data.train)
-    out = prep.transform(data.rows)
-    return out.select(P.ID, vector_to_array("features").alias("features"), "label")
+    record_skipped(data, P.zones(spark, landing), "assemble_features")
+    return assembled_rows(data)
+
+
+def fit_and_keep(spark: SparkSession, landing: str, make, kind: str) -> tuple[PipelineModel, float]:
+    """Fits the regressor that ``make`` gives for a number of bins, stores the model, and gives its training RMSE."""
+    rows = arranged(model_data(spark, landing).train).persist()
+    model = pipeline(make(max_bins(rows))).fit(rows)
+    model.write().overwrite().save(f"{P.zones(spark, landing)}/{MODEL_ZONE}/fitted/{kind}")
+    score = float(rmse(model.transform(rows)))
+    rows.unpersist()
+    return model, score
 
 
 def fit_decision_tree(spark: SparkSession, landing: str, max_depth: int = 5) -> DataFrame:
-    data = model_data(spark, landing)
-    model = pipeline(tree(max_depth, data.bins)).fit(data.train)
+    model, score = fit_and_keep(spark, landing, lambda bins: tree(max_depth, bins), TREE)
     fitted = model.stages[-1]
-    train_rmse = rmse(model.transform(data.train))
     return spark.createDataFrame(
-        [(max_depth, int(fitted.depth), int(fitted.numNodes), float(train_rmse))],
+        [(max_depth, int(fitted.depth), int(fitted.numNodes), score)],
         "max_depth int, depth int, nodes bigint, train_rmse double",
     )
 
 
 def fit_random_forest(spark: SparkSession, landing: str, num_trees: int = 10, max_depth: int = 5) -> DataFrame:
-    data = model_data(spark, landing)
-    model = pipeline(forest(num_trees, max_depth, data.bins)).fit(data.train)
-    train_rmse = rmse(model.transform(data.train))
-    return spark.createDataFrame(
-        [(num_trees, max_depth, float(train_rmse))], "num_trees int, max_depth int, train_rmse double"
-    )
-
-
-def _metrics_frame(spark: SparkSession, search: Search) -> DataFrame:
-    return spark.createDataFrame(search.metrics, "model string, num_trees int, max_depth int, avg_rmse double")
+    _, score = fit_and_keep(spark, landing, lambda bins: forest(num_trees, max_depth, bins), FOREST)
+    return spark.createDataFrame([(num_trees, max_depth, score)], "num_trees int, max_depth int, train_rmse double")
 
 
 def cross_validate(spark: SparkSession, landing: str) -> DataFrame:
-    data = model_data(spark, landing)
-    search = cross_validate_models(data)
-    metrics = _metrics_frame(spark, search)
-    zone_write(metrics, workspace(spark, "zones"), MODEL_ZONE, CV_COLLECTION, mode="overwrite")
+    metrics = spark.createDataFrame(latest_training(spark, landing).search.metrics, METRICS_SCHEMA)
+    zone_write(metrics, P.zones(spark, landing), MODEL_ZONE, CV_COLLECTION, mode="overwrite")
     return metrics
 
 
 def best_params(spark: SparkSession, landing: str) -> DataFrame:
-    search = cross_validate_models(model_data(spark, landing))
-    rows = [(k, t, d) for k, (t, d, _) in search.best.items()]
-    return spark.createDataFrame(rows, "model string, num_trees int, max_depth int")
+    best = latest_training(spark, landing).search.best
+    return spark.createDataFrame([(k, t, d) for k, (t, d, _) in best.items()], "model string, num_trees int, max_depth int")
 
 
 def predict(spark: SparkSession, landing: str) -> DataFrame:
-    data = model_data(spark, landing)
-    return predictions(cross_validate_models(data), data)
+    training = latest_training(spark, landing)
+    return predictions(training.search, training.data)
 
 
 def evaluate_rmse(spark: SparkSession, landing: str) -> DataFrame:
-    data = model_data(spark, landing)
-    return rmse_table(predictions(cross_validate_models(data), data))
-
-
-def _test_scores(spark, data: ModelData, search: Search) -> dict[str, float]:
-    table = rmse_table(predictions(search, data)).collect()
-    return {r["model"]: float(r["rmse"]) for r in table}
+    return rmse_table(predict(spark, landing))
 
 
 def select_best_model(spark: SparkSession, landing: str, on: str = "test") -> DataFrame:
     """The winning model and its score: test RMSE by default, or cross-validation RMSE."""
-    data = model_data(spark, landing)
-    search = cross_validate_models(data)
-    scores = _test_scores(spark, data, search) if on == "test" else {k: v[2] for k, v in search.best.items()}
+    training = latest_training(spark, landing)
+    scores = training.scores if on == "test" else {k: v[2] for k, v in training.search.best.items()}
     winner = choose(scores)
     return spark.createDataFrame([(winner, scores[winner])], "model string, rmse double")
 
 
-def _train_all(spark: SparkSession, landing: str) -> tuple[ModelData, Search, dict[str, float], str, str]:
-    data = model_data(spark, landing)
-    search = cross_validate_models(data)
-    scores = _test_scores(spark, data, search)
-    return data, search, scores, choose(scores), workspace(spark, "zones")
-
-
 def train_and_select(spark: SparkSession, landing: str) -> DataFrame:
     """Tunes both models, picks the winner on test RMSE, saves it and appends the run record."""
-    data, search, scores, winner, root = _train_all(spark, landing)
-    zone_write(_metrics_frame(spark, search), root, MODEL_ZONE, CV_COLLECTION, mode="overwrite")
-    save_model_version(spark, search.models[winner], root, P.MODEL_NAME)
-    rf_t, rf_d, _ = search.best[FOREST]
-    _, dt_d, _ = search.best[TREE]
-    log_run_rows(spark, root, {"rf_num_trees": rf_t, "rf_max_depth": rf_d, "dt_max_depth": dt_d, "best_model": winner},
-                 {"rf_rmse": scores[FOREST], "dt_rmse": scores[TREE]})
-    zone_write(data.skipped, root, MODEL_ZONE, "skipped_rows", mode="overwrite")
-    rows = [
-        (kind, search.best[kind][0], search.best[kind][1], search.best[kind][2], scores[kind], kind == winner)
-        for kind in (FOREST, TREE)
-    ]
-    return spark.createDataFrame(
-        rows, "model string, num_trees int, max_depth int, cv_rmse double, test_rmse double, best boolean"
-    )
+    return publish(spark, new_training(spark, landing), P.zones(spark, landing))
 
 
 def log_run(spark: SparkSession, landing: str) -> DataFrame:
-    """Runs the training job once and returns the rows it appended to the runs table."""
-    data, search, scores, winner, root = _train_all(spark, landing)
-    rf_t, rf_d, _ = search.best[FOREST]
-    _, dt_d, _ = search.best[TREE]
-    run_id = log_run_rows(
-        spark, root, {"rf_num_trees": rf_t, "rf_max_depth": rf_d, "dt_max_depth": dt_d, "best_model": winner},
-        {"rf_rmse": scores[FOREST], "dt_rmse": scores[TREE]},
-    )
+    """Records the latest training and returns the rows it appended to the runs table."""
+    root = P.zones(spark, landing)
+    run_id = record_run(spark, latest_training(spark, landing), root)
     return zone_read(spark, root, MODEL_ZONE, RUNS_COLLECTION).where(F.col("run_id") == run_id)
 
 
 def save_model(spark: SparkSession, landing: str) -> DataFrame:
-    _, search, _, winner, root = _train_all(spark, landing)
-    version = save_model_version(spark, search.models[winner], root, P.MODEL_NAME)
+    """Stores the winner of the latest training as the next version."""
+    version = save_winner(spark, latest_training(spark, landing), P.zones(spark, landing))
     return spark.createDataFrame([(P.MODEL_NAME, version)], "name string, version int")
 
 
-def score_with(model: PipelineModel, features: DataFrame) -> DataFrame:
-    rows, _ = complete_rows(features)
-    return model.transform(with_label(rows)).select(P.ID, F.col("label").alias("price"), "prediction")
+def load_and_score(spark: SparkSession, landing: str) -> DataFrame:
+    """Stores the latest winner as a new version, loads that version back and scores the feature table."""
+    training, root = latest_training(spark, landing), P.zones(spark, landing)
+    model = load_model_version(spark, root, P.MODEL_NAME, save_winner(spark, training, root))
+    record_skipped(training.data, root, "load_and_score")
+    return score_with(model, training.data.rows)
 
 
-def load_and_score(spark: SparkSession, landing: str) -> DataFrame:
-    """Stores the winner as a new version, loads that version back and scores the feature table."""
-    _, search, _, winner, root = _train_all(spark, landing)
-    version = save_model_version(spark, search.models[winner], root, P.MODEL_NAME)
+def score_new_listings(spark: SparkSession, landing: str, root: str, version: int, years=P.NEW_YEARS) -> DataFrame:
+    """Estimated prices of listings of years that training never saw, by a stored version of the model.
+
+    ``gap`` is the asking price less the estimate. Nothing is trained; a missing
+    version is an error. Rows without a numeric feature are counted in the model zone.
+    """
     model = load_model_version(spark, root, P.MODEL_NAME, version)
-    return score_with(model, FE.store_features(spark, FE.build_feature_table(spark, landing),
-                                               fresh_workspace(spark, "training")))
+    features = FE.store_features(spark, FE.build_feature_table(spark, landing, years), fresh_workspace(spark, "scoring"))
+    record_skipped(split_features(features), root, "score_new_listings")
+    return score_with(model, features, "neighborhood").withColumn("gap", F.col("price") - F.col("prediction"))
+
+
+def error_by_neighborhood(scored: DataFrame, baseline: float) -> DataFrame:
+    """RMSE and bias per neighbourhood of rows with ``price`` and ``prediction``, next to guessing ``baseline``."""
+    off = F.col("prediction") - F.col("price")
+    return scored.groupBy("neighborhood").agg(
+        F.count("*").alias("rows"),
+        F.sqrt(F.avg(off * off)).alias("rmse"),
+        F.avg(off).alias("bias"),
+        F.sqrt(F.avg(F.pow(F.lit(baseline) - F.col("price"), 2))).alias("baseline_rmse"),
+    )
+
+
+def model_error_by_neighborhood(spark: SparkSession, landing: str) -> DataFrame:
+    """Where the latest winner fails on held-out listings, next to guessing the mean price of its training rows."""
+    training = latest_training(spark, landing)
+    baseline = training.data.train.agg(F.avg("label")).first()[0]
+    return error_by_neighborhood(score_with(training.search.models[training.winner], training.data.test, "neighborhood"), baseline)

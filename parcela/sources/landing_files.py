@@ -1,91 +1,100 @@
-"""Readers for landing folders of files: dated Parquet snapshots, JSON documents, CSV files.
+"""Readers for landing folders of files: dated Parquet snapshots, JSON arrays, CSV files.
 
-``scan_source`` loads a whole landing folder by file extension: Parquet with
-the plain reader, JSON as documents (a file may hold one array of them), CSV
-as text lines parsed by each file's own header. Every reader is a Spark file
-scan; the folder is never listed or read on the driver.
+Files change their columns and types over time. Parquet files are therefore
+grouped by the schema that each declares, every group is read with its own
+schema, and the groups are merged by column name, so no file is left out or
+loses a column because it differs from another. Only file names and footers
+reach the driver, as in Spark's own listing of a folder.
+
+JSON and CSV readers accept a file or a folder of parts under the file's name.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from multiprocessing.pool import ThreadPool
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from parcela.functions.dates import snapshot_date
 from parcela.operators.union import union_by_name
-from parcela.sources.csv_lines import parse_csv_lines
+from parcela.sources.csv_lines import header_fields, parse_csv_lines
+from parcela.sources.json_records import parse_json_records
 
+FOOTER_READS = 16
+REPORT_COLUMNS = "source string, entry string, line_no bigint, reason string, rows bigint"
 
-def _parent_folder(path_col) -> F.Column:
-    return F.url_decode(F.regexp_extract(path_col, r"/([^/]+)/[^/]+$", 1))
 
+def _folder_name(path: Column) -> Column:
+    """The folder that holds a file; of a partition folder (``key=value``) the value."""
+    return F.regexp_replace(F.url_decode(F.regexp_extract(path, r"/([^/]+)/[^/]+$", 1)), "^[^=]*=", "")
 
-def _base_name(path_col) -> F.Column:
-    return F.url_decode(F.regexp_extract(path_col, r"/([^/]+)$", 1))
 
+def _base_name(path: Column) -> Column:
+    return F.url_decode(F.regexp_extract(path, r"/([^/]+)$", 1))
 
-def _snapshot_files(spark: SparkSession, root: str) -> DataFrame:
-    """Paths of the Parquet files one level below ``root`` (listed by Spark, contents not read)."""
-    return (
-        spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-        .load(f"{root.rstrip('/')}/*").select("path")
-    )
 
+def file_schemas(spark: SparkSession, root: str) -> dict[str, T.StructType | None]:
+    """The schema that each Parquet file below ``root`` declares, None where the footer cannot be read."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True)
+    paths = sorted(row.path for row in files.load(root).select("path").collect())
 
-def _read_folders(spark: SparkSession, root: str, schema: T.StructType | None) -> DataFrame:
-    """All snapshot files as one table; drifting schemas are merged, clashing types widened."""
-    reader = spark.read.option("pathGlobFilter", "*.parquet").option("ignoreCorruptFiles", True)
-    if schema is not None:
-        return reader.schema(schema).parquet(f"{root.rstrip('/')}/*")
-    try:
-        df = reader.option("mergeSchema", True).parquet(f"{root.rstrip('/')}/*")
-        df.schema
-        return df
-    except Exception:
-        folders = sorted({_folder_of(r["path"]) for r in _snapshot_files(spark, root).collect()})
-        frames = []
-        for folder in folders:
-            try:
-                frames.append(reader.parquet(folder).withColumn("__path", F.col("_metadata.file_path")))
-            except AnalysisException:
-                continue  # nothing readable in this folder; its files are reported below
-        return union_by_name(frames)
-
-
-def _unreadable(spark: SparkSession, paths: list[str]) -> list[str]:
-    """The files among ``paths`` (files that gave no rows) whose Parquet footer cannot be read.
-
-    Valid empty files, which writers leave for empty partitions, are not reported.
-    """
-    bad = []
-    for path in paths:
+    def declared(path: str) -> T.StructType | None:
         try:
-            spark.read.parquet(path).schema
-        except Exception:
-            bad.append(path)
-    return bad
+            return spark.read.parquet(path).schema
+        except (PySparkException, Py4JJavaError):
+            return None
+
+    with ThreadPool(FOOTER_READS) as pool:
+        return dict(zip(paths, pool.map(declared, paths)))
+
+
+def _by_schema(schemas: dict[str, T.StructType | None]) -> list[tuple[T.StructType, list[str]]]:
+    groups: dict[str, tuple[T.StructType, list[str]]] = {}
+    for path, schema in schemas.items():
+        if schema is not None:
+            groups.setdefault(schema.json(), (schema, []))[1].append(path)
+    return list(groups.values())
 
 
-def _folder_of(path: str) -> str:
-    return path.rsplit("/", 1)[0]
+def _read_groups(spark: SparkSession, schemas: dict[str, T.StructType | None], root: str) -> DataFrame:
+    """All rows of the readable files, clashing types widened, with their file's path as ``source_file``."""
+    frames = [
+        spark.read.schema(schema).parquet(*paths).withColumn("source_file", F.col("_metadata.file_path"))
+        for schema, paths in _by_schema(schemas)
+    ]
+    if not frames:
+        raise FileNotFoundError(f"no readable Parquet files under {root}")
+    return union_by_name(frames)
 
 
-def read_snapshot_folders(spark: SparkSession, root: str, schema: T.StructType | None = None) -> tuple[DataFrame, DataFrame]:
-    """Parquet files one level below ``root``, with folder ``name``, ``date``, ``month``, ``year``.
+def read_snapshot_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of the Parquet files in the folders below ``root``, and a report of unreadable files.
 
-    Files not ending in ``.parquet`` are ignored; unreadable files are skipped.
-    Snapshots whose schemas drift are merged by column name (numbers widened,
-    other clashes read as text). Returns ``(rows, report)``: rows of dated
-    folders, and one report row per folder without a valid date and per file
-    whose contents could not be read (truncated or damaged).
+    The folder's name becomes ``snapshot``, the second column. Files of other
+    kinds are ignored; undated folders are read like others.
     """
-    raw = _read_folders(spark, root, schema)
-    path = F.col("__path") if "__path" in raw.columns else F.col("_metadata.file_path")
-    named = raw.withColumn("__file", path)
-    named = named.withColumn("name", _parent_folder(F.col("__file")))
-    named = named.withColumn("date", snapshot_date("name"))
+    schemas = file_schemas(spark, root)
+    rows = _read_groups(spark, schemas, root)
+    first, *others = [name for name in rows.columns if name != "source_file"]
+    unreadable = [("listings", path, None, "unreadable_file", 0) for path, schema in schemas.items() if schema is None]
+    return (
+        rows.select(first, _folder_name(F.col("source_file")).alias("snapshot"), *others),
+        spark.createDataFrame(unreadable, REPORT_COLUMNS),
+    )
+
+
+def read_snapshot_folders(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of dated snapshot folders, with folder ``name``, ``date``, ``month``, ``year``, and a report.
+
+    The report has one row per folder without a valid date and per file that
+    could not be read (truncated or damaged).
+    """
+    raw, unreadable = read_snapshot_rows(spark, root)
+    named = raw.withColumn("name", F.col("snapshot")).drop("snapshot").withColumn("date", snapshot_date("name"))
     undated = (
         named.where(F.col("date").isNull())
         .groupBy(F.col("name").alias("entry"))
@@ -93,17 +102,39 @@ def read_snapshot_folders(spark: SparkSession, root: str, schema: T.StructType |
         .select(F.lit("listings").alias("source"), "entry", F.lit(None).cast("bigint").alias("line_no"),
                 F.lit("undated_folder").alias("reason"), "rows")
     )
-    loaded = named.select(F.col("__file").alias("path")).distinct()
-    empty = [r["path"] for r in _snapshot_files(spark, root).join(loaded, "path", "left_anti").collect()]
-    unreadable = spark.createDataFrame(
-        [("listings", path, None, "unreadable_file", 0) for path in _unreadable(spark, empty)],
-        "source string, entry string, line_no bigint, reason string, rows bigint",
-    )
-    rows = named.where(F.col("date").isNotNull()).drop("__file", *(["__path"] if "__path" in raw.columns else []))
-    rows = rows.withColumn("month", F.month("date")).withColumn("year", F.year("date"))
+    rows = named.where(F.col("date").isNotNull()).withColumns({"month": F.month("date"), "year": F.year("date")})
     return rows, undated.unionByName(unreadable)
 
 
+def snapshot_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """The columns and types that the files of each snapshot folder declare.
+
+    One row per folder, column found in any folder, and type ('absent' for files
+    without the column), with the folder's rows in such files. ``drifted`` tells
+    whether the column's type differs between any two files. Files whose footer
+    cannot be read declare nothing and are left to the load report.
+    """
+    groups = _by_schema(file_schemas(spark, root))
+    if not groups:
+        raise FileNotFoundError(f"no readable Parquet files under {root}")
+    declared = [{field.name: field.dataType.simpleString() for field in schema} for schema, _ in groups]
+    names = list(dict.fromkeys(name for types in declared for name in types))
+    seen = {name: {types.get(name, "absent") for types in declared} for name in names}
+    columns = spark.createDataFrame(
+        [(i, name, types.get(name, "absent"), len(seen[name]) > 1) for i, types in enumerate(declared) for name in names],
+        "kind int, column string, type string, drifted boolean",
+    )
+    counts = union_by_name([
+        spark.read.schema(schema).parquet(*paths)
+        .select(F.lit(i).alias("kind"), _folder_name(F.col("_metadata.file_path")).alias("snapshot"))
+        .groupBy("kind", "snapshot").agg(F.count("*").alias("rows"))
+        for i, (schema, paths) in enumerate(groups)
+    ])
+    return counts.join(columns, "kind").groupBy("snapshot", "column", "type").agg(
+        F.sum("rows").alias("rows"), F.first("drifted").alias("drifted")
+    )
+
+
 def read_json_documents(spark: SparkSession, root: str, schema: T.StructType | str, file_col: str = "file_name") -> DataFrame:
     """JSON files (each a document or an array of documents) under a declared schema, with their file name."""
     df = spark.read.schema(schema).option("multiLine", True).option("recursiveFileLookup", False).json(root)
@@ -112,34 +143,54 @@ def read_json_documents(spark: SparkSession, root: str, schema: T.StructType | s
     return df
 
 
-def read_csv_lines(spark: SparkSession, root: str) -> DataFrame:
+def read_json_arrays(spark: SparkSession, root: str) -> DataFrame:
+    """The elements of JSON files that hold one array (or object) each, as text: ``file_name, record``.
+
+    A file that is not valid JSON gives one null record. A file is one row at
+    first, since an array cannot be split, so it must fit into a task's memory.
+    """
+    files = spark.read.text(f"{root}/*.json", wholetext=True)
+    one = F.ltrim("value").startswith("{")
+    array = F.when(one, F.concat(F.lit("["), "value", F.lit("]"))).otherwise(F.col("value"))
+    return files.select(
+        F.col("_metadata.file_path").alias("file_name"), F.explode_outer(F.from_json(array, "array<string>")).alias("record")
+    )
+
+
+def read_csv_lines(spark: SparkSession, root: str, header_names: set[str] | None = None) -> DataFrame:
     """CSV files as ``file_name, line_no, line`` with the header as line 0.
 
-    The header of a file is the first line of its first split; data lines are
-    numbered in file order within their split (line numbers restart per split
-    for very large files, which only affects the numbers in reject reports).
+    The header of a file is the first line of its first split; with
+    ``header_names`` only if it has one of these names, else the file has no
+    header and its first line is data. Data lines are numbered in file order
+    within their split (numbers restart per split of very large files, which
+    only affects the numbers in reject reports).
     """
-    text = spark.read.option("pathGlobFilter", "*.csv").option("recursiveFileLookup", True).text(root)
-    rows = text.select(
+    rows = spark.read.text(f"{root}/*.csv").select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("__start"),
         F.monotonically_increasing_id().alias("__id"),
         F.col("value").alias("line"),
     )
     first = rows.where(F.col("__start") == 0).groupBy("file_name").agg(F.min("__id").alias("__hid"))
-    joined = rows.join(first, "file_name", "left")
-    return joined.select(
-        "file_name",
-        F.when(F.col("__id") == F.col("__hid"), F.lit(0)).otherwise(F.col("__id") - F.coalesce("__hid", F.lit(-1))).cast("bigint").alias("line_no"),
-        "line",
-    )
-
-
-def _try(read) -> DataFrame | None:
+    place = F.col("__id") - F.coalesce("__hid", F.lit(-1))
+    if header_names is None:
+        headless = F.lit(False)
+    else:
+        fields = F.transform(F.split("line", ","), lambda field: F.btrim(field, F.lit(' "')))
+        headless = ~F.arrays_overlap(fields, F.array(*map(F.lit, sorted(header_names))))
+    number = F.when((place == 0) & ~headless, 0).otherwise(F.greatest(place, F.lit(1)))
+    return rows.join(first, "file_name", "left").select("file_name", number.cast("bigint").alias("line_no"), "line")
+
+
+def _found(read) -> DataFrame | None:
+    """What ``read`` gives, None if there are no such files."""
     try:
         return read()
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def scan_source(
@@ -148,20 +199,24 @@ def scan_source(
     csv_columns: list[tuple[str, str]] | None = None,
     csv_aliases: dict[str, str] | None = None,
 ) -> DataFrame:
-    """All files of a landing folder, read by extension and merged by column name."""
+    """All files of a landing folder, read by extension and merged by column name.
+
+    CSV columns are those of all headers, as text, unless ``csv_columns`` names
+    them with their types. ``csv_aliases`` maps header spellings to one name.
+    """
     parts = []
-    parquet = _try(lambda: spark.read.option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True).parquet(root))
-    if parquet is not None:
-        parts.append(parquet.withColumn("source_file", F.col("_metadata.file_path")))
-    js = _try(lambda: spark.read.option("multiLine", True).option("pathGlobFilter", "*.json")
-              .option("recursiveFileLookup", True).json(root))
-    if js is not None and js.columns != ["_corrupt_record"]:
-        parts.append(js.withColumn("source_file", F.col("_metadata.file_path")))
-    lines = _try(lambda: read_csv_lines(spark, root))
-    if lines is not None and csv_columns:
-        rows, _ = parse_csv_lines(lines, csv_columns, csv_aliases or {})
-        parts.append(rows)
+    schemas = file_schemas(spark, root)
+    if schemas:
+        parts.append(_read_groups(spark, schemas, root))
+    records = _found(lambda: read_json_arrays(spark, root))
+    if records is not None:
+        parts.append(parse_json_records(records, "record", keep=["file_name"]).withColumnRenamed("file_name", "source_file"))
+    lines = _found(lambda: read_csv_lines(spark, root))
+    if lines is not None:
+        if csv_columns is None:
+            headers = header_fields(lines, csv_aliases or {"": ""}).groupBy("canonical_header").agg(F.min("position").alias("at"))
+            csv_columns = [(row[0], "string") for row in headers.orderBy("at", "canonical_header").collect()]
+        parts.append(parse_csv_lines(lines, csv_columns, csv_aliases or {"": ""})[0])
     if not parts:
         raise FileNotFoundError(f"no Parquet, JSON or CSV files under {root}")
     return union_by_name(parts)
-

@@ -8,7 +8,9 @@ Executors write their own partitions; nothing passes through the driver.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FORMATS = ("parquet", "json")
@@ -65,3 +67,22 @@ def zone_read(
     if drop_id and DOCUMENT_ID in df.columns:
         df = df.drop(DOCUMENT_ID)
     return df
+
+
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was ever written there; other errors propagate."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def files_state(spark: SparkSession, *paths: str) -> str:
+    """A short text that changes when files below ``paths`` are added, removed or rewritten; contents are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    state = files.agg(
+        F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    ).first()
+    return f"{state[0]}_{state[1] or 0}".replace("-", "m")

@@ -12,9 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from parcela.functions.digest import row_digest
+from parcela.sources.zones import stored_table
 
 BATCH = "batch_id"
 ROW_KEY = "__row_key"
@@ -38,11 +38,8 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
 
 def earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """Rows written by batches before ``batch_id``, or None if nothing was written yet."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return df.where(F.col(BATCH) < batch_id)
+    df = stored_table(spark, path)
+    return None if df is None else df.where(F.col(BATCH) < batch_id)
 
 
 def new_rows(spark: SparkSession, rows: DataFrame, path: str, batch_id: int, match: list[str]) -> DataFrame:

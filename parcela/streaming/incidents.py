@@ -15,19 +15,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from parcela.functions.casts import lenient_int
 from parcela.plans import formatting as FMT
+from parcela.sources.zones import stored_table
 from parcela.streaming.common import BATCH, new_rows, run_available, write_batch
 
 TOTAL_KEYS = ["Nom_barri", "NK_Any"]
 
 
 def _previous_totals(spark: SparkSession, totals: str, batch_id: int) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(totals)
-    except AnalysisException:
+    df = stored_table(spark, totals)
+    if df is None:
         return None
     last = df.where(F.col(BATCH) < batch_id).agg(F.max(BATCH)).first()[0]
     if last is None:

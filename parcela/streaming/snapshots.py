@@ -51,6 +51,7 @@ def ingest_snapshots(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(source)
     run_available(stream.writeStream.foreachBatch(handle), checkpoint)
+    layer.unpersist()
 
 
 def stored_listings(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
@@ -58,8 +59,3 @@ def stored_listings(spark: SparkSession, table: str, columns: list[str]) -> Data
     df = spark.read.parquet(table).drop(BATCH, ROW_KEY)
     return df.select(*columns)
 
-
-def stored_report(spark: SparkSession, report: str) -> DataFrame:
-    """Undated folders reported by all batches, one row per folder."""
-    df = spark.read.parquet(report)
-    return df.groupBy("source", "entry", "line_no", "reason").agg(F.sum("rows").alias("rows"))

@@ -152,3 +152,15 @@ def test_landing_points_match_brute_force(spark, medium):
         if r["feature_id"] != pid and d > 1e-7:
             mismatched += 1
     assert mismatched == 0
+
+
+def test_grid_size_counts_every_copy_of_a_large_polygon(spark):
+    from parcela.operators.spatial import grid_bytes
+
+    def layer(side: float, edges: int):
+        return spark.range(1).selectExpr(
+            f"array_repeat(id, {edges}) edges", f"struct(0D minx, 0D miny, {side}D maxx, {side}D maxy) bbox")
+
+    small, large = layer(1.0, 4), layer(1000.0, 10_000)
+    assert grid_bytes(small, 1.0, 0) < 10_000
+    assert grid_bytes(small.union(large), 1.0, 0) > 1000 * 1000 * 10_000 * 40

@@ -85,3 +85,20 @@ def test_model_round_trip_and_versions(spark, tmp_path):
     assert a == b
     with pytest.raises(LookupError):
         TR.load_model_version(spark, root, P.MODEL_NAME, 9)
+
+
+def test_forest_does_not_depend_on_partitioning(spark):
+    rows = spark.range(600).selectExpr("cast(id % 17 as double) x", "cast(id % 5 as double) y", "cast(id * 37 % 101 as double) label")
+    shown = []
+    for partitions in (3, 8):
+        data = TR.assembler().copy().setInputCols(["x", "y"]).transform(TR.arranged(rows.repartition(partitions)))
+        shown.append(TR.forest(num_trees=3).fit(data).toDebugString.split("\n")[1:])
+    assert shown[0] == shown[1]
+
+
+def test_error_report_by_neighbourhood(spark):
+    scored = spark.createDataFrame([("A", 10.0, 13.0), ("A", 20.0, 16.0), (None, 5.0, 5.0)],
+                                   "neighborhood string, price double, prediction double")
+    got = {r["neighborhood"]: tuple(r)[1:] for r in TR.error_by_neighborhood(scored, 10.0).collect()}
+    assert got["A"] == pytest.approx((2, 12.5**0.5, -0.5, 50**0.5))
+    assert got[None] == pytest.approx((1, 0.0, 0.0, 5.0))
