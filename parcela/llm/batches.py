@@ -36,6 +36,29 @@ class Memo(dict):
         return value
 
 
+_kept: dict = {}
+_asked: set = set()
+
+
+def kept(function: Callable, source: object) -> object:
+    """``function(source)``, such as a tokenizer with all that it remembers, kept in this process for later tasks."""
+    key = function, source
+    _asked.add(key)
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = function(source)
+    return _kept[key]
+
+
+def prepare(make: Callable[[], Callable[..., list]]) -> Callable[..., list]:
+    """``make()``; what this process kept for the tasks of other operators is let go."""
+    _asked.clear()
+    work = make()
+    for key in _kept.keys() - _asked:
+        del _kept[key]
+    return work
+
+
 def add_columns(
     frame: DataFrame,
     inputs: list[str],
@@ -59,7 +82,7 @@ def add_columns(
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        work = make()
+        work = prepare(make)
         for batch in batches:
             made = work(*batch.columns[kept:])
             typed = [
@@ -71,6 +94,8 @@ def add_columns(
     return picked.mapInArrow(run, schema)
 
 
-def texts(column: pa.Array) -> list[str]:
-    """A text column as Python strings; null is the empty text."""
-    return [text or "" for text in column.to_pylist()]
+def texts(column: pa.Array, at_once: int = 256) -> Iterator[str]:
+    """The values of a text column as Python strings, a few at a time; null is the empty text."""
+    for start in range(0, len(column), at_once):
+        for text in column.slice(start, at_once).to_pylist():
+            yield text or ""

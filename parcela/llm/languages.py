@@ -118,7 +118,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, keep: list[st
 
     def make():
         model = shared.value
-        scores = Memo(model.score_word, limit=200_000)
+        scores = Memo(model.score_word, limit=100_000)
         width = len(model.languages)
 
         def predict(value: str) -> tuple[str, float]:

@@ -21,7 +21,6 @@ from __future__ import annotations
 import codecs
 import re
 from array import array
-from functools import lru_cache
 from pathlib import Path
 
 import ahocorasick
@@ -30,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from parcela.llm.batches import Memo, add_columns, texts
+from parcela.llm.batches import Memo, add_columns, kept, texts
 
 SPACE = "\u2581"
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
@@ -183,12 +182,6 @@ class PieceModel:
         return text.encode("utf-8", "surrogateescape").decode("utf-8", "replace_each_byte")
 
 
-@lru_cache(maxsize=2)
-def piece_model(model: bytes) -> PieceModel:
-    """One model per worker process."""
-    return PieceModel(model)
-
-
 def encode_pieces(
     frame: DataFrame, model_path: str | Path, keep: list[str], text: str = "text", ids: str = "ids"
 ) -> DataFrame:
@@ -201,7 +194,7 @@ def encode_pieces(
     model = Path(model_path).read_bytes()
 
     def make():
-        encode = piece_model(model).encode
+        encode = kept(PieceModel, model).encode
 
         def work(column: pa.Array) -> list:
             encoded = [encode(value) for value in texts(column)]
@@ -221,7 +214,7 @@ def decode_pieces(
     model = Path(model_path).read_bytes()
 
     def make():
-        decode = piece_model(model).decode
+        decode = kept(PieceModel, model).decode
         return lambda column: [[decode(row.as_py() or []) for row in column]]
 
     return add_columns(frame, [ids], keep, f"`{text}` string", make)

@@ -98,7 +98,7 @@ def scan_secrets(documents: DataFrame, keep: list[str], text: str = "text") -> D
     """
 
     def work(column: pa.Array) -> list:
-        rows = texts(column)
+        rows = list(texts(column))
         found = [find_secrets(value) for value in rows]
         base = [[span for span in spans if span[0] in BASE_KINDS] for spans in found]
         counts = [[sum(span[0] == kind for span in spans) for spans in base] for kind in BASE_KINDS]

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import hashlib
 import re
-from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from parcela.llm.batches import Memo, add_columns, texts
+from parcela.llm.batches import Memo, add_columns, kept, texts
 
 CACHE_SCHEMA = "digest string, n_tokens long"
 # A word of Latin letters before a space or a simple mark, or else all up to the next space.
@@ -56,17 +55,11 @@ class TokenCounter:
         return sum(map(self.counts.__getitem__, CHUNKS(text)))
 
 
-@lru_cache(maxsize=2)
-def token_counter(definition: str) -> TokenCounter:
-    """One counter per worker process."""
-    return TokenCounter(definition)
-
-
 def count_texts(frame: DataFrame, definition: str, keep: list[str], text: str = "text") -> DataFrame:
     """The ``keep`` columns plus ``n_tokens`` of every text, all encoded anew."""
 
     def make():
-        count = token_counter(definition).count
+        count = kept(TokenCounter, definition).count
         return lambda column: [pa.array([count(value) for value in texts(column)], pa.int64())]
 
     return add_columns(frame, [text], keep, "n_tokens long", make)
@@ -96,7 +89,7 @@ def count_tokens(
         F.col(f"`{key}`").alias("key"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("content")
     )
     # White space around a text never becomes a token of a tokenizer that drops it; others keep it.
-    strip = token_counter(definition).by_chunk
+    strip = kept(TokenCounter, definition).by_chunk
     normal = F.trim("content") if strip else F.col("content")
     digest = F.sha2(normal, 256).alias("digest")
     known = read_cache(spark, cache)
