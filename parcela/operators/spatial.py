@@ -37,6 +37,7 @@ from parcela.functions.geo import (
     polygon_bbox,
     polygon_edges,
 )
+from parcela.session import fresh_workspace
 
 # Broadcast the grid tables only below this size (bytes).
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -54,6 +55,13 @@ def polygon_layer(features: DataFrame, id_col: str, name_col: str, polygons_col:
     ).where(F.size("edges") > 0)
 
 
+def _stored(layer: DataFrame) -> DataFrame:
+    """The layer written to the shared folder, so that its geometry is computed once and not per use."""
+    path = fresh_workspace(layer.sparkSession, "polygon_layers")
+    layer.write.parquet(path)
+    return layer.sparkSession.read.schema(layer.schema).parquet(path)
+
+
 def _layer_stats(layer: DataFrame) -> dict:
     row = layer.agg(
         F.count(F.lit(1)).alias("polygons"),
@@ -193,6 +201,7 @@ def nearest_polygon_join(
     work per point is CPU-bound; ``partitions`` spreads points that arrive in
     fewer partitions than there are cores.
     """
+    layer = _stored(layer)
     stats = _layer_stats(layer)
     if not stats["polygons"]:
         empty = {id_out: layer.schema["id"].dataType, name_out: "string", distance_out: "double"}

@@ -69,14 +69,19 @@ def feature_frame(listings: DataFrame, income: DataFrame, incidents: DataFrame,
     return rows.select(*FEATURE_COLUMNS)
 
 
-def formatted_inputs(
-    spark: SparkSession, landing: str, city_years: bool = True, years=P.FEATURE_YEARS
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Formatted listings (only the city and feature years by default), income and incidents."""
+def formatted_listings(spark: SparkSession, landing: str, city_years: bool = True, years=P.FEATURE_YEARS) -> DataFrame:
+    """Formatted listings, only those of the city and feature years by default."""
     wanted = F.col("year").isin(*years) & (F.col("municipality") == F.lit(P.CITY)) if city_years else None
-    listings = FMT.format_listings_frame(
+    return FMT.format_listings_frame(
         P.read(spark, landing, P.LISTINGS), P.read(spark, landing, P.BOUNDARIES), where=wanted
     )
+
+
+def formatted_inputs(
+    spark: SparkSession, landing: str, years=P.FEATURE_YEARS
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Formatted listings of the city and feature years, income and incidents."""
+    listings = formatted_listings(spark, landing, years=years)
     income = FMT.format_income_frame(P.read(spark, landing, P.INCOME))
     incidents = FMT.format_incidents_frame(P.read(spark, landing, P.INCIDENT_LINES))
     return listings, income, incidents
@@ -116,20 +121,22 @@ def preview_rows(spark: SparkSession, landing: str, n: int = 20) -> DataFrame:
 
 def feature_missing_profile(spark: SparkSession, landing: str) -> DataFrame:
     """Missing shares of the model columns of city listings before imputation."""
-    listings, _, _ = formatted_inputs(spark, landing)
+    listings = formatted_listings(spark, landing)
     rows = select_existing(city_listings(listings), P.MODEL_COLUMNS)
     return missing_profile(rows)
 
 
 def enrich_with_aggregate_query(spark: SparkSession, landing: str) -> DataFrame:
     """Formatted listings with their neighbourhood-year incident total (all years)."""
-    listings, _, incidents = formatted_inputs(spark, landing, city_years=False)
+    listings = formatted_listings(spark, landing, city_years=False)
+    incidents = FMT.format_incidents_frame(P.read(spark, landing, P.INCIDENT_LINES))
     return enrich_with_aggregate(listings, incident_totals(incidents))
 
 
 def enrich_with_dimension_query(spark: SparkSession, landing: str) -> DataFrame:
     """Formatted listings with their neighbourhood-year population and income index."""
-    listings, income, _ = formatted_inputs(spark, landing, city_years=False)
+    listings = formatted_listings(spark, landing, city_years=False)
+    income = FMT.format_income_frame(P.read(spark, landing, P.INCOME))
     return enrich_with_dimension(listings, income)
 
 
@@ -149,17 +156,13 @@ def unmatched_listings_report(spark: SparkSession, landing: str) -> DataFrame:
     inc_keys = filter_years(income, "year", P.FEATURE_YEARS).select(
         F.col("neigh_name").alias("__in"), F.col("year").alias("__iy")
     ).dropDuplicates()
-    no_incidents = rows.join(
-        totals, (rows["neighborhood"] == totals["__n"]) & (rows["year"] == totals["__y"]), "left_anti"
-    ).withColumn("reason", F.lit("no_incidents"))
-    matched = rows.join(
-        totals, (rows["neighborhood"] == totals["__n"]) & (rows["year"] == totals["__y"]), "left_semi"
-    )
-    no_income = matched.join(
-        inc_keys, (matched["neighborhood"] == inc_keys["__in"]) & (matched["year"] == inc_keys["__iy"]), "left_anti"
-    ).withColumn("reason", F.lit("no_income"))
+    checked = rows.join(
+        totals, (rows["neighborhood"] == totals["__n"]) & (rows["year"] == totals["__y"]), "left"
+    ).join(inc_keys, (rows["neighborhood"] == inc_keys["__in"]) & (rows["year"] == inc_keys["__iy"]), "left")
+    reason = F.when(F.col("__n").isNull(), F.lit("no_incidents")).when(F.col("__in").isNull(), F.lit("no_income"))
     return (
-        no_incidents.unionByName(no_income)
+        checked.withColumn("reason", reason)
+        .where(F.col("reason").isNotNull())
         .groupBy("neighborhood", "year", "reason")
         .agg(F.count(F.lit(1)).alias("listings"))
     )
@@ -214,7 +217,7 @@ def price_outliers_frame(listings: DataFrame, factor: float = OUTLIER_FACTOR) ->
 
 def price_outliers(spark: SparkSession, landing: str) -> DataFrame:
     """Formatted listings with suspicious prices, with their neighbourhood median and the reason."""
-    listings, _, _ = formatted_inputs(spark, landing, city_years=False)
+    listings = formatted_listings(spark, landing, city_years=False)
     return price_outliers_frame(listings)
 
 
