@@ -1,11 +1,14 @@
-"""Licence notices in texts: a trained classifier of paragraphs, confirmed against templates.
-
-A paragraph is turned into hashed counts of its words and word pairs. A sparse
-multinomial logistic regression, trained on worded variants of known notices
-and on paragraphs of the corpus itself, gives the licence family or "unknown".
-The least probability for a family is calibrated on corpus paragraphs that were
-not trained on. A prediction stands only if the paragraph also holds most word
-pairs of one of the family's templates.
+"""Licence notices in texts: wordings found by templates, judged by a trained classifier.
+
+A notice may be wrapped over lines or stand within a longer one, so a text is
+read as one run of words. Around each word that notices share, such as
+"licensed", the words are compared with the known wordings. One that has most
+word pairs of a wording is a candidate.
+
+A sparse multinomial logistic regression over hashed counts of words and word
+pairs, trained on variants of known notices and on lines of the corpus itself,
+gives each candidate the probability of its family. The least probability is
+calibrated on lines that were not trained on.
 """
 
 from __future__ import annotations
@@ -23,8 +26,6 @@ from parcela.llm.contamination import plain_words
 from parcela.llm.quality import let
 from parcela.session import shared_root
 
-UNKNOWN = "unknown"
-
 # Licence families and the wordings in which their notices are usually given.
 TEMPLATES = {
     "Apache-2.0": (
@@ -49,8 +50,11 @@ TEMPLATES = {
     "CC-BY-4.0": ("This work is licensed under a Creative Commons Attribution 4.0 International License",),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
 }
-# Every template has one of these words; a paragraph without any can match none.
+# Every template has one of these words.
 SIGNAL_WORDS = "licen[sc]e|permission|redistribut"
+VERSION = r"(?i)\bv(?:ersion)?[. ]*(?=[0-9])"
+# Words that a notice may have beyond those of its template.
+EXTRA_WORDS = 2
 
 CONFIRMED = 0.8
 FALSE_ALARMS = 0.001
@@ -58,11 +62,10 @@ FALSE_ALARMS = 0.001
 
 @dataclass
 class LicenceModel:
-    """The classifier, its families in the order of labels (the last is unknown), and the least probability."""
+    """The classifier, whose labels are places in ``TEMPLATES`` and after them "unknown", and the least probability."""
 
     features: HashingTF
     classifier: LogisticRegressionModel
-    families: list[str]
     least: float
 
 
@@ -76,90 +79,156 @@ def word_pairs(words: Column) -> Column:
     return let(words, pairs)
 
 
-def paragraphs(documents: DataFrame, key: str, text: str) -> DataFrame:
-    """The lines of every text with their number and words."""
-    lines = F.posexplode(F.split(F.coalesce(F.col(f"`{text}`"), F.lit("")), "\n"))
-    return documents.select(F.col(f"`{key}`").alias("key"), lines.alias("paragraph", "line"))
+def notice_words(text: Column) -> Column:
+    """Lower-case runs of letters and digits; "v2" and "v. 2" become "version 2"."""
+    return plain_words(F.regexp_replace(text, VERSION, "version "))
+
+
+def with_units(worded: DataFrame) -> DataFrame:
+    """Adds the words and word pairs of the column ``words`` together."""
+    return worded.withColumn("units", F.concat("words", word_pairs(F.col("words"))))
+
+
+def known_words(text: str) -> list[str]:
+    """``notice_words`` of a template."""
+    return re.findall(r"[^\W_]+", re.sub(VERSION, "version ", text).lower())
+
+
+def _strings(values: list[str]) -> str:
+    return f"cast(array({', '.join(map(repr, values))}) as array<string>)"
+
+
+def template_table() -> Column:
+    """All wordings as one constant array of structs.
+
+    ``label`` is the family's place in the table, ``signal`` the first signal
+    word, ``before`` the number of words before it, ``size`` that of all words.
+    """
+    rows = []
+    for label, texts in enumerate(TEMPLATES.values()):
+        for words in map(known_words, texts):
+            before = next(i for i, word in enumerate(words) if re.search(SIGNAL_WORDS, word))
+            pairs = sorted({f"{first} {second}" for first, second in zip(words, words[1:])})
+            rows.append(
+                f"named_struct('label', {label}, 'signal', {words[before]!r}, 'before', {before}, 'size', {len(words)}, "
+                f"'pairs', {_strings(pairs)})"
+            )
+    return F.expr(f"array({', '.join(rows)})")
+
+
+def shared_pairs(pairs: Column, template: Column) -> Column:
+    """The share of a template's word pairs that are among ``pairs``."""
+    return F.size(F.array_intersect(pairs, template["pairs"])) / F.size(template["pairs"])
+
+
+def notices(text: Column) -> Column:
+    """The wordings of templates in a text, in order: ``label``, ``line`` where it begins, ``overlap`` and ``words``.
+
+    At each signal word the longest wording that fits is taken. Wordings of one
+    family that overlap or follow each other in a line are one notice.
+    """
+    lines = F.transform(
+        F.split(text, "\n"),
+        lambda line, i: F.transform(notice_words(line), lambda word: F.struct(word.alias("word"), i.alias("line"))),
+    )
+
+    def fitting(read: Column, signal: Column, at: Column) -> Column:
+        def fit(template: Column) -> Column:
+            start = F.greatest(at - template["before"], F.lit(0))
+            span = F.slice(read, start + 1, at - start + template["size"] - template["before"] + EXTRA_WORDS)
 
+            def first_line(pairs: Column) -> Column:
+                known = F.transform(pairs, lambda pair: F.array_contains(template["pairs"], pair))
+                return F.get(span, F.array_position(known, True).cast("int") - 1)["line"]
 
-def with_units(lines: DataFrame) -> DataFrame:
-    """Adds the words, word pairs and both together of the column ``line``."""
-    worded = lines.withColumn("words", plain_words(F.col("line"))).withColumn("pairs", word_pairs(F.col("words")))
-    return worded.withColumn("units", F.concat("words", "pairs"))
+            def compare(words: Column) -> Column:
+                return let(
+                    word_pairs(words),
+                    lambda pairs: F.struct(
+                        F.size(template["pairs"]).alias("length"),
+                        shared_pairs(pairs, template).alias("overlap"),
+                        (-template["label"]).alias("order"),
+                        start.alias("start"),
+                        (at - template["before"] + template["size"]).alias("end"),
+                        first_line(pairs).alias("line"),
+                        words.alias("words"),
+                    ),
+                )
 
+            return let(span["word"], compare)
 
-def overlaps(pairs: Column) -> Column:
-    """Per family, in the order of the table, the largest share of a template's word pairs that a paragraph has."""
+        candidates = F.filter(template_table(), lambda template: template["signal"] == signal["word"])
+        return F.array_max(F.filter(F.transform(candidates, fit), lambda found: found["overlap"] >= CONFIRMED))
 
-    def share(found: Column, text: str) -> Column:
-        words = re.findall(r"[^\W_]+", text.lower())
-        known = sorted({f"{first} {second}" for first, second in zip(words, words[1:])})
-        return F.size(F.array_intersect(found, F.array(*map(F.lit, known)))) / len(known)
+    def search(read: Column) -> Column:
+        found = F.transform(read, lambda word, i: F.when(word["word"].rlike(SIGNAL_WORDS), fitting(read, word, i)))
+        return F.filter(found, lambda notice: notice.isNotNull())
 
-    def shares(found: Column) -> Column:
-        return F.array(*[F.array_max(F.array(*[share(found, text) for text in texts])) for texts in TEMPLATES.values()])
+    def merge(found: Column) -> Column:
+        def first(notice: Column, i: Column) -> Column:
+            last = F.get(found, i - 1)
+            apart = (last["line"] != notice["line"]) & (last["end"] <= notice["start"])
+            return (i == 0) | apart | (last["order"] != notice["order"])
 
-    return let(pairs, shares)
+        return F.filter(found, first)
+
+    return let(let(F.flatten(lines), search), merge)
 
 
 def notice_variants(spark: SparkSession) -> DataFrame:
-    """The templates with up to two words missing at either end, and their labels."""
-    known = [
-        F.struct(F.lit(label).alias("label"), F.lit(text).alias("text"))
-        for label, texts in enumerate(TEMPLATES.values())
-        for text in texts
-    ]
-    cuts = [F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a in range(3) for b in range(3)]
-    rows = spark.range(1).select(F.explode(F.array(*known)).alias("known")).select("known", F.explode(F.array(*cuts)).alias("cut"))
-    words = F.split("known.text", " ")
-    part = F.slice(words, F.col("cut.a") + 1, F.greatest(F.size(words) - F.col("cut.a") - F.col("cut.b"), F.lit(1)))
-    return rows.select(F.col("known.label").cast("double").alias("label"), F.array_join(part, " ").alias("line"))
+    """The words of the templates with up to two missing at either end, and their labels."""
+    rows = []
+    for label, texts in enumerate(TEMPLATES.values()):
+        for words in map(known_words, texts):
+            parts = [words[a : len(words) - b] for a in range(3) for b in range(3)]
+            rows += [(float(label), part) for part in parts]
+    values = ", ".join(f"struct({label}d, {_strings(part)})" for label, part in rows)
+    return spark.range(1).select(F.explode(F.expr(f"array({values})")).alias("x")).select("x.*").toDF("label", "words")
 
 
 def train_licence_model(documents: DataFrame, text: str = "text", sample_rows: int = 4000) -> LicenceModel:
-    """Trains on the notices and about ``sample_rows`` paragraphs of the corpus, chosen by hash.
+    """Trains on the notices and about ``sample_rows`` lines of the corpus, chosen by hash.
 
-    Half of those paragraphs teach what is unknown, the other half set the least
-    probability so that one in a thousand of them would pass. Paragraphs that
-    match half of a template or more are left out of both.
+    Half of those lines teach what is unknown, the other half set the least
+    probability so that one in a thousand of them would pass. Lines that match
+    half of a template or more are left out of both.
     """
     spark = documents.sparkSession
     shared_root(spark)
-    lines = paragraphs(documents, text, text).select("line").where("line <> ''")
+    lines = documents.select(F.explode(F.split(F.col(f"`{text}`"), "\n")).alias("line")).where("line <> ''")
     share = min(1.0, sample_rows / max(lines.count(), 1))
     draw = F.pmod(F.xxhash64("line"), F.lit(1_000_003))
     sample = lines.where(draw <= F.lit(int(share * 1_000_003))).withColumn("draw", draw)
-    sample = with_units(sample.coalesce(8).checkpoint())  # training passes over it many times
-    other = sample.where(F.array_max(overlaps(F.col("pairs"))) < 0.5).select(
-        F.lit(float(len(TEMPLATES))).alias("label"), "units", (F.col("draw") % 2).alias("half")
-    )
+    sample = with_units(sample.withColumn("words", notice_words(F.col("line"))).coalesce(8).checkpoint())  # read many times
+    closest = F.array_max(F.transform(template_table(), lambda template: shared_pairs(F.col("units"), template)))
+    alike = F.when(F.lower("line").rlike(SIGNAL_WORDS), closest >= 0.5).otherwise(False)
+    other = sample.where(~alike).select(F.lit(float(len(TEMPLATES))).alias("label"), "units", (F.col("draw") % 2).alias("half"))
     hashing = HashingTF(inputCol="units", outputCol="features", numFeatures=1 << 12)
-    notices = with_units(notice_variants(spark)).select("label", "units", F.lit(0).alias("half"))
-    taught = hashing.transform(notices.union(other.where("half = 0"))).select("label", "features").coalesce(4).checkpoint()
+    known = with_units(notice_variants(spark)).select("label", "units", F.lit(0).alias("half"))
+    taught = hashing.transform(known.union(other.where("half = 0"))).select("label", "features").coalesce(4).checkpoint()
     model = LogisticRegression(maxIter=60, regParam=1e-3, family="multinomial").fit(taught)
-    families = [*TEMPLATES, UNKNOWN][: model.numClasses]
     scored = model.transform(hashing.transform(other.where("half = 1")))
     best = F.array_max(F.slice(vector_to_array("probability"), 1, len(TEMPLATES)))
     alarms = scored.select(best.alias("p")).approxQuantile("p", [1 - FALSE_ALARMS], 0.0001)
-    return LicenceModel(hashing, model, families, max([0.2, *alarms]))
+    return LicenceModel(hashing, model, max([0.2, *alarms]))
 
 
 def find_licences(documents: DataFrame, model: LicenceModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per licence notice: the document's key, ``paragraph`` (from 0), ``family``, ``probability``, ``overlap``.
+    """One row per licence notice: the document's key, ``paragraph``, ``family``, ``probability``, ``overlap``.
 
-    Texts without notices, null and empty ones give no row. Equal paragraphs and
-    repeated documents each give their own. Of equally probable families the
-    first in the table of templates is taken.
+    ``paragraph`` is the line, from 0, in which the notice begins. Texts without
+    notices, null and empty ones give no row. Equal notices and repeated
+    documents each give their own.
     """
-    # A paragraph without these words shares too few pairs with any template to be confirmed.
-    signalled = paragraphs(documents, key, text).where(F.lower("line").rlike(SIGNAL_WORDS))
-    scored = model.classifier.transform(model.features.transform(with_units(signalled)))
-    chances = vector_to_array("probability")
-    names = F.array(*map(F.lit, model.families))
+    signalled = documents.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")).where(
+        F.lower("text").rlike(SIGNAL_WORDS)
+    )
+    found = signalled.select("key", F.explode(notices(F.col("text"))).alias("notice")).select("key", "notice.*")
+    scored = model.classifier.transform(model.features.transform(with_units(found)))
+    label = -F.col("order")
     return (
-        scored.withColumn("probability", F.array_max(chances))
-        .withColumn("family", F.get(names, F.col("prediction").cast("int")))
-        .withColumn("overlap", F.get(overlaps(F.col("pairs")), F.col("prediction").cast("int")))
-        .where((F.col("family") != UNKNOWN) & (F.col("probability") >= model.least) & (F.col("overlap") >= CONFIRMED))
-        .select(F.col("key").alias(key), "paragraph", "family", "probability", "overlap")
+        scored.withColumn("probability", F.get(vector_to_array("probability"), label))
+        .where(F.col("probability") >= model.least)
+        .withColumn("family", F.get(F.array(*map(F.lit, TEMPLATES)), label))
+        .select(F.col("key").alias(key), F.col("line").alias("paragraph"), "family", "probability", "overlap")
     )

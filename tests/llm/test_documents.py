@@ -9,7 +9,7 @@ from parcela.llm.components import connected_components
 from parcela.llm.contamination import find_contamination
 from parcela.llm.fingerprints import allocate_thresholds, group_near_duplicates, near_fingerprints, simhash
 from parcela.llm.languages import identify_languages, train_language_model
-from parcela.llm.licences import find_licences, train_licence_model
+from parcela.llm.licences import TEMPLATES, find_licences, train_licence_model
 from parcela.llm.page_text import extract_text
 from parcela.llm.quality import measure_quality
 
@@ -132,6 +132,22 @@ def test_licence_notices(spark):
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(200, 1, "MIT"), (204, 0, "GPL-3.0")}
 
 
+def test_licence_notices_wrapped_over_lines(spark):
+    gnu = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} Public License"
+    published = " as published by\n# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version."
+    notices = [
+        ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"),
+        ("GPL-3.0", gnu.format("General") + published.format(3)),
+        ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL"),
+    ]
+    wrapped = [(family, "\n".join(text.split())) for family, texts in TEMPLATES.items() for text in texts]
+    cases = [(family, f"{prose(9)}\n{text}\n{prose(9)}") for family, text in notices + wrapped]
+    documents = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], "doc_id long, text string")
+    corpus = spark.createDataFrame([(prose(30),) for _ in range(300)], "text string")
+    found = find_licences(documents, train_licence_model(corpus)).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(i, 1, family) for i, (family, _) in enumerate(cases)]
+
+
 def test_page_text_drops_furniture_and_templates(spark):
     def page(i: int) -> str:
         return (
