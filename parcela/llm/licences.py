@@ -3,7 +3,8 @@
 A notice may be wrapped over lines or stand within a longer one, so a text is
 read as one run of words. Around each word that notices share, such as
 "licensed", the words are compared with the known wordings. One that has most
-word pairs of a wording is a candidate.
+word pairs of a wording, and all words that tell its licence from its relatives
+(version, Lesser, ShareAlike and the like), is a candidate.
 
 A sparse multinomial logistic regression over hashed counts of words and word
 pairs, trained on variants of known notices and on lines of the corpus itself,
@@ -26,7 +27,43 @@ from parcela.llm.contamination import plain_words
 from parcela.llm.quality import let
 from parcela.session import shared_root
 
-# Licence families and the wordings in which their notices are usually given.
+GNU = (("GPL", "General", ("2", "3")), ("LGPL", "Lesser General", ("2.1", "3")), ("AGPL", "Affero General", ("3",)))
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def _gnu_wordings(kind: str, version: str = "") -> tuple[str, ...]:
+    name = f"the GNU {kind} Public License"
+    grant = f"redistribute it and/or modify it under the terms of {name}"
+    if not version:
+        return f"licensed under {name}", grant
+    published = "as published by the Free Software Foundation"
+    return (
+        f"licensed under {name}, version {version}",
+        f"{grant}, version {version}",
+        f"{grant} {published}; version {version} of the License",
+        f"{grant} {published}, either version {version} of the License",
+    )
+
+
+def _creative_commons_wordings(code: str, name: str, version: str) -> tuple[str, ...]:
+    scope = "International" if version == "4.0" else "Unported"
+    names = {name, name.replace("NoDerivatives", "NoDerivs")}
+    return (
+        f"Licensed under CC {code} {version}",
+        *(f"licensed under a Creative Commons {each} {version} {scope} License" for each in sorted(names)),
+        *(f"Creative Commons {each} {version} {scope} License" for each in sorted(names)),
+    )
+
+
+# Licence families and the wordings in which their notices are usually given. GPL, LGPL, AGPL and
+# BSD without a number are for notices that leave the version or the number of clauses open.
 TEMPLATES = {
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0",
@@ -34,24 +71,37 @@ TEMPLATES = {
     ),
     "MIT": (
         "Released under the MIT License",
-        "This project is licensed under the terms of the MIT license",
+        "Licensed under the MIT License",
+        "licensed under the terms of the MIT license",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
     ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3",
-        "redistribute it and/or modify it under the terms of the GNU General Public License",
-    ),
-    "LGPL-3.0": ("This library is licensed under the GNU Lesser General Public License, version 3",),
-    "BSD-3-Clause": (
-        "Licensed under the BSD 3-Clause License",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+    **{name: _gnu_wordings(kind) for name, kind, _ in GNU},
+    **{
+        f"{name}-{version if '.' in version else version + '.0'}": _gnu_wordings(kind, version)
+        for name, kind, versions in GNU
+        for version in versions
+    },
+    "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted",),
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License",),
+    "BSD-3-Clause": ("Licensed under the BSD 3-Clause License",),
+    "ISC": (
+        "Licensed under the ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
     ),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
-    "CC-BY-4.0": ("This work is licensed under a Creative Commons Attribution 4.0 International License",),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
+    "EPL-2.0": ("made available under the terms of the Eclipse Public License 2.0",),
+    **{
+        f"CC-{code}-{version}": _creative_commons_wordings(code, name, version)
+        for version in ("3.0", "4.0")
+        for code, name in CREATIVE_COMMONS.items()
+    },
 }
 # Every template has one of these words.
 SIGNAL_WORDS = "licen[sc]e|permission|redistribut"
+# Words that, like numbers, tell a licence from its relatives.
+KINDS = (
+    "lesser library affero sharealike share alike noncommercial non commercial noderivatives noderivs derivatives derivs sa nc nd"
+).split()
 VERSION = r"(?i)\bv(?:ersion)?[. ]*(?=[0-9])"
 # Words that a notice may have beyond those of its template.
 EXTRA_WORDS = 2
@@ -94,6 +144,11 @@ def known_words(text: str) -> list[str]:
     return re.findall(r"[^\W_]+", re.sub(VERSION, "version ", text).lower())
 
 
+def telling_words(words: list[str]) -> list[str]:
+    """The numbers and kinds among the words of a template."""
+    return sorted({word for word in words if word.isdigit() or word in KINDS})
+
+
 def _strings(values: list[str]) -> str:
     return f"cast(array({', '.join(map(repr, values))}) as array<string>)"
 
@@ -109,9 +164,11 @@ def template_table() -> Column:
         for words in map(known_words, texts):
             before = next(i for i, word in enumerate(words) if re.search(SIGNAL_WORDS, word))
             pairs = sorted({f"{first} {second}" for first, second in zip(words, words[1:])})
+            telling = telling_words(words)
+            others = [kind for kind in KINDS if kind not in telling]
             rows.append(
                 f"named_struct('label', {label}, 'signal', {words[before]!r}, 'before', {before}, 'size', {len(words)}, "
-                f"'pairs', {_strings(pairs)})"
+                f"'pairs', {_strings(pairs)}, 'telling', {_strings(telling)}, 'others', {_strings(others)})"
             )
     return F.expr(f"array({', '.join(rows)})")
 
@@ -142,16 +199,20 @@ def notices(text: Column) -> Column:
                 return F.get(span, F.array_position(known, True).cast("int") - 1)["line"]
 
             def compare(words: Column) -> Column:
-                return let(
-                    word_pairs(words),
-                    lambda pairs: F.struct(
-                        F.size(template["pairs"]).alias("length"),
-                        shared_pairs(pairs, template).alias("overlap"),
-                        (-template["label"]).alias("order"),
-                        start.alias("start"),
-                        (at - template["before"] + template["size"]).alias("end"),
-                        first_line(pairs).alias("line"),
-                        words.alias("words"),
+                right = (F.size(F.array_except(template["telling"], words)) == 0) & ~F.arrays_overlap(words, template["others"])
+                return F.when(
+                    right,
+                    let(
+                        word_pairs(words),
+                        lambda pairs: F.struct(
+                            F.size(template["pairs"]).alias("length"),
+                            shared_pairs(pairs, template).alias("overlap"),
+                            (-template["label"]).alias("order"),
+                            start.alias("start"),
+                            (at - template["before"] + template["size"]).alias("end"),
+                            first_line(pairs).alias("line"),
+                            words.alias("words"),
+                        ),
                     ),
                 )
 
@@ -176,12 +237,12 @@ def notices(text: Column) -> Column:
 
 
 def notice_variants(spark: SparkSession) -> DataFrame:
-    """The words of the templates with up to two missing at either end, and their labels."""
+    """The words of the templates with up to two missing at either end, none of them a telling one, and their labels."""
     rows = []
     for label, texts in enumerate(TEMPLATES.values()):
         for words in map(known_words, texts):
             parts = [words[a : len(words) - b] for a in range(3) for b in range(3)]
-            rows += [(float(label), part) for part in parts]
+            rows += [(float(label), part) for part in parts if telling_words(part) == telling_words(words)]
     values = ", ".join(f"struct({label}d, {_strings(part)})" for label, part in rows)
     return spark.range(1).select(F.explode(F.expr(f"array({values})")).alias("x")).select("x.*").toDF("label", "words")
 

@@ -136,8 +136,11 @@ def test_licence_notices_wrapped_over_lines(spark):
     gnu = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} Public License"
     published = " as published by\n# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version."
     notices = [
-        ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"),
+        ("BSD", "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"),
+        ("GPL", gnu.format("General") + "."),
+        ("GPL-2.0", gnu.format("General") + published.format(2)),
         ("GPL-3.0", gnu.format("General") + published.format(3)),
+        ("LGPL-2.1", gnu.format("Lesser General") + published.format(2.1)),
         ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL"),
     ]
     wrapped = [(family, "\n".join(text.split())) for family, texts in TEMPLATES.items() for text in texts]
@@ -148,6 +151,22 @@ def test_licence_notices_wrapped_over_lines(spark):
     assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(i, 1, family) for i, (family, _) in enumerate(cases)]
 
 
+def test_licence_notices_of_related_licences(spark):
+    cases = [
+        ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+        ("GPL-3.0", "This work is licensed under the GNU General Public License v3."),
+        ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+        ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+        ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+        ("MIT", "Released under the MIT License."),
+        (None, "This work is licensed under a Creative Commons Attribution 2.5 International License."),
+    ]
+    documents = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], "doc_id long, text string")
+    corpus = spark.createDataFrame([(prose(30),) for _ in range(300)], "text string")
+    found = find_licences(documents, train_licence_model(corpus)).collect()
+    assert sorted((r.doc_id, r.family) for r in found) == [(i, family) for i, (family, _) in enumerate(cases) if family]
+
+
 def test_page_text_drops_furniture_and_templates(spark):
     def page(i: int) -> str:
         return (
