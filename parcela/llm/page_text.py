@@ -43,43 +43,60 @@ FURNITURE_MARKS = frozenset(
     "footer menu nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
-ARTICLE = frozenset(("article", "main"))
+# Elements that no class makes furniture.
+CONTENT = frozenset("html body main article".split())
+# Classes that tell what else a page has or allows, such as "has-sidebar" and "comments-open".
+REMARK = re.compile(r"(?:has|with|without|no)[-_].*|.*[-_](?:open|closed|enabled|disabled)")
 # Elements that a start tag of these closes if they are still open.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 SCOPES = frozenset("article aside body div dl footer header main nav ol section table td th ul".split())
 
 
 class Element:
-    """An open element: its name, whether it is furniture, and what its subtree's hash covers so far."""
+    """An element: its name and parent, whether it is furniture by name or by class, and what its subtree's hash covers."""
 
-    __slots__ = ("name", "furniture", "inside", "covered", "subtree")
+    __slots__ = ("name", "parent", "named", "marked", "inside", "covered", "subtree", "article", "size")
 
-    def __init__(self, name: str, furniture: bool, inside: bool, subtree: int):
-        self.name, self.furniture, self.inside, self.subtree = name, furniture, inside, subtree
+    def __init__(self, name: str, parent: Element | None = None, marked: bool = False, subtree: int = 0):
+        self.name, self.parent, self.marked, self.subtree = name, parent, marked, subtree
+        self.named = name in FURNITURE or parent is not None and parent.named
+        self.inside = parent is not None and parent.inside or name == "article" and not self.named
+        self.article = self if name == "article" else parent and parent.article
+        self.size = 0  # characters of text, if an article
         self.covered = [name]
 
+    def is_furniture(self) -> bool:
+        element = self
+        while element is not None and not element.marked:
+            element = element.parent
+        return self.named or element is not None
 
-def _is_furniture(name: str, attributes: str) -> bool:
-    if name in FURNITURE:
-        return True
-    marks = " ".join("".join(found) for found in MARKS.findall(attributes)) if attributes else ""
-    return bool(marks) and not FURNITURE_MARKS.isdisjoint(re.split(r"[^a-z]+", marks.lower()))
+
+def _is_marked(name: str, attributes: str) -> bool:
+    """Whether a class, id or role names an element as furniture."""
+    if not attributes or name in CONTENT:
+        return False
+    marks = " ".join("".join(found) for found in MARKS.findall(attributes)).lower().split()
+    return any(not FURNITURE_MARKS.isdisjoint(re.split(r"[^a-z]+", mark)) and not REMARK.fullmatch(mark) for mark in marks)
 
 
 class PageReader:
-    """Reads one page into blocks ``(text, furniture, subtrees)`` and hashes of the subtrees outside its article.
+    """Reads one page into blocks ``(text, furniture, subtrees)`` and hashes of the subtrees outside its articles.
 
     The subtrees of a block are numbers of the elements around it that are
-    outside the article; ``hashes`` maps them to the hash of an element's name,
-    text and descendants.
+    outside articles; ``hashes`` maps them to the hash of an element's name,
+    text and descendants. What contains ``main`` or the page's own article is
+    not furniture by class. That article is the first with at least a quarter of
+    the longest one's text, as teasers are short and comments come later.
     """
 
     def __init__(self, html: str):
-        self.blocks: list[tuple[str, bool, tuple[int, ...]]] = []
         self.hashes: dict[int, int] = {}
         self.text: list[str] = []
         self.count = 0
-        self.open = [Element("", False, False, 0)]
+        self.open = [Element("")]
+        self.content: list[Element] = []
+        self.found: list[tuple[str, Element, tuple[int, ...]]] = []
         at = 0
         while match := MARKUP.search(html, at):
             self._add_text(html[at : match.start()])
@@ -97,6 +114,17 @@ class PageReader:
         while len(self.open) > 1:
             self._close()
         self._flush()
+        self._free_content()
+        self.blocks = [(text, element.is_furniture(), around) for text, element, around in self.found]
+
+    def _free_content(self) -> None:
+        """Takes the marks from all elements around the page's content."""
+        longest = max((element.size for element in self.content), default=0)
+        own = next((element for element in self.content if element.size and 4 * element.size >= longest), None)
+        for element in [own, *(element for element in self.content if element.name == "main")]:
+            while element is not None:
+                element.marked = False
+                element = element.parent
 
     def _add_text(self, text: str) -> None:
         if text:
@@ -109,7 +137,9 @@ class PageReader:
             top = self.open[-1]
             top.covered.append(text)
             around = () if top.inside else tuple(element.subtree for element in self.open[1:])
-            self.blocks.append((text, top.furniture, around))
+            self.found.append((text, top, around))
+            if top.article and not top.named:
+                top.article.size += len(text)
 
     def _start(self, name: str, attributes: str) -> None:
         if name in VOID:
@@ -132,8 +162,10 @@ class PageReader:
                 break
         top = self.open[-1]
         self.count += 1
-        inside = top.inside or name in ARTICLE and not top.furniture
-        self.open.append(Element(name, top.furniture or _is_furniture(name, attributes), inside, self.count))
+        element = Element(name, top, _is_marked(name, attributes), self.count)
+        self.open.append(element)
+        if name in ("main", "article") and not element.named:
+            self.content.append(element)
 
     def _end(self, name: str) -> None:
         if name not in BLOCKS and name not in FURNITURE:

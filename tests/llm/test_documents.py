@@ -180,3 +180,15 @@ def test_page_text_drops_furniture_and_templates(spark):
     found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[3] == "Head 3\n\nOne & two 3\n\nShared passage"
     assert [found[i] for i in (10, 11, 12, 13)] == ["", "", "Only text", ""]
+
+
+def test_page_text_keeps_articles_within_marked_elements(spark):
+    pages = [
+        '<body class="has-sidebar"><main class="with-sidebar"><article class="post comments-open"><p>Whole text</p></article></main>',
+        '<div id="sidebar-layout"><main><div class="content-sidebar-wrap"><article><p>Whole text</p></article></div></main></div>',
+        '<div class="sidebar-wrap"><article><p>Whole text</p></article></div>'
+        '<div class="comments"><article class="comment"><p>A much longer answer</p></article></div>',
+        '<div class="post no-sidebar"><p>Whole text</p></div><div class="sidebar"><p>more</p></div>',
+    ]
+    documents = spark.createDataFrame([(i, None, html) for i, html in enumerate(pages)], "page_id long, url string, html string")
+    assert [r.text for r in extract_text(documents).orderBy("page_id").collect()] == ["Whole text"] * 4
