@@ -1,8 +1,8 @@
 """Main text of web pages: a site's template is what recurs on many of its pages.
 
 Every element outside a page's article gets a hash of its whole subtree. Spark
-counts on how many pages of a host each subtree occurs; subtrees that recur are
-the site's template and are deleted. What is left of elements that are page
+counts on how many different pages of a host each subtree occurs; subtrees that
+recur are the site's template and are deleted. What is left of elements that are page
 furniture by name or class (menus, footers, forms, adverts, comments and the
 like) goes too, so that hosts with few pages are cleaned as well. Nothing in an
 article is taken for template: passages that articles share are content.
@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from parcela.llm.batches import add_columns, texts
 from parcela.session import fresh_workspace
 
-# A subtree on this many pages of a host, and on this share of them, is template.
+# A subtree on this many different pages of a host is template, however many pages the host has.
 MIN_PAGES = 5
-MIN_SHARE = 0.2
 
 MARKUP = re.compile(r"<!--.*?(?:-->|$)|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>", re.S)
 RAW = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "textarea", "title", "noscript")}
@@ -114,6 +113,7 @@ class PageReader:
         while len(self.open) > 1:
             self._close()
         self._flush()
+        self.digest = self._hash(self.open[0])
         self._free_content()
         self.blocks = [(text, element.is_furniture(), around) for text, element, around in self.found]
 
@@ -180,43 +180,50 @@ class PageReader:
     def _close(self) -> None:
         self._flush()
         element = self.open.pop()
-        digest = blake2b("\0".join(element.covered).encode("utf-8", "replace"), digest_size=8).digest()
-        self.open[-1].covered.append(digest.hex())
+        digest = self._hash(element)
+        self.open[-1].covered.append(str(digest))
         if not element.inside and len(element.covered) > 1:
-            self.hashes[element.subtree] = int.from_bytes(digest, "big", signed=True)
+            self.hashes[element.subtree] = digest
+
+    def _hash(self, element: Element) -> int:
+        digest = blake2b("\0".join(element.covered).encode("utf-8", "replace"), digest_size=8).digest()
+        return int.from_bytes(digest, "big", signed=True)
 
 
-BLOCK = "struct<text: string, furniture: boolean, subtrees: array<bigint>>"
+READ = "blocks array<struct<text: string, subtrees: array<bigint>>>, subtrees array<bigint>, digest bigint"
 
 
 def read_pages(pages: DataFrame, keep: list[str], html: str = "html") -> DataFrame:
-    """The ``keep`` columns plus ``blocks``: texts in page order, and the hashes of the subtrees around each."""
+    """The ``keep`` columns plus what a page holds.
+
+    ``blocks`` are the texts that are no furniture, in page order, with the
+    hashes of the subtrees around each; ``subtrees`` are the hashes of all
+    subtrees outside articles, and ``digest`` is that of the page.
+    """
 
     def work(column: pa.Array) -> list:
-        rows = []
+        blocks, subtrees, digests = [], [], []
         for value in texts(column):
             page = PageReader(value)
-            rows.append(
+            blocks.append(
                 [
-                    {"text": text, "furniture": furniture, "subtrees": [page.hashes[i] for i in around if i in page.hashes]}
+                    {"text": text, "subtrees": [page.hashes[i] for i in around if i in page.hashes]}
                     for text, furniture, around in page.blocks
+                    if not furniture
                 ]
             )
-        return [rows]
+            subtrees.append(list(set(page.hashes.values())))
+            digests.append(page.digest)
+        return [blocks, subtrees, digests]
 
-    return add_columns(pages, [html], keep, f"blocks array<{BLOCK}>", lambda: work)
+    return add_columns(pages, [html], keep, READ, lambda: work)
 
 
 def site_templates(read: DataFrame) -> DataFrame:
-    """Per host the subtrees on at least ``MIN_PAGES`` and ``MIN_SHARE`` of its pages.
-
-    Their number is bounded by the subtrees of a page divided by that share.
-    """
-    subtrees = read.select("host", F.array_distinct(F.flatten("blocks.subtrees")).alias("subtrees"))
-    sizes = subtrees.groupBy("host").agg((F.count("*") * MIN_SHARE).alias("share"))
-    counts = subtrees.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
-    recurring = counts.where(F.col("count") >= MIN_PAGES).join(sizes, "host").where(F.col("count") >= F.col("share"))
-    return recurring.groupBy("host").agg(F.collect_set("subtree").alias("template"))
+    """The subtrees on at least ``MIN_PAGES`` different pages of a host, as rows ``(host, subtree)``."""
+    different = read.select("host", "digest", "subtrees").dropDuplicates(["host", "digest"])
+    counts = different.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
+    return counts.where(F.col("count") >= MIN_PAGES).select("host", "subtree")
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -224,20 +231,25 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html:
 
     The text is empty, not null, for null or empty pages and where nothing but
     template and furniture is found. Broken markup is read as far as it goes.
-    Pages with a null address form one host. Repeated rows keep a row each, and
-    count as pages of their own.
+    Pages with a null address form one host. Repeated pages keep a row each, but
+    count as one page, so that copies of a page do not make it template.
     """
+    folder = fresh_workspace(pages.sparkSession, "pages")
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        """The written table, whose size lets Spark choose between sending it to all executors and a shuffle."""
+        frame.write.parquet(f"{folder}/{name}")
+        return pages.sparkSession.read.parquet(f"{folder}/{name}")
+
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "^[A-Za-z]+://([^/:?#]+)", 1))
-    read = read_pages(pages, [key, url], html).toDF("key", "url", "blocks").withColumn("host", host)
-    folder = fresh_workspace(pages.sparkSession, "templates")
-    site_templates(read).write.parquet(folder)
-    # The written table's size lets Spark choose between sending it to all executors and a shuffle.
-    templates = pages.sparkSession.read.parquet(folder)
-    template = F.coalesce("template", F.array().cast("array<bigint>"))
-    kept = F.filter("blocks", lambda block: ~block["furniture"] & ~F.arrays_overlap(block["subtrees"], "template"))
+    named = read_pages(pages, [key, url], html).toDF("key", "url", "blocks", "subtrees", "digest")
+    read = stored(named.withColumn("host", host).withColumn("row", F.monotonically_increasing_id()), "read")
+    around = read.select("row", "host", F.explode(F.array_distinct(F.flatten("blocks.subtrees"))).alias("subtree"))
+    met = around.join(stored(site_templates(read), "templates"), ["host", "subtree"])
+    templates = stored(met.groupBy("row").agg(F.collect_set("subtree").alias("template")), "met")
+    kept = F.filter("blocks", lambda block: F.col("template").isNull() | ~F.arrays_overlap(block["subtrees"], "template"))
     return (
-        read.join(templates, "host", "left")
-        .withColumn("template", template)
+        read.join(templates, "row", "left")
         .select("key", "url", F.array_join(kept["text"], "\n\n").alias("text"))
         .select(F.col("key").alias(key), F.col("url").alias(url), "text", F.length("text").cast("long").alias("n_chars"))
     )

@@ -192,3 +192,14 @@ def test_page_text_keeps_articles_within_marked_elements(spark):
     ]
     documents = spark.createDataFrame([(i, None, html) for i, html in enumerate(pages)], "page_id long, url string, html string")
     assert [r.text for r in extract_text(documents).orderBy("page_id").collect()] == ["Whole text"] * 4
+
+
+def test_page_text_drops_rare_templates_of_large_hosts(spark):
+    def page(i: int) -> str:
+        notice = "<div>Closed on Monday</div>" if i < 6 else ""
+        return f"<body>{notice}<main><div>Section list</div><article><p>Text {i}</p><p>Same words</p></article></main></body>"
+
+    rows = [(i, "http://a.example/x", page(i)) for i in range(100)]
+    rows += [(100 + i, "http://a.example/y", "<body><div>Page that was read often</div></body>") for i in range(8)]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r.text for r in found] == [f"Text {i}\n\nSame words" for i in range(100)] + ["Page that was read often"] * 8
