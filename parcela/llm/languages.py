@@ -57,18 +57,21 @@ class LanguageModel:
 def train_language_model(
     examples: DataFrame, text: str = "text", language: str = "lang", sample_rows: int = 4000
 ) -> LanguageModel:
-    """Learns from about ``sample_rows`` labelled texts, chosen by the hash of the text.
+    """Learns from at most about ``sample_rows`` labelled texts, chosen by the hash of the text.
 
-    The sample bounds the model: its words and letter groups are counted in
+    Every language has an equal part of them, or all its texts if they are
+    fewer, so that a rare language is learned from a table of any size. The sample bounds the model: its words and letter groups are counted in
     Spark and only those seen at least twice reach the driver. Rows without a
     text or a language teach nothing. Copies of a text are all in or all out.
     """
     labelled = examples.select(F.col(f"`{text}`").alias("text"), F.col(f"`{language}`").alias("lang")).where(
         F.col("text").isNotNull() & F.col("lang").isNotNull()
     )
-    total = labelled.select("lang").count()
-    share = min(1.0, sample_rows / max(total, 1))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.lit(int(share * 1_000_003) + 1))
+    sizes = labelled.groupBy("lang").count().collect()  # a row per language, as the model has columns
+    shares = {lang: min(1.0, sample_rows / len(sizes) / size) for lang, size in sizes}
+    limits = F.create_map(*[F.lit(x) for lang, share in shares.items() for x in (lang, int(share * 1_000_003) + 1)])
+    limit = limits.cast("map<string, int>")[F.col("lang")]
+    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < limit)
 
     def count(batches):
         counts: Counter = Counter()

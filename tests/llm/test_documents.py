@@ -123,6 +123,14 @@ def test_languages_of_held_out_texts(spark, medium):
     assert {r.lang_pred for r in identify_languages(odd, nothing, ["doc_id"]).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    rare = ["".join(DRAW.choices("qrstuvwxyz", k=6)) for _ in range(30)]
+    rows = [(prose(12), "common") for _ in range(6000)] + [(" ".join(DRAW.choices(rare, k=12)), "rare") for _ in range(20)]
+    model = train_language_model(spark.createDataFrame(rows, "text string, lang string"), sample_rows=100)
+    texts = spark.createDataFrame([(" ".join(rare[:12]),), (prose(12),)], "text string")
+    assert [r.lang_pred for r in identify_languages(texts, model, ["text"]).collect()] == ["rare", "common"]
+
+
 def test_licence_notices(spark):
     texts = [prose(30) for _ in range(200)]
     texts += ["Intro.\nReleased under the MIT License.", "A driving license is needed for this job", None, ""]
