@@ -21,7 +21,7 @@ from parcela.session import fresh_workspace
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without a letter of text, whose language cannot be told."""
+    """Drops documents whose language cannot be told: without letters, or with no word or letter group that is known."""
     places = [f"column_{i}" for i in range(len(docs.columns))]  # names of the input may clash with new ones
     text = places[docs.columns.index("text")]
     known = identify_languages(docs.toDF(*places), train_language_model(docs), places, text)

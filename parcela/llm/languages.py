@@ -26,8 +26,8 @@ WORDS = re.compile(r"[^\W\d_]{1,64}").findall
 
 
 def letter_groups(word: str, size: int) -> list[str]:
-    """The letter groups of one size of a word with a space on both sides."""
-    padded = f" {word} "
+    """The letter groups of one size of a word, with a space on both sides if they are of two letters or more."""
+    padded = f" {word} " if size > 1 else word
     return [padded[i : i + size] for i in range(len(padded) - size + 1)]
 
 
@@ -40,7 +40,7 @@ class LanguageModel:
     table: np.ndarray
 
     def score_word(self, word: str) -> bytes:
-        """Log probabilities of a word per language, as 32-bit floats."""
+        """Log probabilities of a word per language, as 32-bit floats; all zero if nothing of it is known."""
         row = self.rows.get(f"w{word}")
         if row is None:
             return self._score_groups(word).astype(np.float32).tobytes()
@@ -48,8 +48,9 @@ class LanguageModel:
 
     def _score_groups(self, word: str) -> np.ndarray:
         for size in range(min(LONGEST_GROUP, len(word) + 2), 0, -1):
-            known = [row for group in letter_groups(word, size) if (row := self.rows.get(f"g{group}")) is not None]
-            if 2 * len(known) >= len(word) + 3 - size:
+            groups = letter_groups(word, size)
+            known = [row for group in groups if (row := self.rows.get(f"g{group}")) is not None]
+            if 2 * len(known) >= len(groups):
                 return self.table[known].mean(axis=0)
         return np.zeros(len(self.languages))
 
@@ -108,14 +109,16 @@ def train_language_model(
     kinds = np.array([0 if unit[0] == "w" else len(unit) - 1 for unit, _ in counts], dtype=int)
     for kind in set(kinds.tolist()):
         table[kinds == kind] /= table[kinds == kind].sum(axis=0)
-    return LanguageModel(languages, {unit: i for i, (unit, _) in enumerate(counts)}, np.log(table).astype(np.float32))
+    logs = np.minimum(np.log(table), -1e-6)  # zero is for unknown words
+    return LanguageModel(languages, {unit: i for i, (unit, _) in enumerate(counts)}, logs.astype(np.float32))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, keep: list[str], text: str = "text") -> DataFrame:
     """The ``keep`` columns plus ``lang_pred`` and ``score`` (its probability, 0 to 1) of every whole text.
 
-    A null text, one without letters, and any text under a model that learned
-    nothing are ``und`` with score 0. Ties go to the first language by name.
+    A null text, one without letters, and one of whose words the model knows
+    neither the word nor letter groups, as in a script that it never saw, are
+    ``und`` with score 0. Ties go to the first language by name.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)  # bounded by the training sample
 
@@ -129,6 +132,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, keep: list[st
             if not words or not width:
                 return UNDETERMINED, 0.0
             total = np.frombuffer(b"".join(map(scores.__getitem__, words)), np.float32).reshape(-1, width).sum(0, float)
+            if not total.any():
+                return UNDETERMINED, 0.0
             odds = np.exp(total - total.max())
             best = int(odds.argmax())
             return model.languages[best], float(odds[best] / odds.sum())

@@ -117,7 +117,7 @@ def test_languages_of_held_out_texts(spark, medium):
     assert sum(right) >= 0.97 * len(right)
     odd = spark.createDataFrame([(1, None), (2, "12 !"), (3, "x" * 500), (4, "语言")], "doc_id long, text string")
     found = identify_languages(odd, model, ["doc_id"]).collect()
-    assert [r.lang_pred == "und" for r in found] == [True, True, False, False]
+    assert [r.lang_pred == "und" for r in found] == [True, True, False, True]
     assert all(0 <= r.score <= 1 for r in found)
     nothing = train_language_model(documents.limit(0))
     assert {r.lang_pred for r in identify_languages(odd, nothing, ["doc_id"]).collect()} == {"und"}
