@@ -19,6 +19,8 @@ from parcela.llm.pieces import decode_pieces, encode_pieces
 from parcela.llm.secret_scan import mask_secrets
 from parcela.session import fresh_workspace
 
+ROW = "corpus_row_number"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents whose language cannot be told: without letters, or with no word or letter group that is known."""
@@ -28,18 +30,29 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return known.where(F.col("lang_pred") != UNDETERMINED).select(places).toDF(*docs.columns)
 
 
+def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own in ``ROW``, since ids may be null or repeated; written, so that it stays."""
+    written = fresh_workspace(spark, "numbered")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(written)
+    return spark.read.parquet(written)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of every group of near duplicates."""
-    first = group_near_duplicates(docs, words=3, radius=2).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keeps one row of every group of near duplicates: that with the smallest id, null ids last."""
+    numbered = number_rows(spark, docs)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    groups = group_near_duplicates(numbered.select(place.alias("place"), "text"), "place", words=3, radius=2)
+    first = groups.where(F.col(f"place.{ROW}") == F.col(f"component_id.{ROW}")).select(f"place.{ROW}")
+    return numbered.join(first, ROW, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that contain an item of the benchmark."""
-    found = find_contamination(docs, queries.table(spark, folder, "benchmark")).select("doc_id").distinct()
+    numbered = number_rows(spark, docs)
+    found = find_contamination(numbered, queries.table(spark, folder, "benchmark"), ROW).select(ROW).distinct()
     written = fresh_workspace(spark, "contaminated")
     found.write.parquet(written)
-    return docs.join(spark.read.parquet(written), "doc_id", "left_anti").select(docs.columns)
+    return numbered.join(spark.read.parquet(written), ROW, "left_anti").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

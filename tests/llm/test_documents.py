@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from corpus_pipeline import drop_benchmark_passages, drop_near_duplicates
 from parcela.llm.components import connected_components
 from parcela.llm.contamination import find_contamination
 from parcela.llm.fingerprints import allocate_thresholds, group_near_duplicates, near_fingerprints, simhash
@@ -211,3 +212,15 @@ def test_page_text_drops_rare_templates_of_large_hosts(spark):
     rows += [(100 + i, "http://a.example/y", "<body><div>Page that was read often</div></body>") for i in range(8)]
     found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
     assert [r.text for r in found] == [f"Text {i}\n\nSame words" for i in range(100)] + ["Page that was read often"] * 8
+
+
+def test_corpus_stages_with_null_and_repeated_ids(spark, tmp_path):
+    copied, item = prose(200), prose(30)
+    texts = [(None, prose(200)), (None, copied), (4, copied), (4, copied), (6, prose(200)), (6, prose(200)), (None, f"{prose(99)} {item}")]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    kept = drop_near_duplicates(spark, documents, "")
+    expected = Counter([texts[0], texts[2], *texts[4:]])
+    assert Counter(map(tuple, kept.collect())) == expected
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = drop_benchmark_passages(spark, kept, str(tmp_path))
+    assert Counter(map(tuple, clean.collect())) == expected - Counter([texts[6]])
