@@ -22,6 +22,7 @@ from parcela.llm.manifest import verify_rows
 from parcela.llm.personal_data import find_personal_data, train_span_classifier
 from parcela.llm.pieces import decode_pieces, encode_pieces
 from parcela.llm.quality import measure_quality
+from parcela.llm.repeats import remove_repeats
 from parcela.llm.secret_scan import scan_secrets
 from parcela.llm.token_counts import count_tokens
 from parcela.session import workspace
@@ -110,6 +111,12 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *counts, digest("base_spans").alias("base_sha256"), "spans")
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in passages of 35 words that repeat, and a digest of the others."""
+    found = remove_repeats(table(spark, folder, "documents"), ["doc_id"], length=35)
+    return found.select("doc_id", "n_words", "n_removed", digest("kept").alias("kept_sha256"))
+
+
 def manifest_entries(spark: SparkSession, folder: str) -> DataFrame:
     """The manifest's entry of every document, with a fifth of them altered afterwards (capitals made small)."""
     fields = ["doc_id", "source", "lang", "n_chars", "text"]
