@@ -8,7 +8,6 @@ folder that the environment variable ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
-import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,6 @@ from parcela.llm.fingerprints import group_near_duplicates
 from parcela.llm.languages import held_out, identify_languages, train_language_model
 from parcela.llm.licences import find_licences, train_licence_model
 from parcela.llm.page_text import extract_text
-from parcela.llm.manifest import verify_rows
 from parcela.llm.personal_data import find_personal_data, train_span_classifier
 from parcela.llm.pieces import decode_pieces, encode_pieces
 from parcela.llm.quality import measure_quality
@@ -115,12 +113,3 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document lie in passages of 35 words that repeat, and a digest of the others."""
     found = remove_repeats(table(spark, folder, "documents"), ["doc_id"], length=35)
     return found.select("doc_id", "n_words", "n_removed", digest("kept").alias("kept_sha256"))
-
-
-def manifest_entries(spark: SparkSession, folder: str) -> DataFrame:
-    """The manifest's entry of every document, with a fifth of them altered afterwards (capitals made small)."""
-    fields = ["doc_id", "source", "lang", "n_chars", "text"]
-    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    altered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    now = {"text": F.when(altered, small).otherwise(F.col("text"))}
-    return verify_rows(table(spark, folder, "documents"), fields=fields, current=now)
