@@ -27,7 +27,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
+from sentencepiece import sentencepiece_model_pb2
 
 from parcela.llm.batches import Memo, add_columns, kept, texts
 
@@ -82,9 +82,9 @@ class PieceModel:
         self.words = None if spaced else ANY_WORDS if crossing else WORDS
         self.merges = Memo(self._merges, limit=50_000)
         self.longest = Memo(self._longest, limit=100_000)
-        self.fitting = Memo(self._fits, limit=200_000)
+        self.fitting = Memo(self._fits, limit=120_000)
         self.codes = Memo(self._bytes_of, limit=50_000)
-        self.encoded = Memo(self._encode_word, limit=200_000)
+        self.encoded = Memo(self._encode_word, limit=150_000)
         surfaces = {i: piece.replace(SPACE, " ") for i, piece, _ in normal}
         # A byte over 127 stands as a lone surrogate until all bytes of its character are there.
         surfaces |= {i: chr(b if b < 128 else 0xDC00 + b) for b, i in self.bytes.items()}
@@ -195,16 +195,35 @@ def encode_pieces(
 
     def make():
         encode = kept(PieceModel, model).encode
+        return lambda column: [_id_lists([encode(value) for value in texts(column)])]
+
+    return add_columns(frame, [text], keep, f"`{ids}` array<int>", make)
+
+
+def _id_lists(encoded: list[bytes]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, encoded)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
+
+
+def round_trip_pieces(
+    frame: DataFrame, model_path: str | Path, keep: list[str], text: str = "text", ids: str = "ids", decoded: str = "decoded"
+) -> DataFrame:
+    """Adds the ids of every whole text and the text that they decode to, as the two steps one after the other would.
+
+    A task then needs one Python worker and one copy of the model in place of two.
+    """
+    model = Path(model_path).read_bytes()
+
+    def make():
+        pieces = kept(PieceModel, model)
 
         def work(column: pa.Array) -> list:
-            encoded = [encode(value) for value in texts(column)]
-            ends = np.cumsum([0, *map(len, encoded)]) // 4
-            values = np.frombuffer(b"".join(encoded), np.int32)
-            return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))]
+            encoded = [pieces.encode(value) for value in texts(column)]
+            return [_id_lists(encoded), pa.array((pieces.decode(memoryview(i).cast("i").tolist()) for i in encoded), pa.string())]
 
         return work
 
-    return add_columns(frame, [text], keep, f"`{ids}` array<int>", make)
+    return add_columns(frame, [text], keep, f"`{ids}` array<int>, `{decoded}` string", make)
 
 
 def decode_pieces(

@@ -18,7 +18,7 @@ from parcela.llm.languages import held_out, identify_languages, train_language_m
 from parcela.llm.licences import find_licences, train_licence_model
 from parcela.llm.page_text import extract_text
 from parcela.llm.personal_data import find_personal_data, train_span_classifier
-from parcela.llm.pieces import decode_pieces, encode_pieces
+from parcela.llm.pieces import round_trip_pieces
 from parcela.llm.quality import measure_quality
 from parcela.llm.repeats import remove_repeats
 from parcela.llm.secret_scan import scan_secrets
@@ -42,10 +42,8 @@ def digest(text: str | Column) -> Column:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token number and digests of the SentencePiece ids and of the text decoded from them, per document."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    encoded = encode_pieces(table(spark, folder, "documents"), model, ["doc_id"])
-    decoded = decode_pieces(encoded, model, ["doc_id", "ids"])
-    return decoded.select(
+    encoded = round_trip_pieces(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"), ["doc_id"])
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         digest(F.array_join("ids", ",")).alias("ids_sha256"),

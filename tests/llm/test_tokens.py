@@ -11,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from parcela.llm.batches import Memo
-from parcela.llm.pieces import PieceModel, decode_pieces, encode_pieces
+from parcela.llm.pieces import PieceModel, decode_pieces, encode_pieces, round_trip_pieces
 from parcela.llm.token_counts import TokenCounter, count_tokens
 
 PARTS = [" ", "  ", "▁", "a", "the", "\n", "\t", "é", "é", "😀", "ẞ", "梦", "1", "23", "_", "{", "\\", "(", "²", ".", "...", "->", "\x00"]
@@ -52,6 +52,8 @@ def test_pieces_round_trip_in_spark(spark, folder):
     assert [r.decoded for r in decoded] == [r.text or "" for r in decoded]
     assert [len(r.ids) > 0 for r in decoded] == [True, True, False, False]
     assert encode_pieces(documents.limit(0), path, ["doc_id"]).count() == 0
+    assert round_trip_pieces(documents, path, ["text"]).drop("ids").collect() == [(r.text, r.decoded) for r in decoded]
+    assert sorted(r.ids for r in round_trip_pieces(documents, path, ["doc_id"]).collect()) == sorted(r.ids for r in decoded)
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
