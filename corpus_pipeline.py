@@ -15,7 +15,7 @@ from parcela.llm import queries
 from parcela.llm.contamination import find_contamination
 from parcela.llm.fingerprints import group_near_duplicates
 from parcela.llm.languages import UNDETERMINED, identify_languages, train_language_model
-from parcela.llm.pieces import decode_pieces, encode_pieces
+from parcela.llm.pieces import round_trip_pieces
 from parcela.llm.secret_scan import mask_secrets
 from parcela.session import fresh_workspace
 
@@ -63,10 +63,9 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The SentencePiece ids of every text, and whether decoding them gives the text back."""
     model = queries.tokenizer_file("piece_bpe_32k.model")
-    encoded = encode_pieces(docs, model, ["doc_id", "lang", "source", "text"])
-    decoded = decode_pieces(encoded, model, ["doc_id", "lang", "source", "text", "ids"])
+    encoded = round_trip_pieces(docs, model, ["doc_id", "lang", "source", "text"])
     same = F.coalesce("text", F.lit("")) == F.col("decoded")
-    return decoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), same.alias("round_trip"))
+    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), same.alias("round_trip"))
 
 
 STAGES = [
