@@ -165,9 +165,12 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _settle(table: pa.Table) -> pa.Table:
     """For the hashes that each block sent to a bucket, a bit each: whether it came more than once."""
     sent = [np.frombuffer(hashes, np.uint64) for hashes in table["hashes"].to_pylist()]
-    every = np.sort(np.concatenate(sent))
-    repeated = np.unique(every[1:][every[1:] == every[:-1]])
-    bits = [np.packbits(np.isin(hashes, repeated, kind="sort")).tobytes() for hashes in sent]
+    every = np.concatenate(sent)
+    ordered = np.sort(every)
+    repeated = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    places = np.searchsorted(repeated, every)
+    found = (places < len(repeated)) & (np.append(repeated, every[:1])[places] == every)
+    bits = [np.packbits(part).tobytes() for part in np.split(found, np.cumsum([len(hashes) for hashes in sent])[:-1])]
     return pa.table({"block": table["block"], "bucket": table["bucket"], "bits": pa.array(bits, pa.binary()), "any": [len(repeated) > 0] * len(sent)})
 
 
