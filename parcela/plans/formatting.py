@@ -138,6 +138,7 @@ def format_listings_frame(
     boundaries: DataFrame,
     drop_sparse: bool = True,
     where: Column | None = None,
+    id_out: str | None = None,
 ) -> DataFrame:
     """The formatted listings table as a lazy plan (one data-dependent profile job).
 
@@ -146,7 +147,7 @@ def format_listings_frame(
     only some rows; it is applied before deduplication (a row filter commutes
     with it), so the shuffle carries only wanted rows, while the sparse-column
     decision still sees every row. It must not use ``neighborhood``, which is
-    replaced afterwards.
+    replaced afterwards. ``id_out`` names a column for the polygon's id.
     """
     rows = listing_frame(listings)
     drop = sparse_columns(rows, 0.8, distinct=True) if drop_sparse else []
@@ -157,7 +158,7 @@ def format_listings_frame(
         cleaned = dedup_by_key(cleaned, ["_id"])
     return nearest_polygon_join(
         cleaned, neighbourhood_layer(boundaries), x="longitude", y="latitude",
-        id_out=None, name_out="neighborhood",
+        id_out=id_out, name_out="neighborhood",
     )
 
 

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import unicodedata
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcela.operators.borders import shared_borders
 from parcela.operators.reshape import rename_columns
+from parcela.operators.similar_texts import similar_texts
 from parcela.operators.spatial import nearest_polygon_join as assign_polygons
 from parcela.plans import formatting as FMT
 from parcela.plans import presets as P
+from parcela.sources.zones import zone_read, zone_write
 
-# Accented letters and their plain forms, in matching positions, for name normalisation.
-ACCENTED = "àáâäãåèéêëìíîïòóôöõùúûüýÿñçÀÁÂÄÃÅÈÉÊËÌÍÎÏÒÓÔÖÕÙÚÛÜÝÑÇ"
-UNACCENTED = "aaaaaaeeeeiiiiooooouuuuyyncAAAAAAEEEEIIIIOOOOOUUUUYNC"
+# Latin letters that are written as one character with their accent, and their plain forms in matching positions.
+LETTERS = {chr(code): unicodedata.normalize("NFD", chr(code))[0] for code in (*range(0xC0, 0x250), *range(0x1E00, 0x1F00))}
+ACCENTED, UNACCENTED = map("".join, zip(*((letter, plain) for letter, plain in LETTERS.items() if letter != plain)))
 
 
 def _listing_points(spark: SparkSession, landing: str) -> DataFrame:
@@ -95,39 +99,45 @@ def polygon_assignment_audit(spark: SparkSession, landing: str) -> DataFrame:
 
 def normal_form(c: Column) -> Column:
     """Lower case, accents removed, hyphens and apostrophes as spaces, spaces collapsed and trimmed."""
-    plain = F.translate(c, ACCENTED, UNACCENTED)
+    plain = F.regexp_replace(F.translate(c, ACCENTED, UNACCENTED), r"\p{M}+", "")
     spaced = F.regexp_replace(F.lower(plain), r"[-'’]", " ")
     return F.trim(F.regexp_replace(spaced, r"\s+", " "))
 
 
-def source_names(spark: SparkSession, landing: str) -> DataFrame:
-    """Distinct ``(source, source_name)`` of income, incidents and listings."""
+def source_names(spark: SparkSession, landing: str, listings: DataFrame | None = None) -> DataFrame:
+    """Distinct ``(source, source_name)`` of income, incidents and listings (those of the landing folder by default)."""
     docs = rename_columns(P.read(spark, landing, P.INCOME), P.INCOME_NAME_ALIASES)
     income = docs.select(F.lit("income").alias("source"), F.col("neigh_name").alias("source_name"))
     rows, _ = FMT.incident_rows(P.read(spark, landing, P.INCIDENT_LINES))
     incidents = rows.select(F.lit("incidents").alias("source"), F.col("Nom_barri").alias("source_name"))
-    listings = _listing_points(spark, landing).select(
+    listings = (listings or _listing_points(spark, landing)).select(
         F.lit("listings").alias("source"), F.col("neighborhood").alias("source_name"))
     names = reduce(DataFrame.unionByName, [income, incidents, listings])
     return names.where(F.col("source_name").isNotNull()).dropDuplicates()
 
 
+def lookup_names(lookups: DataFrame) -> DataFrame:
+    """``form, _id`` of every normalised name in the lookup records."""
+    forms = [
+        lookups.select(F.col(key).alias("form"), "_id").where(F.col("form").isNotNull())
+        for key in ("neighborhood_name", "ne_n")
+        if key in lookups.columns
+    ]
+    return reduce(DataFrame.unionByName, forms).dropDuplicates()
+
+
+def canonical_names(lookups: DataFrame) -> DataFrame:
+    """``_id, canonical``: one canonical name per lookup id."""
+    present = [c for c in ("neighborhood_reconciled", "ne_re") if c in lookups.columns]
+    names = lookups.groupBy("_id").agg(*[F.max(c).alias(c) for c in present])
+    return names.select("_id", F.coalesce(*present).alias("canonical"))
+
+
 def reconcile_frame(names: DataFrame, lookups: DataFrame) -> DataFrame:
     """Matches names to lookup ids by normal form; unmatched names are kept and flagged."""
-    forms = []
-    for key in ("neighborhood_name", "ne_n"):
-        if key in lookups.columns:
-            forms.append(lookups.select(F.col(key).alias("__form"), "_id").where(F.col("__form").isNotNull()))
-    form_ids = reduce(DataFrame.unionByName, forms).dropDuplicates()
-    canon_cols = [F.max(c).alias(c) for c in ("neighborhood_reconciled", "ne_re") if c in lookups.columns]
-    canon = lookups.groupBy("_id").agg(*canon_cols).select(
-        F.col("_id").alias("__cid"),
-        F.coalesce(*[F.col(c) for c in ("neighborhood_reconciled", "ne_re") if c in lookups.columns]).alias("canonical"),
-    )
-    keyed = names.withColumn("__form", normal_form(F.col("source_name")))
-    matched = keyed.join(form_ids, "__form", "left").groupBy("source", "source_name").agg(F.min("_id").alias("_id"))
-    out = matched.join(canon, matched["_id"] == canon["__cid"], "left")
-    return out.select(
+    keyed = names.withColumn("form", normal_form(F.col("source_name")))
+    matched = keyed.join(lookup_names(lookups), "form", "left").groupBy("source", "source_name").agg(F.min("_id").alias("_id"))
+    return matched.join(canonical_names(lookups), "_id", "left").select(
         "source", "source_name", "_id", "canonical", F.col("_id").isNotNull().alias("matched")
     )
 
@@ -138,18 +148,71 @@ def reconcile_names(spark: SparkSession, landing: str) -> DataFrame:
     return reconcile_frame(source_names(spark, landing), lookups)
 
 
+def without_article(form: Column) -> Column:
+    """A normalised name without its leading article, if more words follow."""
+    return F.regexp_replace(form, f"^({'|'.join(P.ARTICLES)}) (?=.)", "")
+
+
+def fuzzy_reconcile_frame(names: DataFrame, lookups: DataFrame, most_edits: int = 2) -> DataFrame:
+    """The names that ``reconcile_frame`` leaves unmatched, with the lookup name that needs the fewest edits.
+
+    ``edits`` counts inserted, deleted and replaced characters between both
+    names in normal form without article. Names further than ``most_edits`` from
+    every lookup name, and names of which nothing is left, get NULLs. On a tie
+    the smallest ``_id`` wins.
+    """
+    unmatched = reconcile_frame(names, lookups).where(~F.col("matched")).select("source", "source_name")
+    keyed = unmatched.withColumn("form", without_article(normal_form(F.col("source_name"))))
+    known = lookup_names(lookups).select(without_article(normal_form(F.col("form"))).alias("known"), "_id")
+    near = similar_texts(keyed.select("form"), known.select("known"), "form", "known", most_edits)
+    best = near.join(known, "known").groupBy("form").agg(F.min(F.struct("edits", "_id")).alias("best"))
+    found = keyed.join(best, "form", "left").select("source", "source_name", F.col("best._id").alias("_id"), F.col("best.edits").alias("edits"))
+    return found.join(canonical_names(lookups), "_id", "left").select("source", "source_name", "_id", "canonical", "edits")
+
+
+def fuzzy_reconcile_names(spark: SparkSession, landing: str, listings: DataFrame | None = None) -> DataFrame:
+    """Canonical names for the neighbourhood names that exact reconciliation leaves unmatched."""
+    return fuzzy_reconcile_frame(source_names(spark, landing, listings), FMT.lookup_rows(P.read(spark, landing, P.LOOKUPS)))
+
+
+def adjacency_frame(boundaries: DataFrame) -> DataFrame:
+    """Neighbourhoods that share a border, lower id first, with its length in the layer's metres."""
+    kind, value = P.NEIGHBOURHOOD_TYPE
+    features = FMT.scan_polygons_frame(boundaries.where(F.col(kind) == value)).dropDuplicates(["feature_id"])
+    names = features.select("feature_id", "NOM")
+    borders = shared_borders(features, "feature_id", "polygons")
+    first, second = (names.toDF(key, name) for key, name in (("feature_id", "neighborhood"), ("neighbor_id", "neighbor")))
+    return borders.toDF("feature_id", "neighbor_id", "border_m").join(first, "feature_id").join(second, "neighbor_id").select(
+        "feature_id", "neighbor_id", "neighborhood", "neighbor", "border_m")
+
+
+def neighborhood_adjacency(spark: SparkSession, landing: str) -> DataFrame:
+    """Which neighbourhoods border each other, and for how many metres."""
+    return adjacency_frame(P.read(spark, landing, P.BOUNDARIES))
+
+
 def neighborhood_mismatch_report(spark: SparkSession, landing: str) -> DataFrame:
     """Per listing row the site's neighbourhood beside the one its coordinates give, and whether they differ.
 
     The site's name is first reconciled to its canonical form; a name that matches
     no lookup record, or a row without coordinates, is undecided (NULL), not wrong.
-    The share of wrong names is the mean of ``site_wrong`` over the decided rows.
+    The share of wrong names over the decided rows is stored as ``neighborhood_mismatch_share`` in the report zone.
     """
     points = _listing_points(spark, landing).select(
         "propertyCode", "snapshot", F.col("neighborhood").alias("site_neighborhood"), "longitude", "latitude")
     placed = assign_polygons(points, _layer(spark, landing), x="longitude", y="latitude",
                              id_out=None, name_out="polygon_neighborhood")
-    return mismatches(placed, FMT.lookup_rows(P.read(spark, landing, P.LOOKUPS)))
+    root, name = P.zones(spark, landing), "neighborhood_mismatches"
+    zone_write(mismatches(placed, FMT.lookup_rows(P.read(spark, landing, P.LOOKUPS))), root, P.REPORT_ZONE, name)
+    rows = zone_read(spark, root, P.REPORT_ZONE, name)
+    zone_write(wrong_share(rows), root, P.REPORT_ZONE, "neighborhood_mismatch_share")
+    return rows
+
+
+def wrong_share(rows: DataFrame) -> DataFrame:
+    """One row: ``decided, wrong, share`` of the mismatch report; the share is NULL if no row is decided."""
+    counts = rows.agg(F.count("site_wrong").alias("decided"), F.count_if("site_wrong").alias("wrong"))
+    return counts.withColumn("share", F.col("wrong") / F.nullif(F.col("decided"), F.lit(0)))
 
 
 def mismatches(placed: DataFrame, lookups: DataFrame) -> DataFrame:

@@ -66,6 +66,12 @@ LOOKUP_KEYS = [
     "district", "district_name", "district_reconciled", "neighborhood_id", "di", "di_n", "di_re", "ne_id",
 ]
 
+# Leading articles of Catalan place names, in normal form.
+ARTICLES = ["el", "la", "els", "les", "l"]
+
+# Where reports keep their tables.
+REPORT_ZONE = "reports"
+
 # Boundary features that are neighbourhoods.
 NEIGHBOURHOOD_TYPE = ("TIPUS_UA", "BARRI")
 
