@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS = 6371009.0
 AXES = ("x", "y", "z")
+# More than rounding can change a distance.
+SLACK_M = 0.001
 # Cells per axis at the finest level: 2 to this power. Three axes fit one 64-bit number.
 GRID_BITS = 20
 
@@ -50,21 +52,18 @@ def _spread(value: Column) -> Column:
     return value
 
 
-def _enough_near(points: DataFrame, groups: list[str], count: int) -> Column:
-    """For every point the smallest level at which its own cell surely holds ``count`` points of its group.
+def _enough_near(groups: list[str], count: int) -> Column:
+    """A distance within which every point surely has ``count`` points of its group, itself included; NULL if unknown.
 
-    Along the interleaved cell numbers (``path``) a cell's points lie side by
-    side. So the numbers of ``count`` neighbours tell which cell they share. Each
-    range partition is looked at alone: at its ends a larger cell may be named
-    than needed, which costs time but changes no result.
+    Along the interleaved cell numbers (``path``) points that are close on the
+    ground mostly follow each other, so those around a point in that order give
+    a good bound. Each range partition is looked at alone: at its ends the bound
+    may be larger than needed, which costs time but changes no result.
     """
-    window = Window.partitionBy("part", *groups).orderBy("path")
-    options = []
-    for before in range(count):
-        first, last = F.lag("path", before).over(window), F.lead("path", count - 1 - before).over(window)
-        apart = first.bitwiseXOR(last)
-        options.append(F.when(apart == 0, 0).otherwise(F.ceil(F.length(F.bin(apart)) / 3)))
-    return F.coalesce(F.least(*options), F.lit(GRID_BITS)).cast("int")
+    window = Window.partitionBy("part", *groups).orderBy("path").rowsBetween(1 - count, count - 1)
+    around = F.collect_list(F.struct("lat", "lon")).over(window)
+    distances = F.transform(around, lambda other: ground_distance(F.col("lat"), F.col("lon"), other["lat"], other["lon"]))
+    return F.get(F.array_sort(distances), F.lit(count - 1))
 
 
 def nearest_neighbours(points: DataFrame, key: str, groups: list[str], latitude: str, longitude: str, count: int) -> DataFrame:
@@ -74,8 +73,8 @@ def nearest_neighbours(points: DataFrame, key: str, groups: list[str], latitude:
     key comes first. A place where many points lie together is looked up once,
     and only its ``count + 1`` smallest keys can be anyone's neighbours.
     Everywhere else the size of the cells follows the density: each place searches
-    the cells around it at the smallest level that surely holds enough points,
-    so crowded areas use small cells.
+    as far as it surely finds enough points, in cells of about that size, so
+    crowded areas use small cells.
     """
     place = [*groups, "lat", "lon"]
     points = points.select(F.col(key).alias("key"), *groups, F.col(latitude).alias("lat"), F.col(longitude).alias("lon"))
@@ -85,22 +84,25 @@ def nearest_neighbours(points: DataFrame, key: str, groups: list[str], latitude:
     corner = kept.agg(*[F.min(a).alias(a) for a in AXES], F.greatest(*[F.max(a) - F.min(a) for a in AXES]).alias("extent"))
     corner = corner.select(F.struct("*").alias("corner")).scalar()
     unit = F.greatest(F.col("corner.extent"), F.lit(1.0)) / (2**GRID_BITS - 1)
-    cells = {a: F.floor((F.col(a) - F.col(f"corner.{a}")) / unit).cast("long") for a in AXES}
-    kept = kept.withColumn("corner", corner).select("key", *place, *[cell.alias(a) for a, cell in cells.items()])
-    path = reduce(Column.bitwiseOR, [F.shiftleft(_spread(F.col(a)), i) for i, a in enumerate(AXES)])
+    kept = kept.withColumn("corner", corner).select("key", *place, unit.alias("unit"), *[(F.col(a) - F.col(f"corner.{a}")).alias(a) for a in AXES])
+    path = reduce(Column.bitwiseOR, [F.shiftleft(_spread(F.floor(F.col(a) / F.col("unit")).cast("long")), i) for i, a in enumerate(AXES)])
     dealt = kept.withColumn("path", path).repartitionByRange(*groups, "path").withColumn("part", F.spark_partition_id())
-    levelled = dealt.withColumn("level", _enough_near(dealt, groups, count + 1) + 1)
+    bound = F.coalesce(_enough_near(groups, count + 1) + SLACK_M, F.lit(float("inf")))
 
-    asked = levelled.groupBy(*place, *AXES).agg(F.min("level").alias("level"))
-    levels = F.explode(F.sequence(F.lit(1), F.lit(GRID_BITS + 1)))
+    def cell(position: Column) -> Column:
+        return F.floor(position / (F.col("unit") * F.pow(F.lit(2.0), F.col("level")))).cast("long")
+
+    asked = dealt.withColumn("bound", bound).groupBy(*place, *AXES, "unit").agg(F.min("bound").alias("bound"))
+    asked = asked.withColumn("reach", F.least("bound", F.col("unit") * 2**GRID_BITS))  # no axis is longer
+    level = F.ceil(F.log2(F.greatest(F.col("reach") / F.col("unit"), F.lit(1.0))))
+    asked = asked.withColumn("level", F.least(level, F.lit(GRID_BITS)).cast("int"))
     used = asked.select("level").distinct()
-    listed = kept.withColumn("level", levels).join(F.broadcast(used), "level", "left_semi")  # at most 21 levels
-    listed = listed.select("key", *groups, "level", F.col("lat").alias("to_lat"), F.col("lon").alias("to_lon"), *[F.expr(f"shiftright({a}, level)").alias(a) for a in AXES])
+    listed = kept.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(GRID_BITS)))).join(F.broadcast(used), "level", "left_semi")  # at most 21 levels
+    listed = listed.select("key", *groups, "level", F.col("lat").alias("to_lat"), F.col("lon").alias("to_lon"), *[cell(F.col(a)).alias(a) for a in AXES])
     for a in AXES:
-        own = F.expr(f"shiftright({a}, level)")
-        asked = asked.withColumn(a, F.explode(F.sequence(own - 1, own + 1)))
+        asked = asked.withColumn(a, F.explode(F.sequence(cell(F.col(a) - F.col("reach")), cell(F.col(a) + F.col("reach")))))
     met = asked.join(listed, [*groups, "level", *AXES])
-    met = met.select(*place, "key", ground_distance(F.col("lat"), F.col("lon"), F.col("to_lat"), F.col("to_lon")).alias("distance_m"))
+    met = met.select(*place, "key", ground_distance(F.col("lat"), F.col("lon"), F.col("to_lat"), F.col("to_lon")).alias("distance_m"), "bound").where("distance_m <= bound")
     order = F.row_number().over(Window.partitionBy(*place).orderBy("distance_m", "key"))
     best = met.withColumn("order", order).where(F.col("order") <= count + 1)
     lists = best.groupBy(*place).agg(F.array_sort(F.collect_list(F.struct("distance_m", F.col("key").alias("neighbour")))).alias("near"))

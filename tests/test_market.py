@@ -11,7 +11,7 @@ from statistics import median
 from pyspark.sql import functions as F
 
 from parcela.operators.as_of import latest_as_of
-from parcela.operators.nearby import EARTH_RADIUS
+from parcela.operators.nearby import EARTH_RADIUS, nearest_neighbours
 from parcela.plans import market as M
 
 LISTING = (
@@ -88,6 +88,14 @@ def test_comparables_equal_all_pairs(spark):
         assert all(abs(g[2] - e[2]) < 1e-3 for g, e in zip(got, near))
 
 
+def test_few_far_points_are_all_neighbours(spark):
+    places = [("a", 0.0, 0.5), ("b", 0.3, 0.9), ("c", 45.0, 180.0)]
+    points = spark.createDataFrame([(code, "g", lat, lon) for code, lat, lon in places], "code string, kind string, lat double, lon double")
+    for frame, size in ((points, 3), (points.where("code < 'c'"), 2)):
+        found = nearest_neighbours(frame, "code", ["kind"], "lat", "lon", 5).collect()
+        assert {(r.code, r.neighbour) for r in found} == {(a, b) for a in "abc"[:size] for b in "abc"[:size] if a != b}
+
+
 def test_relisted_flats_equal_all_pairs(spark):
     draw = random.Random(4)
     rows, flats = [], {}
