@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Decimal digits of the integer types.
+_DIGITS = {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10, T.LongType: 19}
 # Numeric types from narrowest to widest.
 _NUMERIC_ORDER = [T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType]
 
@@ -35,6 +37,11 @@ def widen(a: T.DataType, b: T.DataType) -> T.DataType:
         return b
     if isinstance(b, T.NullType):
         return a
+    # An integer next to a decimal is a decimal without fraction, so that no digit is lost.
+    if isinstance(a, T.DecimalType) and type(b) in _DIGITS:
+        b = T.DecimalType(_DIGITS[type(b)], 0)
+    elif isinstance(b, T.DecimalType) and type(a) in _DIGITS:
+        a = T.DecimalType(_DIGITS[type(a)], 0)
     if isinstance(a, T.DecimalType) and isinstance(b, T.DecimalType):
         scale = max(a.scale, b.scale)
         whole = max(a.precision - a.scale, b.precision - b.scale)

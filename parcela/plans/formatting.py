@@ -85,9 +85,16 @@ def neighbourhood_layer(boundaries: DataFrame) -> DataFrame:
     return polygon_layer(neighbourhood_polygons(boundaries), "feature_id", "NOM", "polygons")
 
 
-def vertices_lonlat(boundaries: DataFrame) -> DataFrame:
-    """One row per vertex of each distinct feature, converted to degrees."""
-    polys = to_lonlat(scan_polygons_frame(dedup_rows(boundaries)))
+def require_crs(features: DataFrame, crs: str) -> DataFrame:
+    """The features; one in any other coordinate system than ``crs``, or in an unknown one, raises."""
+    message = F.concat(F.lit(f"coordinates must be in {crs}, not in "), F.coalesce("crs", F.lit("an unknown system")))
+    return features.withColumn("crs", F.when(F.col("crs") == crs, F.col("crs")).otherwise(F.raise_error(message)))
+
+
+def vertices_lonlat(boundaries: DataFrame, crs: str | None = None) -> DataFrame:
+    """One row per vertex of each distinct feature, converted to degrees; with ``crs`` no other system is accepted."""
+    features = dedup_rows(boundaries)
+    polys = to_lonlat(scan_polygons_frame(require_crs(features, crs) if crs else features))
     parts = polys.select("feature_id", F.posexplode("polygons").alias("part", "rings"))
     rings = parts.select("feature_id", "part", F.posexplode("rings").alias("ring", "vertices"))
     verts = rings.select("feature_id", "part", "ring", F.posexplode("vertices").alias("vertex", "v"))

@@ -152,13 +152,12 @@ def approx_top_values(spark: SparkSession, landing: str) -> DataFrame:
     """
     rows = _listings(spark, landing)
     text = rows.select(*[_as_text(rows, c).alias(c) for c in APPROX_TOP_COLUMNS])
-    candidates = text.stat.freqItems(APPROX_TOP_COLUMNS, support=FREQUENT_SHARE * 0.5)
-    cand = candidates.select(
-        F.inline(F.array(*[
-            F.struct(F.lit(c).alias("column"), F.col(f"{c}_freqItems").alias("values"))
-            for c in APPROX_TOP_COLUMNS
-        ]))
-    ).select("column", F.explode("values").alias("value")).where(F.col("value").isNotNull())
+    candidates = [  # each over its column's own values, so that NULLs don't lower a value's share
+        text.where(F.col(c).isNotNull()).stat.freqItems([c], support=FREQUENT_SHARE * 0.5)
+        .select(F.lit(c).alias("column"), F.explode(f"{c}_freqItems").alias("value"))
+        for c in APPROX_TOP_COLUMNS
+    ]
+    cand = reduce(DataFrame.unionByName, candidates)
     pairs = text.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in APPROX_TOP_COLUMNS
     ]))).where(F.col("value").isNotNull())
@@ -266,7 +265,7 @@ def scan_polygons(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def reproject_coordinates(spark: SparkSession, landing: str) -> DataFrame:
-    return FMT.vertices_lonlat(P.read(spark, landing, P.BOUNDARIES))
+    return FMT.vertices_lonlat(P.read(spark, landing, P.BOUNDARIES), P.BOUNDARY_CRS)
 
 
 def rows_to_json_frame(df: DataFrame) -> DataFrame:

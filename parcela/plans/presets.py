@@ -66,6 +66,8 @@ LOOKUP_KEYS = [
     "district", "district_name", "district_reconciled", "neighborhood_id", "di", "di_n", "di_re", "ne_id",
 ]
 
+# The coordinate system of the city's boundary layer: UTM zone 31N.
+BOUNDARY_CRS = "urn:ogc:def:crs:EPSG::25831"
 # Leading articles of Catalan place names, in normal form.
 ARTICLES = ["el", "la", "els", "les", "l"]
 

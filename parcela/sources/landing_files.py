@@ -28,13 +28,18 @@ FOOTER_READS = 16
 REPORT_COLUMNS = "source string, entry string, line_no bigint, reason string, rows bigint"
 
 
+def _decoded(name: Column) -> Column:
+    """A part of a file's URL as it was written; a plus is a plus there."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 def _folder_name(path: Column) -> Column:
     """The folder that holds a file; of a partition folder (``key=value``) the value."""
-    return F.regexp_replace(F.url_decode(F.regexp_extract(path, r"/([^/]+)/[^/]+$", 1)), "^[^=]*=", "")
+    return F.regexp_replace(_decoded(F.regexp_extract(path, r"/([^/]+)/[^/]+$", 1)), "^[^=]*=", "")
 
 
 def _base_name(path: Column) -> Column:
-    return F.url_decode(F.regexp_extract(path, r"/([^/]+)$", 1))
+    return _decoded(F.regexp_extract(path, r"/([^/]+)$", 1))
 
 
 def file_schemas(spark: SparkSession, root: str) -> dict[str, T.StructType | None]:
