@@ -198,10 +198,19 @@ def notices(text: Column) -> Column:
                 known = F.transform(pairs, lambda pair: F.array_contains(template["pairs"], pair))
                 return F.get(span, F.array_position(known, True).cast("int") - 1)["line"]
 
+            def wording(words: Column) -> Column:
+                """The words from the template's first pair to its last; those around them belong to other sentences."""
+
+                def between(known: Column) -> Column:
+                    first, after = F.array_position(known, True).cast("int"), F.array_position(F.reverse(known), True).cast("int")
+                    return F.slice(words, F.greatest(first, F.lit(1)), F.greatest(F.size(words) + 2 - after - first, F.lit(0)))
+
+                return let(F.transform(word_pairs(words), lambda pair: F.array_contains(template["pairs"], pair)), between)
+
             def compare(words: Column) -> Column:
-                right = (F.size(F.array_except(template["telling"], words)) == 0) & ~F.arrays_overlap(words, template["others"])
+                told = F.size(F.array_except(template["telling"], words)) == 0
                 return F.when(
-                    right,
+                    told & ~F.arrays_overlap(wording(words), template["others"]),
                     let(
                         word_pairs(words),
                         lambda pairs: F.struct(
@@ -251,7 +260,8 @@ def train_licence_model(documents: DataFrame, text: str = "text", sample_rows: i
     """Trains on the notices and about ``sample_rows`` lines of the corpus, chosen by hash.
 
     Half of those lines teach what is unknown, the other half set the least
-    probability so that one in a thousand of them would pass. Lines that match
+    probability so that one in a thousand of them would pass; it is at most a half,
+    since a small corpus can hold an odd line. Lines that match
     half of a template or more are left out of both.
     """
     spark = documents.sparkSession
@@ -271,7 +281,7 @@ def train_licence_model(documents: DataFrame, text: str = "text", sample_rows: i
     scored = model.transform(hashing.transform(other.where("half = 1")))
     best = F.array_max(F.slice(vector_to_array("probability"), 1, len(TEMPLATES)))
     alarms = scored.select(best.alias("p")).approxQuantile("p", [1 - FALSE_ALARMS], 0.0001)
-    return LicenceModel(hashing, model, max([0.2, *alarms]))
+    return LicenceModel(hashing, model, min(0.5, max([0.2, *alarms])))
 
 
 def find_licences(documents: DataFrame, model: LicenceModel, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -160,6 +160,14 @@ def test_licence_notices_wrapped_over_lines(spark):
     assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(i, 1, family) for i, (family, _) in enumerate(cases)]
 
 
+def test_words_around_a_notice_do_not_hide_it(spark):
+    texts = ["Released under the MIT License. Share it freely.", "A library. Released under the MIT License nd non commercial"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    corpus = spark.createDataFrame([(prose(30),) for _ in range(300)], "text string")
+    found = find_licences(documents, train_licence_model(corpus)).collect()
+    assert sorted((r.doc_id, r.family) for r in found) == [(0, "MIT"), (1, "MIT")]
+
+
 def test_licence_notices_of_related_licences(spark):
     cases = [
         ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
