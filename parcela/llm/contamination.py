@@ -85,23 +85,32 @@ def find_contamination(
 
     An item counts as contained if some window of its length has a shingle
     similarity of at least 0.8 to it; the row gives the most similar window, the
-    first of equals, in words from the document's start. Items and texts that
-    are null or have under five words match nothing. Equal items each match.
+    first of equals, in words from the document's start. An item of under five
+    words is one shingle, so it must stand in the text word for word. Items and
+    texts that are null or without words match nothing. Equal items each match.
     Of documents that share a key the best window is given.
     """
     spark = documents.sparkSession
     items = (
         benchmark.select(F.col(f"`{item_key}`").alias("item"), plain_words(F.col(f"`{item_text}`")).alias("words"))
         .withColumn("size", F.size("words"))
-        .where(F.col("size") >= SHINGLE)
+        .where(F.col("size") > 0)
     )
     folder = fresh_workspace(spark, "contamination")
     items.withColumn("parts", shingles(F.col("words"))).withColumn("bits", simhash(F.col("parts"))).write.parquet(
         f"{folder}/items"
     )
     items = spark.read.parquet(f"{folder}/items")
+    short = items.where(F.col("size") < SHINGLE).select("size").distinct().collect()  # at most four
+    lengths = [*sorted(size for (size,) in short), SHINGLE]
+
+    def looked_up(words: Column) -> Column:
+        """The hashes of all runs of as many words as some item's shingles have, each with its place."""
+        runs = [F.transform(shingle_hashes(words, n), lambda run, at: F.struct(at.alias("at"), run.alias("hash"))) for n in lengths]
+        return F.concat(*runs)
+
     known = (
-        items.select("size", F.posexplode(shingle_hashes(F.col("words"), SHINGLE)).alias("at", "hash"))
+        items.select("size", F.posexplode(shingle_hashes(F.col("words"), F.least("size", F.lit(SHINGLE)))).alias("at", "hash"))
         .select("hash", "size", "at").distinct()
     )
     if known.count() <= BROADCAST_SHINGLES:
@@ -111,8 +120,8 @@ def find_contamination(
         F.col(f"`{key}`").alias("key"), F.xxhash64(f"`{text}`").alias("copy"), plain_words(F.col(f"`{text}`")).alias("words")
     )
     hashed = worded.select(
-        "key", "copy", F.size("words").alias("length"), F.posexplode(shingle_hashes(F.col("words"), SHINGLE)).alias("place", "hash")
-    )
+        "key", "copy", F.size("words").alias("length"), F.explode(looked_up(F.col("words"))).alias("run")
+    ).select("key", "copy", "length", F.col("run.at").alias("place"), F.col("run.hash").alias("hash"))
     start = F.greatest(F.lit(0), F.least(F.col("place") - F.col("at"), F.col("length") - F.col("size")))
     found = hashed.join(known, "hash").select("key", "copy", start.alias("start"), "size").distinct()
     found.groupBy("key", "copy").agg(F.collect_set(F.struct("start", "size")).alias("windows")).write.parquet(f"{folder}/windows")

@@ -58,21 +58,24 @@ class LanguageModel:
 def train_language_model(
     examples: DataFrame, text: str = "text", language: str = "lang", sample_rows: int = 4000
 ) -> LanguageModel:
-    """Learns from at most about ``sample_rows`` labelled texts, chosen by the hash of the text.
+    """Learns from at most about ``sample_rows`` different labelled texts, chosen by the hash of the text.
 
     Every language has an equal part of them, or all its texts if they are
-    fewer, so that a rare language is learned from a table of any size. The sample bounds the model: its words and letter groups are counted in
-    Spark and only those seen at least twice reach the driver. Rows without a
-    text or a language teach nothing. Copies of a text are all in or all out.
+    fewer, so that a rare language is learned from a table of any size. The
+    sample bounds the model: its words and letter groups are counted in Spark
+    and only those seen at least three times reach the driver. Rows without a
+    text or a language teach nothing. Copies of a text count once, however many
+    there are.
     """
     labelled = examples.select(F.col(f"`{text}`").alias("text"), F.col(f"`{language}`").alias("lang")).where(
         F.col("text").isNotNull() & F.col("lang").isNotNull()
     )
-    sizes = labelled.groupBy("lang").count().collect()  # a row per language, as the model has columns
+    different = F.approx_count_distinct(F.xxhash64("text"), 0.02)
+    sizes = labelled.groupBy("lang").agg(different).collect()  # a row per language, as the model has columns
     shares = {lang: min(1.0, sample_rows / len(sizes) / size) for lang, size in sizes}
     limits = F.create_map(*[F.lit(x) for lang, share in shares.items() for x in (lang, int(share * 1_000_003) + 1)])
     limit = limits.cast("map<string, int>")[F.col("lang")]
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < limit)
+    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < limit).distinct()
 
     def count(batches):
         counts: Counter = Counter()
@@ -114,11 +117,13 @@ def train_language_model(
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, keep: list[str], text: str = "text") -> DataFrame:
-    """The ``keep`` columns plus ``lang_pred`` and ``score`` (its probability, 0 to 1) of every whole text.
+    """The ``keep`` columns plus ``lang_pred``, ``score`` (its probability, 0 to 1) and ``known`` of every whole text.
 
-    A null text, one without letters, and one of whose words the model knows
-    neither the word nor letter groups, as in a script that it never saw, are
-    ``und`` with score 0. Ties go to the first language by name.
+    A null text and one without letters are ``und`` with score 0, as is every
+    text if the model learned no language. ``known`` is false for these, and for
+    a text of which the model knows no word or letter group, as in a script that
+    it never saw: there all languages are equally likely. Ties go to the first
+    language by name.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)  # bounded by the training sample
 
@@ -127,20 +132,18 @@ def identify_languages(documents: DataFrame, model: LanguageModel, keep: list[st
         scores = Memo(model.score_word, limit=100_000)
         width = len(model.languages)
 
-        def predict(value: str) -> tuple[str, float]:
+        def predict(value: str) -> tuple[str, float, bool]:
             words = WORDS(value.lower())
-            if not words or not width:
-                return UNDETERMINED, 0.0
+            if not width or not any(map(str.isalpha, value)):
+                return UNDETERMINED, 0.0, False
             total = np.frombuffer(b"".join(map(scores.__getitem__, words)), np.float32).reshape(-1, width).sum(0, float)
-            if not total.any():
-                return UNDETERMINED, 0.0
             odds = np.exp(total - total.max())
             best = int(odds.argmax())
-            return model.languages[best], float(odds[best] / odds.sum())
+            return model.languages[best], float(odds[best] / odds.sum()), bool(total.any())
 
-        return lambda column: list(zip(*map(predict, texts(column)))) or [[], []]
+        return lambda column: list(zip(*map(predict, texts(column)))) or [[], [], []]
 
-    return add_columns(documents, [text], keep, "lang_pred string, score double", make)
+    return add_columns(documents, [text], keep, "lang_pred string, score double, known boolean", make)
 
 
 def held_out(key: str = "doc_id") -> Column:

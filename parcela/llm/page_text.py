@@ -5,7 +5,8 @@ counts on how many different pages of a host each subtree occurs; subtrees that
 recur are the site's template and are deleted. What is left of elements that are page
 furniture by name or class (menus, footers, forms, adverts, comments and the
 like) goes too, so that hosts with few pages are cleaned as well. Nothing in an
-article is taken for template: passages that articles share are content.
+article is taken for template: passages that articles share are content. So is
+an article's own header, which holds its title; only the page's header goes.
 """
 
 from __future__ import annotations
@@ -24,9 +25,18 @@ from parcela.session import fresh_workspace
 # A subtree on this many different pages of a host is template, however many pages the host has.
 MIN_PAGES = 5
 
-MARKUP = re.compile(r"<!--.*?(?:-->|$)|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>", re.S)
+# Elements nested deeper than this are read as if they lay side by side, as browsers do.
+DEEPEST = 512
+
+# Quotes enclose a value only right after an equals sign; elsewhere they are ordinary characters.
+MARKUP = re.compile(
+    r"<!--.*?(?:-->|$)"
+    r"|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>\"'][^\s>]*)?|[^>=])*+)>"
+    r"|<[!?][^>]*>",
+    re.S,
+)
 RAW = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "textarea", "title", "noscript")}
-MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+MARKS = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure "
@@ -34,7 +44,7 @@ BLOCKS = frozenset(
     "table tbody td tfoot th thead tr ul".split()
 )
 FURNITURE = frozenset(
-    "aside button dialog footer form head header iframe input menu nav noscript object script select style svg template "
+    "aside button dialog footer head header iframe input menu nav noscript object script select style svg template "
     "textarea title".split()
 )
 FURNITURE_MARKS = frozenset(
@@ -42,8 +52,18 @@ FURNITURE_MARKS = frozenset(
     "footer menu nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+# Words that say nothing about what an element holds when they stand next to one of those.
+PLAIN_MARKS = frozenset(
+    "area bar block bottom box button buttons container content inner item items left link links list outer panel post "
+    "posts right section site thread top wrap wrapper".split()
+)
 # Elements that no class makes furniture.
 CONTENT = frozenset("html body main article".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements of running text. Their ids often repeat a heading, such as "related-work".
+PROSE = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
+# A form around one of these holds a page, not just fields to fill in.
+PAGE_PARTS = frozenset("article footer h1 header main nav".split())
 # Classes that tell what else a page has or allows, such as "has-sidebar" and "comments-open".
 REMARK = re.compile(r"(?:has|with|without|no)[-_].*|.*[-_](?:open|closed|enabled|disabled)")
 # Elements that a start tag of these closes if they are still open.
@@ -52,13 +72,17 @@ SCOPES = frozenset("article aside body div dl footer header main nav ol section
 
 
 class Element:
-    """An element: its name and parent, whether it is furniture by name or by class, and what its subtree's hash covers."""
+    """An element: its name and parent, whether it is furniture by name or by class, and what its subtree's hash covers.
+
+    A form counts as marked by class, since one may surround a whole page.
+    """
 
     __slots__ = ("name", "parent", "named", "marked", "inside", "covered", "subtree", "article", "size")
 
     def __init__(self, name: str, parent: Element | None = None, marked: bool = False, subtree: int = 0):
         self.name, self.parent, self.marked, self.subtree = name, parent, marked, subtree
-        self.named = name in FURNITURE or parent is not None and parent.named
+        own_header = name == "header" and parent is not None and parent.inside
+        self.named = name in FURNITURE and not own_header or parent is not None and parent.named
         self.inside = parent is not None and parent.inside or name == "article" and not self.named
         self.article = self if name == "article" else parent and parent.article
         self.size = 0  # characters of text, if an article
@@ -71,12 +95,20 @@ class Element:
         return self.named or element is not None
 
 
-def _is_marked(name: str, attributes: str) -> bool:
-    """Whether a class, id or role names an element as furniture."""
+def _is_marked(name: str, attributes: str, inside: bool) -> bool:
+    """Whether a class, id or role names an element as furniture.
+
+    In an article, and for elements of running text, all words of the class or
+    id must do so: "share-buttons" is furniture there, "share-price" is not.
+    """
     if not attributes or name in CONTENT:
         return False
-    marks = " ".join("".join(found) for found in MARKS.findall(attributes)).lower().split()
-    return any(not FURNITURE_MARKS.isdisjoint(re.split(r"[^a-z]+", mark)) and not REMARK.fullmatch(mark) for mark in marks)
+    strict = inside or name in PROSE
+    for mark in " ".join("".join(found) for found in MARKS.findall(attributes)).lower().split():
+        words = set(re.split(r"[^a-z]+", mark)) - {""}
+        if words & FURNITURE_MARKS and not REMARK.fullmatch(mark) and not (strict and words - FURNITURE_MARKS - PLAIN_MARKS):
+            return True
+    return False
 
 
 class PageReader:
@@ -85,7 +117,7 @@ class PageReader:
     The subtrees of a block are numbers of the elements around it that are
     outside articles; ``hashes`` maps them to the hash of an element's name,
     text and descendants. What contains ``main`` or the page's own article is
-    not furniture by class. That article is the first with at least a quarter of
+    not furniture by class, nor is a form around other parts of a page. That article is the first with at least a quarter of
     the longest one's text, as teasers are short and comments come later.
     """
 
@@ -95,6 +127,7 @@ class PageReader:
         self.count = 0
         self.open = [Element("")]
         self.content: list[Element] = []
+        self.forms: list[Element] = []  # open forms that hold nothing but fields so far
         self.found: list[tuple[str, Element, tuple[int, ...]]] = []
         at = 0
         while match := MARKUP.search(html, at):
@@ -160,9 +193,18 @@ class PageReader:
                     self._close()
             elif self.open[depth].name in SCOPES:
                 break
+        if len(self.open) > DEEPEST:
+            self._close()
         top = self.open[-1]
         self.count += 1
-        element = Element(name, top, _is_marked(name, attributes), self.count)
+        if name in PAGE_PARTS and not top.inside:
+            for around in self.forms:
+                around.marked = False
+            self.forms.clear()
+        marked = _is_marked(name, attributes, top.inside)
+        element = Element(name, top, marked or name == "form", self.count)
+        if name == "form" and not marked:
+            self.forms.append(element)
         self.open.append(element)
         if name in ("main", "article") and not element.named:
             self.content.append(element)
@@ -180,9 +222,12 @@ class PageReader:
     def _close(self) -> None:
         self._flush()
         element = self.open.pop()
+        if self.forms and self.forms[-1] is element:
+            self.forms.pop()
         digest = self._hash(element)
         self.open[-1].covered.append(str(digest))
-        if not element.inside and len(element.covered) > 1:
+        # A heading such as "References" recurs above different texts, so it is template only as part of a larger subtree.
+        if not element.inside and len(element.covered) > 1 and element.name not in HEADINGS:
             self.hashes[element.subtree] = digest
 
     def _hash(self, element: Element) -> int:

@@ -103,27 +103,47 @@ def test_contamination_needs_four_fifths_of_the_shingles(spark):
         f"{items[3]} {prose(5)} {items[3]} {items[4]}",
     ]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    benchmark = spark.createDataFrame([*enumerate(items), (8, None), (9, "too short")], "item_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items), (8, None), (9, " . ")], "item_id long, text string")
     found = find_contamination(documents, benchmark).collect()
     assert {(r.doc_id, r.item_id, r.start) for r in found} == {(0, 0, 40), (1, 1, 3), (6, 3, 0), (6, 4, 65)}
     assert find_contamination(documents, benchmark.limit(0)).count() == 0
     assert find_contamination(documents.limit(0), benchmark).count() == 0
 
 
+def test_short_benchmark_items_match_word_for_word(spark):
+    items = ["Who wrote Faust?", "two plus two is", "unseen"]
+    texts = [f"{prose(20)} who wrote faust {prose(8)}", "Two, plus two", "who then wrote faust", "so two plus two is four", "Unseen"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_contamination(documents, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.start, r.similarity) for r in found.collect()} == {(0, 0, 20, 1.0), (3, 1, 1, 1.0), (4, 2, 0, 1.0)}
+
+
 def test_languages_of_held_out_texts(spark, medium):
     documents = spark.read.parquet(f"{medium}/documents.parquet")
     model = train_language_model(documents.where("doc_id % 4 <> 2"))
     predicted = identify_languages(documents.where("doc_id % 4 = 2"), model, ["lang"])
     right = [r.lang == r.lang_pred for r in predicted.collect()]
     assert sum(right) >= 0.97 * len(right)
-    odd = spark.createDataFrame([(1, None), (2, "12 !"), (3, "x" * 500), (4, "语言")], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None), (2, "12 ²!"), (3, "x" * 500), (4, "语言")], "doc_id long, text string")
     found = identify_languages(odd, model, ["doc_id"]).collect()
-    assert [r.lang_pred == "und" for r in found] == [True, True, False, True]
+    assert [r.lang_pred == "und" for r in found] == [True, True, False, False]
+    assert [r.known for r in found] == [False, False, True, False]
     assert all(0 <= r.score <= 1 for r in found)
     nothing = train_language_model(documents.limit(0))
     assert {r.lang_pred for r in identify_languages(odd, nothing, ["doc_id"]).collect()} == {"und"}
 
 
+def test_copies_of_a_text_teach_once(spark):
+    advert = " ".join(["hola"] * 50)
+    rows = [(advert, "es")] * 3000 + [(f"hola {prose(12)}", "en") for _ in range(300)]
+    model = train_language_model(spark.createDataFrame(rows, "text string, lang string"), sample_rows=4000)
+    frequency = dict(zip(model.languages, model.table[model.rows["whola"]]))
+    assert frequency["es"] > frequency["en"]
+    assert len(model.rows) == len(set(model.rows.values()))
+    counted = train_language_model(spark.createDataFrame(rows[2999:], "text string, lang string"), sample_rows=4000)
+    assert counted.table[counted.rows["whola"]].tolist() == model.table[model.rows["whola"]].tolist()
+
+
 def test_rare_languages_are_learned_from_large_tables(spark):
     rare = ["".join(DRAW.choices("qrstuvwxyz", k=6)) for _ in range(30)]
     rows = [(prose(12), "common") for _ in range(6000)] + [(" ".join(DRAW.choices(rare, k=12)), "rare") for _ in range(20)]
@@ -211,6 +231,23 @@ def test_page_text_keeps_articles_within_marked_elements(spark):
     assert [r.text for r in extract_text(documents).orderBy("page_id").collect()] == ["Whole text"] * 4
 
 
+def test_page_text_keeps_forms_around_pages_and_sections_named_like_furniture(spark):
+    pages = {
+        "<form><nav>menu</nav><div><p>Text</p></div><form class='search'>Find</form></form>": "Text",
+        "<body><form id=page><h1>Head</h1><p>Text</p></form><form>Name <input></form>": "Head\n\nText",
+        "<header>site</header><article><header><h1>Head</h1></header><p>Text</p></article>": "Head\n\nText",
+        "<article><p id='related-work'>a</p><h2 id='comments-on-method'>b</h2><p class='share-price'>c</p></article>": "a\n\nb\n\nc",
+        "<article><p>Text</p><div class='share-buttons'>post</div><p class='ad'>buy</p></article>": "Text",
+        "<p data-t=it's>one</p><p title=\"a > b\">two</p><p data-ad class = \"x'\">three</p>": "one\n\ntwo\n\nthree",
+        "<blockquote>x" * 3000: "\n\n".join("x" * 3000),
+    }
+    rows = [(i, f"http://{i}.example/", html) for i, html in enumerate(pages)]
+    # The same heading above different texts is no template.
+    rows += [(100 + i, "http://a.example/", f"<p>Text {i}</p><h2>References</h2><p>Book {i}</p>") for i in range(9)]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r.text for r in found] == [*pages.values(), *(f"Text {i}\n\nReferences\n\nBook {i}" for i in range(9))]
+
+
 def test_page_text_drops_rare_templates_of_large_hosts(spark):
     def page(i: int) -> str:
         notice = "<div>Closed on Monday</div>" if i < 6 else ""
