@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from parcela.llm import queries
 from parcela.llm.contamination import find_contamination
 from parcela.llm.fingerprints import group_near_duplicates
-from parcela.llm.languages import UNDETERMINED, identify_languages, train_language_model
+from parcela.llm.languages import identify_languages, train_language_model
 from parcela.llm.pieces import round_trip_pieces
 from parcela.llm.secret_scan import mask_secrets
 from parcela.session import fresh_workspace
@@ -27,7 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     places = [f"column_{i}" for i in range(len(docs.columns))]  # names of the input may clash with new ones
     text = places[docs.columns.index("text")]
     known = identify_languages(docs.toDF(*places), train_language_model(docs), places, text)
-    return known.where(F.col("lang_pred") != UNDETERMINED).select(places).toDF(*docs.columns)
+    return known.where("known").select(places).toDF(*docs.columns)
 
 
 def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
