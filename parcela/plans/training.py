@@ -422,10 +422,13 @@ def assemble_features(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def fit_and_keep(spark: SparkSession, landing: str, make, kind: str) -> tuple[PipelineModel, float]:
-    """Fits the regressor that ``make`` gives for a number of bins, stores the model, and gives its training RMSE."""
+    """Fits the regressor that ``make`` gives for a number of bins, and gives the model and its training RMSE.
+
+    The model becomes the next version named ``kind``, from which ``score_new_listings`` can predict.
+    """
     rows = arranged(model_data(spark, landing).train).persist()
     model = pipeline(make(max_bins(rows))).fit(rows)
-    model.write().overwrite().save(f"{P.zones(spark, landing)}/{MODEL_ZONE}/fitted/{kind}")
+    save_model_version(spark, model, P.zones(spark, landing), kind)
     score = float(rmse(model.transform(rows)))
     rows.unpersist()
     return model, score
@@ -499,13 +502,13 @@ def load_and_score(spark: SparkSession, landing: str) -> DataFrame:
     return score_with(model, training.data.rows)
 
 
-def score_new_listings(spark: SparkSession, landing: str, root: str, version: int, years=P.NEW_YEARS) -> DataFrame:
-    """Estimated prices of listings of years that training never saw, by a stored version of the model.
+def score_new_listings(spark: SparkSession, landing: str, root: str, version: int, years=P.NEW_YEARS, name: str = P.MODEL_NAME) -> DataFrame:
+    """Estimated prices of listings of years that training never saw, by a stored version of the model ``name``.
 
     ``gap`` is the asking price less the estimate. Nothing is trained; a missing
     version is an error. Rows without a numeric feature are counted in the model zone.
     """
-    model = load_model_version(spark, root, P.MODEL_NAME, version)
+    model = load_model_version(spark, root, name, version)
     features = FE.store_features(spark, FE.build_feature_table(spark, landing, years), fresh_workspace(spark, "scoring"))
     record_skipped(split_features(features), root, "score_new_listings")
     return score_with(model, features, "neighborhood").withColumn("gap", F.col("price") - F.col("prediction"))

@@ -1,7 +1,8 @@
 """Streaming yearly incident totals per neighbourhood over arriving CSV lines.
 
-A landing file holds the lines of whole CSV files (header included), so every
-micro-batch can parse its lines by their own file's header. Per batch:
+Every line is parsed by its own file's header. The lines of a file may arrive in
+several batches: its header is stored for later ones, and lines that come before
+their header wait for it in a table of their own. Per batch:
 malformed lines are quarantined; distinct parsed rows not stored by an
 earlier batch are appended to the row store (partitioned by year, so the
 duplicate check prunes to the years present); and a new totals snapshot is
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 from parcela.functions.casts import lenient_int
 from parcela.plans import formatting as FMT
 from parcela.sources.zones import stored_table
-from parcela.streaming.common import BATCH, new_rows, run_available, write_batch
+from parcela.streaming.common import BATCH, earlier, new_rows, run_available, write_batch
 
 TOTAL_KEYS = ["Nom_barri", "NK_Any"]
 
@@ -34,6 +35,29 @@ def _previous_totals(spark: SparkSession, totals: str, batch_id: int) -> DataFra
     return df.where(F.col(BATCH) == last).drop(BATCH)
 
 
+def lines_with_headers(spark: SparkSession, batch: DataFrame, batch_id: int, headers: str, waiting: str) -> DataFrame:
+    """The lines that can be parsed now, with the header of each one's file.
+
+    These are the batch's lines whose file has a header in this or an earlier
+    batch, and earlier lines whose header is in this one. Lines without a file
+    name have no header to wait for and stay among the result. The tables at
+    ``headers`` and ``waiting`` keep what later batches need.
+    """
+    arrived = batch.where("line_no = 0")
+    stored, early = earlier(spark, headers, batch_id), earlier(spark, waiting, batch_id)
+    known = (arrived if stored is None else arrived.unionByName(stored.select(batch.columns))).distinct()
+    lines = batch.where("line_no > 0")
+    if early is not None:
+        lines = lines.unionByName(early.select(batch.columns).join(arrived, "file_name", "left_semi").select(batch.columns))
+    named = lines.where(F.col("file_name").isNotNull())
+    write_batch(arrived, headers, batch_id)
+    write_batch(named.join(known, "file_name", "left_anti"), waiting, batch_id)
+    ready = named.join(known, "file_name", "left_semi").select(batch.columns)
+    return known.join(ready, "file_name", "left_semi").select(batch.columns).unionByName(ready).unionByName(
+        lines.where(F.col("file_name").isNull())
+    )
+
+
 def maintain_totals(
     spark: SparkSession,
     source: str,
@@ -44,10 +68,14 @@ def maintain_totals(
     checkpoint: str,
     files_per_batch: int | None = None,
 ) -> None:
-    """Processes every incident line file available under ``source`` and stops."""
+    """Processes every incident line file available under ``source`` and stops.
+
+    Headers, and lines that still wait for one, are kept next to ``rows_path``.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows, rejected = FMT.incident_rows(batch)
+        lines = lines_with_headers(spark, batch, batch_id, f"{rows_path}_headers", f"{rows_path}_waiting")
+        rows, rejected = FMT.incident_rows(lines)
         write_batch(rejected, quarantine, batch_id)
         fresh = new_rows(spark, rows, rows_path, batch_id, match=["NK_Any"]).persist()
         write_batch(fresh, rows_path, batch_id, partition_by=["NK_Any"])
