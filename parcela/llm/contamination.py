@@ -13,6 +13,8 @@ which places the window as the item lies; no other window needs a fingerprint.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -104,11 +106,6 @@ def find_contamination(
     short = items.where(F.col("size") < SHINGLE).select("size").distinct().collect()  # at most four
     lengths = [*sorted(size for (size,) in short), SHINGLE]
 
-    def looked_up(words: Column) -> Column:
-        """The hashes of all runs of as many words as some item's shingles have, each with its place."""
-        runs = [F.transform(shingle_hashes(words, n), lambda run, at: F.struct(at.alias("at"), run.alias("hash"))) for n in lengths]
-        return F.concat(*runs)
-
     known = (
         items.select("size", F.posexplode(shingle_hashes(F.col("words"), F.least("size", F.lit(SHINGLE)))).alias("at", "hash"))
         .select("hash", "size", "at").distinct()
@@ -119,9 +116,14 @@ def find_contamination(
     worded = documents.select(
         F.col(f"`{key}`").alias("key"), F.xxhash64(f"`{text}`").alias("copy"), plain_words(F.col(f"`{text}`")).alias("words")
     )
-    hashed = worded.select(
-        "key", "copy", F.size("words").alias("length"), F.explode(looked_up(F.col("words"))).alias("run")
-    ).select("key", "copy", "length", F.col("run.at").alias("place"), F.col("run.hash").alias("hash"))
+    # One pass per length: hashes that are exploded where they are made are computed once.
+    hashed = reduce(
+        DataFrame.union,
+        [
+            worded.select("key", "copy", F.size("words").alias("length"), F.posexplode(shingle_hashes(F.col("words"), n)).alias("place", "hash"))
+            for n in lengths
+        ],
+    )
     start = F.greatest(F.lit(0), F.least(F.col("place") - F.col("at"), F.col("length") - F.col("size")))
     found = hashed.join(known, "hash").select("key", "copy", start.alias("start"), "size").distinct()
     found.groupBy("key", "copy").agg(F.collect_set(F.struct("start", "size")).alias("windows")).write.parquet(f"{folder}/windows")
