@@ -1,81 +1,72 @@
 """Changes of asking prices as a stream over arriving crawl files, corrected when files come late.
 
-The stream's state holds, per listing, the price of every crawl that had it: a
-few bytes per crawl, however often a row repeats. New rows are merged into that
-history, and what they change is appended to a log: changes that are new or
-different, and changes that no longer hold. The latest entry per listing and
-crawl counts. So a file may arrive at any time, and no history is read again.
-
-State and progress are kept in the checkpoint folder; a stream that stops goes on
-where it was, without loss or repeats. With many listings, a session should keep
-its state in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
+The log has an entry for every listing and crawl: the price there, and the crawl
+before with its price if that was another. Each batch is joined with the earlier
+entries of its listings, and an entry is appended where the price, or the change
+that leads to it, is new, different or holds no longer. The latest entry per
+listing and crawl counts, so a file may arrive at any time. Only these few
+columns are kept and read again, however often or wide a listing's rows are.
+
+Progress is kept in the checkpoint folder; a stream that stops goes on where it
+was, without loss or repeats.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from parcela.functions.dates import snapshot_date
-from parcela.streaming.common import run_available
-
-ENTRY = "propertyCode string, crawl date, previous_crawl date, previous_price double, price double, revision long, holds boolean"
-ENTRY_COLUMNS = [field.split()[0] for field in ENTRY.split(",")]
-
-History = dict[str, list]
-
-
-def price_changes(history: History) -> dict[str, tuple]:
-    """By crawl, the crawl before and both prices, where they differ; an unknown price is no change."""
-    found, crawls = {}, sorted(history)
-    for before, crawl in zip(crawls, crawls[1:]):
-        old, new = history[before][1], history[crawl][1]
-        if None not in (old, new) and old != new:
-            found[crawl] = before, old, new
-    return found
-
-
-def merge_prices(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merges a listing's new rows into its history and gives the log entries that follow."""
-    revision, history = json.loads(state.get[0]) if state.exists else (0, {})
-    before = price_changes(history)
-    for batch in batches:
-        for crawl, loaded, price in zip(batch["crawl"], batch["loaded"], batch["price"]):
-            price = None if pd.isna(price) else price
-            held = history.get(str(crawl))
-            if held is None or (loaded, price is not None, price or 0) > (held[0], held[1] is not None, held[1] or 0):
-                history[str(crawl)] = [loaded, price]
-    after, revision = price_changes(history), revision + 1
-    state.update((json.dumps([revision, history]),))
-    rows = []
-    for crawl in sorted(before.keys() | after.keys()):
-        if before.get(crawl) != after.get(crawl):
-            previous, old, new = after.get(crawl) or before[crawl]
-            rows.append((key[0], dt.date.fromisoformat(crawl), dt.date.fromisoformat(previous), old, new, revision, crawl in after))
-    yield pd.DataFrame(rows, columns=ENTRY_COLUMNS)
+from parcela.streaming.common import BATCH, earlier, run_available, write_batch
+
+KEY = ["propertyCode", "crawl"]
+ENTRY = f"propertyCode string, crawl date, loaded string, price double, previous_crawl date, previous_price double, holds boolean, {BATCH} long"
+
+
+def crawl_prices(listings: DataFrame) -> DataFrame:
+    """``propertyCode, crawl, seen`` of the listing rows; ``seen`` holds the time of loading and the price."""
+    # Texts of the time of loading sort as the times do, in any time zone.
+    loaded, price = F.col("loaded_at").cast("string"), F.col("price").cast("double")
+    known = F.when(~F.isnan(price), price)
+    rows = listings.select("propertyCode", snapshot_date("snapshot").alias("crawl"), F.struct(loaded.alias("loaded"), known.alias("price")).alias("seen"))
+    return rows.where(F.col("crawl").isNotNull() & F.col("propertyCode").isNotNull() & F.col("seen.loaded").isNotNull())
+
+
+def price_change(seen: str) -> Column:
+    """The crawl before that had the listing and its price, where the price differs; an unknown price is no change."""
+    before = Window.partitionBy("propertyCode").orderBy("crawl").rowsBetween(Window.unboundedPreceding, -1)
+    there = F.when(F.col(seen).isNotNull(), F.struct(F.col("crawl").alias("previous_crawl"), F.col(f"{seen}.price").alias("previous_price")))
+    last = F.last(there, ignorenulls=True).over(before)
+    return F.when(last["previous_price"] != F.col(f"{seen}.price"), last)
+
+
+def new_entries(rows: DataFrame, held: DataFrame | None) -> DataFrame:
+    """The log entries that follow from new rows of ``crawl_prices``, given the entries so far."""
+    rows = rows.groupBy(KEY).agg(F.max("seen").alias("seen")).withColumn("held", F.lit(False))
+    if held is not None:
+        known = held.join(rows.select("propertyCode"), "propertyCode", "left_semi")
+        rows = rows.unionByName(known.select(*KEY, F.struct("loaded", "price").alias("seen"), F.lit(True).alias("held")))
+    prices = rows.groupBy(KEY).agg(F.max(F.when(F.col("held"), F.col("seen"))).alias("old"), F.max("seen").alias("new"))
+    changes = prices.withColumns({"old_change": price_change("old"), "new_change": price_change("new")})
+    same = F.col("old").eqNullSafe(F.col("new")) & F.col("old_change").eqNullSafe(F.col("new_change"))
+    return changes.where(~same).select(*KEY, "new.*", "new_change.*", F.col("new_change").isNotNull().alias("holds"))
 
 
 def follow_prices(spark: SparkSession, source: str, schema: T.StructType, log: str, checkpoint: str, files_per_batch: int | None = None) -> None:
     """Processes every listing file available under ``source``, appends to the log and stops."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(new_entries(crawl_prices(batch), earlier(spark, log, batch_id)), log, batch_id)
+
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # Texts of the time of loading sort as the times do, in any time zone.
-    rows = reader.parquet(source).select("propertyCode", snapshot_date("snapshot").alias("crawl"), F.col("loaded_at").cast("string").alias("loaded"), "price")
-    rows = rows.where(F.col("crawl").isNotNull() & F.col("propertyCode").isNotNull() & F.col("loaded").isNotNull())
-    entries = rows.groupBy("propertyCode").applyInPandasWithState(merge_prices, ENTRY, "held string", "append", GroupStateTimeout.NoTimeout)
-    run_available(entries.writeStream.format("parquet").option("path", log), checkpoint)
+    run_available(reader.parquet(source).writeStream.foreachBatch(handle), checkpoint)
 
 
 def current_changes(spark: SparkSession, log: str) -> DataFrame:
     """The price changes that hold after all files so far."""
     entries = spark.read.schema(ENTRY).parquet(log)
-    latest = entries.groupBy("propertyCode", "crawl").agg(F.max_by(F.struct("previous_crawl", "previous_price", "price", "holds"), "revision").alias("last"))
-    return latest.where("last.holds").select("propertyCode", "crawl", "last.previous_crawl", "last.previous_price", "last.price")
+    latest = entries.groupBy(KEY).agg(F.max_by(F.struct("previous_crawl", "previous_price", "price", "holds"), BATCH).alias("last"))
+    return latest.where("last.holds").select(*KEY, "last.previous_crawl", "last.previous_price", "last.price")

@@ -73,3 +73,12 @@ def test_price_changes_are_corrected_by_late_files(spark, tmp_path):
     assert len(found) == len(expected) and set(found) == expected
     moves = {r.propertyCode: r.price_cuts + r.price_rises for r in L.listing_lifecycle_frame(listings).collect()}
     assert {code: n for code, n in moves.items() if n} == {code: sum(f[0] == code for f in found) for code in {f[0] for f in found}}
+
+
+def test_price_changes_are_found_without_a_python_call_per_listing(spark):
+    rows = [("a", "2021_01_01_x", dt.datetime(2021, 1, 2), 5.0), ("a", "2021_02_01_x", dt.datetime(2021, 2, 2), 4.0), ("a", "2021_03_01_x", dt.datetime(2021, 3, 2), float("nan"))]
+    listings = spark.createDataFrame(rows, "propertyCode string, snapshot string, loaded_at timestamp_ntz, price double")
+    held = PC.new_entries(PC.crawl_prices(listings.where("snapshot < '2021_02'")), None)
+    entries = PC.new_entries(PC.crawl_prices(listings), held)
+    assert "Python" not in entries._jdf.queryExecution().executedPlan().toString()
+    assert {(r.crawl.month, r.price, r.previous_price, r.holds) for r in entries.collect()} == {(2, 4.0, 5.0, True), (3, None, None, False)}
