@@ -42,15 +42,16 @@ def earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     return None if df is None else df.where(F.col(BATCH) < batch_id)
 
 
-def new_rows(spark: SparkSession, rows: DataFrame, path: str, batch_id: int, match: list[str]) -> DataFrame:
-    """Distinct rows of the batch not stored by an earlier batch (compared on ``match`` + row key)."""
+def new_rows(spark: SparkSession, rows: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Distinct rows of the batch not stored by an earlier batch, with their key.
+
+    Rows are compared by their key alone, which covers every column, so the one
+    shuffle that finds repeats within the batch also serves the comparison with
+    earlier batches, of which only the keys are read.
+    """
     keyed = rows.withColumn(ROW_KEY, row_key(rows)).dropDuplicates([ROW_KEY])
     prior = earlier(spark, path, batch_id)
-    if prior is None:
-        return keyed
-    stored = prior.select(*[F.col(name).alias(f"stored_{name}") for name in [*match, ROW_KEY]])
-    same = [keyed[name].eqNullSafe(stored[f"stored_{name}"]) for name in [*match, ROW_KEY]]
-    return keyed.join(stored, same, "left_anti")
+    return keyed if prior is None else keyed.join(prior.select(ROW_KEY), ROW_KEY, "left_anti").select(keyed.columns)
 
 
 def run_available(writer, checkpoint: str):

@@ -4,8 +4,8 @@ Every line is parsed by its own file's header. The lines of a file may arrive in
 several batches: its header is stored for later ones, and lines that come before
 their header wait for it in a table of their own. Per batch:
 malformed lines are quarantined; distinct parsed rows not stored by an
-earlier batch are appended to the row store (partitioned by year, so the
-duplicate check prunes to the years present); and a new totals snapshot is
+earlier batch are appended to the row store (partitioned by year; the
+duplicate check reads only the keys of its rows); and a new totals snapshot is
 written as the previous snapshot plus the sums of the new rows. Only the
 totals and the new rows are touched; the state grows with distinct rows,
 never with repeats.
@@ -77,7 +77,7 @@ def maintain_totals(
         lines = lines_with_headers(spark, batch, batch_id, f"{rows_path}_headers", f"{rows_path}_waiting")
         rows, rejected = FMT.incident_rows(lines)
         write_batch(rejected, quarantine, batch_id)
-        fresh = new_rows(spark, rows, rows_path, batch_id, match=["NK_Any"]).persist()
+        fresh = new_rows(spark, rows, rows_path, batch_id).persist()
         write_batch(fresh, rows_path, batch_id, partition_by=["NK_Any"])
         delta = fresh.groupBy(*TOTAL_KEYS).agg(
             F.sum(lenient_int(fresh, "Numero_incidents_GUB")).alias("nof_incidents")

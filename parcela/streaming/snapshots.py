@@ -5,8 +5,8 @@ micro-batch: undated folders go to the load report; dated rows get their
 folder fields and flattened structs, rows already stored by an earlier batch
 are skipped (exact duplicates count once over the whole stream), the rest get
 their neighbourhood from the polygon layer and are appended. The table is
-partitioned by batch and snapshot folder, so the duplicate check reads only
-the folders present in the batch (dynamic partition pruning on ``name``).
+partitioned by batch and snapshot folder; the duplicate check reads only the
+keys of its rows, and whole rows are shuffled once.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parcela.operators.clean import dedup_rows
 from parcela.operators.spatial import nearest_polygon_join
 from parcela.plans import formatting as FMT
 from parcela.streaming.common import BATCH, ROW_KEY, new_rows, run_available, write_batch
@@ -41,8 +40,7 @@ def ingest_snapshots(
     def handle(batch: DataFrame, batch_id: int) -> None:
         _, undated = FMT.dated_listings(batch)
         write_batch(undated, report, batch_id)
-        rows = FMT.listing_frame(batch)
-        fresh = new_rows(spark, dedup_rows(rows), table, batch_id, match=["name"])
+        fresh = new_rows(spark, FMT.listing_frame(batch), table, batch_id)
         placed = nearest_polygon_join(fresh, layer, x="longitude", y="latitude", id_out=None, name_out="neighborhood")
         write_batch(placed, table, batch_id, partition_by=["name"])
 
