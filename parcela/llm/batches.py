@@ -11,6 +11,10 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 
+# Rows that are worked on, and given back to Spark, at a time.
+PART_ROWS = 1_000
+
+
 class Memo(dict):
     """Results of a pure function, remembered for the keys used last: ``limit`` to twice as many.
 
@@ -59,6 +63,13 @@ def prepare(make: Callable[[], Callable[..., list]]) -> Callable[..., list]:
     return work
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], rows: int = PART_ROWS) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def add_columns(
     frame: DataFrame,
     inputs: list[str],
@@ -70,26 +81,31 @@ def add_columns(
 
     ``make()`` runs once per task and returns a function from the batch's input
     columns (Arrow arrays) to one array or list per added column. No other
-    column of ``frame`` is read, so their names do not matter.
+    column of ``frame`` is read, so their names do not matter. A column that is
+    both kept and an input is sent once, and a batch is worked on and given back
+    in parts, so that long texts are not held many times over.
     """
     new = T.StructType.fromDDL(added)
+    others = [name for name in inputs if name not in keep]
     picked = frame.select(
         *[F.col(f"`{name}`") for name in keep],
-        *[F.col(f"`{name}`").alias(f"input_{i}") for i, name in enumerate(inputs)],
+        *[F.col(f"`{name}`").alias(f"input_{i}") for i, name in enumerate(others)],
     )
     kept = len(keep)
+    places = [[*keep, *others].index(name) for name in inputs]
     schema = T.StructType([*picked.schema.fields[:kept], *new.fields])
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = prepare(make)
-        for batch in batches:
-            made = work(*batch.columns[kept:])
+        for part in in_parts(batches):
+            made = work(*[part.column(place) for place in places])
             typed = [
                 column if isinstance(column, pa.Array) else pa.array(column, field.type)
                 for column, field in zip(made, list(arrow)[kept:], strict=True)
             ]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:kept], *typed], names=arrow.names)
+            yield pa.RecordBatch.from_arrays([*part.columns[:kept], *typed], names=arrow.names)
+        pa.default_memory_pool().release_unused()  # the process outlives the task
 
     return picked.mapInArrow(run, schema)
 
