@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -49,17 +50,30 @@ def kept(function: Callable, source: object) -> object:
     key = function, source
     _asked.add(key)
     if key not in _kept:
-        _kept.clear()
+        let_go()
         _kept[key] = function(source)
     return _kept[key]
 
 
+def let_go(wanted: set = frozenset()) -> None:
+    """Frees what this process kept for later tasks, but for the ``wanted`` keys.
+
+    A task that needs much memory of its own and nothing kept calls this first,
+    so that both are never held at once. What remembers results of its own
+    methods refers to itself, so only a collection frees it.
+    """
+    unwanted = _kept.keys() - wanted
+    for key in unwanted:
+        del _kept[key]
+    if unwanted:
+        gc.collect()
+
+
 def prepare(make: Callable[[], Callable[..., list]]) -> Callable[..., list]:
     """``make()``; what this process kept for the tasks of other operators is let go."""
     _asked.clear()
     work = make()
-    for key in _kept.keys() - _asked:
-        del _kept[key]
+    let_go(_asked)
     return work
 
 

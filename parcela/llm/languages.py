@@ -17,10 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcela.llm.batches import Memo, add_columns, texts
+from parcela.llm.batches import Memo, add_columns, let_go, texts
 
 UNDETERMINED = "und"
 LONGEST_GROUP = 5
+# A training task hands its counts on once it holds so many.
+COUNTS_HELD = 100_000
 # Runs of letters; one of over 64 letters counts as several words.
 WORDS = re.compile(r"[^\W\d_]{1,64}").findall
 
@@ -77,7 +79,13 @@ def train_language_model(
     limit = limits.cast("map<string, int>")[F.col("lang")]
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < limit).distinct()
 
+    def handed_on(counts: Counter) -> pa.RecordBatch:
+        langs, units = zip(*counts)
+        columns = [pa.array(langs, pa.string()), pa.array(units, pa.string()), pa.array(counts.values(), pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, names=["lang", "unit", "n"])
+
     def count(batches):
+        let_go()
         counts: Counter = Counter()
         for batch in batches:
             words: Counter = Counter()
@@ -88,12 +96,11 @@ def train_language_model(
                 for size in range(1, LONGEST_GROUP + 1):
                     for group in letter_groups(word, size):
                         counts[lang, f"g{group}"] += n
-        keys = list(counts)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.string()),
-             pa.array(list(counts.values()), pa.int64())],
-            names=["lang", "unit", "n"],
-        )
+                if len(counts) >= COUNTS_HELD:
+                    yield handed_on(counts)
+                    counts.clear()
+        if counts:
+            yield handed_on(counts)
 
     counted = (
         sample.mapInArrow(count, "lang string, unit string, n long")
@@ -128,6 +135,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, keep: list[st
     shared = documents.sparkSession.sparkContext.broadcast(model)  # bounded by the training sample
 
     def make():
+        let_go()
         model = shared.value
         scores = Memo(model.score_word, limit=100_000)
         width = len(model.languages)
