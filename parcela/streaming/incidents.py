@@ -53,7 +53,8 @@ def lines_with_headers(spark: SparkSession, batch: DataFrame, batch_id: int, hea
     write_batch(arrived, headers, batch_id)
     write_batch(named.join(known, "file_name", "left_anti"), waiting, batch_id)
     ready = named.join(known, "file_name", "left_semi").select(batch.columns)
-    return known.join(ready, "file_name", "left_semi").select(batch.columns).unionByName(ready).unionByName(
+    files = ready.select("file_name").distinct()  # a name per line would be sent to the driver if joined by broadcast
+    return known.join(files, "file_name", "left_semi").select(batch.columns).unionByName(ready).unionByName(
         lines.where(F.col("file_name").isNull())
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from datetime import datetime
 
 import pytest
@@ -166,3 +167,11 @@ def test_incident_lines_may_arrive_apart_from_their_header(spark, tmp_path):
     assert {tuple(row) for row in IS.current_totals(spark, paths[1]).collect()} == TOTALS
     rejected = spark.read.parquet(paths[2]).select("entry", F.col("line_no").cast("int"))
     assert {tuple(row) for row in rejected.collect()} == {("one.csv", 5), (None, 3)}
+
+
+def test_lines_are_matched_to_files_by_distinct_names(spark, tmp_path):
+    lines = spark.createDataFrame([("a.csv", 0, "x"), ("a.csv", 1, "1")], "file_name string, line_no bigint, line string")
+    ready = IS.lines_with_headers(spark, lines, 0, f"{tmp_path}/headers", f"{tmp_path}/waiting")
+    plan = ready._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate \[(file_name#\d+)\], \[\1\]", plan)  # else a name per line is sent for the join
+    assert sorted(row.line_no for row in ready.collect()) == [0, 1]
