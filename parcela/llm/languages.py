@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -108,19 +109,22 @@ def train_language_model(
         .agg(F.collect_list(F.struct("lang", "n")).alias("by"), F.sum("n").alias("total"))
         .where("total >= 3")
     )
-    counts = [(row.unit, [(x.lang, x.n) for x in row.by]) for row in counted.toLocalIterator()]
-    languages = sorted({lang for _, by in counts for lang, _ in by})
-    column = {lang: i for i, lang in enumerate(languages)}
-    table = np.full((len(counts), len(languages)), 0.5)
-    for i, (_, by) in enumerate(counts):
-        for lang, n in by:
-            table[i, column[lang]] += n
+    # One job and plain arrays: a Python object per count would take many times the memory.
+    counts = counted.select("unit", "by").toArrow().combine_chunks()
+    units = counts["unit"].to_pylist()
+    found = pa.concat_arrays(counts["by"].chunks or [pa.array([], counts.schema.field("by").type)])
+    by = found.flatten()
+    named = by.field("lang").dictionary_encode()
+    languages = sorted(named.dictionary.to_pylist())
+    column = np.array([languages.index(lang) for lang in named.dictionary.to_pylist()], dtype=int)
+    table = np.full((len(units), len(languages)), 0.5)
+    np.add.at(table, (pc.list_parent_indices(found).to_numpy(), column[named.indices.to_numpy()]), by.field("n").to_numpy())
     # Frequencies are relative to all words, or all groups of the same size, of the language.
-    kinds = np.array([0 if unit[0] == "w" else len(unit) - 1 for unit, _ in counts], dtype=int)
+    kinds = np.array([0 if unit[0] == "w" else len(unit) - 1 for unit in units], dtype=int)
     for kind in set(kinds.tolist()):
         table[kinds == kind] /= table[kinds == kind].sum(axis=0)
     logs = np.minimum(np.log(table), -1e-6)  # zero is for unknown words
-    return LanguageModel(languages, {unit: i for i, (unit, _) in enumerate(counts)}, logs.astype(np.float32))
+    return LanguageModel(languages, {unit: i for i, unit in enumerate(units)}, logs.astype(np.float32))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, keep: list[str], text: str = "text") -> DataFrame:

@@ -152,6 +152,24 @@ def test_rare_languages_are_learned_from_large_tables(spark):
     assert [r.lang_pred for r in identify_languages(texts, model, ["text"]).collect()] == ["rare", "common"]
 
 
+def test_language_counts_arrive_in_one_job(spark):
+    rows = [(prose(12), lang) for lang in ("one", "two") for _ in range(20)]
+    examples = spark.createDataFrame(rows, "text string, lang string")
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        spark.sparkContext.setJobGroup("language counts", "")
+        model = train_language_model(examples)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("language counts")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert model.languages == ["one", "two"] and 0 < len(jobs) < 20  # not one per partition
+
+
 def test_licence_notices(spark):
     texts = [prose(30) for _ in range(200)]
     texts += ["Intro.\nReleased under the MIT License.", "A driving license is needed for this job", None, ""]
