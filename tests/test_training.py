@@ -102,3 +102,18 @@ def test_error_report_by_neighbourhood(spark):
     got = {r["neighborhood"]: tuple(r)[1:] for r in TR.error_by_neighborhood(scored, 10.0).collect()}
     assert got["A"] == pytest.approx((2, 12.5**0.5, -0.5, 50**0.5))
     assert got[None] == pytest.approx((1, 0.0, 0.0, 5.0))
+
+
+def test_large_tables_are_fitted_fewer_at_a_time():
+    assert TR.fits_at_once(0) == TR.fits_at_once(100_000) == 8
+    assert TR.fits_at_once(2_000_000) == 5
+    assert TR.fits_at_once(50_000_000) == 2
+
+
+def test_forest_remembers_nodes_and_stays_the_same(spark):
+    rows = spark.range(400).selectExpr("cast(id % 17 as double) x", "cast(id % 5 as double) y", "cast(id * 37 % 101 as double) label")
+    data = TR.assembler().copy().setInputCols(["x", "y"]).transform(TR.arranged(rows))
+    forest = TR.forest(num_trees=3, max_depth=6)
+    assert forest.getCacheNodeIds()
+    shown = [f.fit(data).toDebugString.split("\n")[1:] for f in (forest, forest.copy().setCacheNodeIds(False))]
+    assert shown[0] == shown[1]
